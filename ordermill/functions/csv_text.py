@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'

@@ -1,47 +1,61 @@
-"""Scoring new orders by how unlike their product's and their customer's earlier orders they are."""
+"""Scoring new orders by how unlike their product's and their customer's earlier orders they are.
+
+Amounts are compared as logarithms, so ten times too much weighs the same for cheap and dear goods.
+A product or customer with little history leans on the whole shop's, and a new one has only that.
+"""
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions.rows import named
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import Lookup
 from ordermill.schema import KNOWN_CATEGORIES, ORDER_COLUMNS
+from ordermill.session import side_by_side
 
-# Each signal compares the logarithm of one amount with the history of one key.
-_SIGNALS = {
-    "price": ("unit_price", "product_id"),
-    "quantity": ("quantity", "customer_id"),
-    "spend": ("revenue", "customer_id"),
-}
-
-# Deciles and the median are not moved by the typos that the history itself contains.
-_QUANTILES = [0.1, 0.5, 0.9]
-_QUANTILE_ACCURACY = 200
 _DECILE_RANGE = 2 * NormalDist().inv_cdf(0.9)
+_QUANTILE_ACCURACY = 200
 # Even an amount that never varied may move by a tenth without surprise.
-_LEAST_SPREAD = 0.1
+_LEAST_VARIANCE = 0.1**2
 
 
 def score_orders(history: DataFrame, orders: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score prepared ``orders`` against prepared ``history``, in units of a normal deviation.
 
-    There is a score for the price given the product, for quantity and spend given the customer, and
-    for the category given the product. ``anomaly_score`` is the greatest, ``main_signal`` names it,
-    and ``is_anomaly`` tells whether it is above ``threshold``. A key with little history leans on
-    the whole shop's, and one with none is judged by that alone.
+    Price and category are judged by the product, spend by the customer, and quantity by both.
+    ``anomaly_score`` is the greatest of the four scores, ``main_signal`` names it, and
+    ``is_anomaly`` tells whether it is above ``threshold``.
     """
-    (shop,) = history.agg(*(_quantiles(signal) for signal in _SIGNALS)).collect()
-    category_rows = F.array(*(F.count_if(F.col("category") == name) for name in KNOWN_CATEGORIES))
-    products = _profiles(history, "product_id", category_rows.alias("category_rows"))
-    customers = _profiles(history, "customer_id")
-    profiled = lookup_join(lookup_join(orders, products, ["product_id"], "left"), customers, ["customer_id"], "left")
-
-    scores = {signal: _deviations(signal, shop[f"{signal}_quantiles"]) for signal in _SIGNALS}
-    scores["category"] = _category_surprise()
+    shop_profile = history.agg(*(_moments(amount).alias(amount) for amount in ("unit_price", "quantity", "revenue")))
+    product_profiles = history.groupBy("product_id").agg(
+        _robust_moments("unit_price").alias("product_price"),
+        _moments("quantity").alias("product_quantity"),
+        F.array(*(F.count_if(F.col("category") == name) for name in KNOWN_CATEGORIES)).alias("category_rows"),
+    )
+    customer_profiles = history.groupBy("customer_id").agg(
+        _moments("quantity").alias("customer_quantity"), _moments("revenue").alias("customer_revenue")
+    )
+    shop, products, customers = side_by_side(
+        history.sparkSession,
+        [
+            shop_profile.first,
+            lambda: Lookup(product_profiles, ["product_id"]),
+            lambda: Lookup(customer_profiles, ["customer_id"]),
+        ],
+    )
+    by_product, by_customer = (_smoothed(name, shop.quantity) for name in ("product_quantity", "customer_quantity"))
+    # A wholesaler buys more of everything, and everybody buys more rolls than sofas: the effects add up.
+    usual_quantity = by_product[0] + by_customer[0] - F.lit(shop.quantity.mean)
+    scores = {
+        "price": _deviations("unit_price", *_smoothed("product_price", shop.unit_price)),
+        "quantity": _deviations("quantity", usual_quantity, F.greatest(by_product[1], by_customer[1])),
+        "spend": _deviations("revenue", *_smoothed("customer_revenue", shop.revenue)),
+        "category": _category_surprise(),
+    }
+    profiled = customers.join_onto(products.join_onto(orders, "left"), "left")
     scored = profiled.select(*ORDER_COLUMNS, *named({f"{signal}_score": score for signal, score in scores.items()}))
     worst = F.greatest(*(F.struct(*named({"score": F.col(f"{signal}_score"), "signal": signal})) for signal in scores))
     return scored.withColumns(
@@ -49,27 +63,30 @@ def score_orders(history: DataFrame, orders: DataFrame, threshold: float = 4.0)
     )
 
 
-def _quantiles(signal: str) -> Column:
-    amount, _ = _SIGNALS[signal]
-    return F.percentile_approx(F.log(amount), _QUANTILES, _QUANTILE_ACCURACY).alias(f"{signal}_quantiles")
+def _moments(amount: str) -> Column:
+    return F.struct(*named({"rows": F.count("*"), "mean": F.avg(F.log(amount)), "variance": F.var_pop(F.log(amount))}))
+
+
+def _robust_moments(amount: str) -> Column:
+    """The same from the median and two deciles, which the history's own typos do not move."""
+    deciles = F.percentile_approx(F.log(amount), [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+    variance = ((deciles[2] - deciles[0]) / _DECILE_RANGE) ** 2
+    return F.struct(*named({"rows": F.count("*"), "mean": deciles[1], "variance": variance}))
+
+
+def _smoothed(profile: str, shop: Row) -> tuple[Column, Column]:
+    """A profile's mean and variance, with the shop's mixed in as one more row."""
 
+    def mixed(moment: str) -> Column:
+        own, prior = F.col(profile), F.lit(shop[moment]).cast("double")
+        return F.coalesce((own.rows * own[moment] + prior) / (own.rows + 1), prior)
 
-def _profiles(history: DataFrame, key: str, *extra: Column) -> DataFrame:
-    quantiles = (_quantiles(signal) for signal, (_, signal_key) in _SIGNALS.items() if signal_key == key)
-    return history.groupBy(key).agg(F.count("*").alias(f"{key}_rows"), *quantiles, *extra)
+    return mixed("mean"), mixed("variance")
 
 
-def _deviations(signal: str, shop_quantiles: list[float] | None) -> Column:
-    """Distance from the key's median, with the shop's distribution mixed in as one more row."""
-    if shop_quantiles is None:
-        return F.lit(0.0)
-    amount, key = _SIGNALS[signal]
-    shop = F.lit(shop_quantiles)
-    own = F.coalesce(F.col(f"{signal}_quantiles"), shop)
-    doubt = 1 / (F.coalesce(F.col(f"{key}_rows"), F.lit(0)) + 1)
-    centre = (1 - doubt) * own[1] + doubt * shop[1]
-    width = F.sqrt((1 - doubt) * (own[2] - own[0]) ** 2 + doubt * (shop[2] - shop[0]) ** 2)
-    return F.abs(F.log(amount) - centre) / F.greatest(width / _DECILE_RANGE, F.lit(_LEAST_SPREAD))
+def _deviations(amount: str, mean: Column, variance: Column) -> Column:
+    """Without any history nothing is surprising."""
+    return F.coalesce(F.abs(F.log(amount) - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE))), F.lit(0.0))
 
 
 def _category_surprise() -> Column:

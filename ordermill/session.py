@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _BASE_SETTINGS = {
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

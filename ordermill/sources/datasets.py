@@ -8,8 +8,8 @@ run left. Readers skip folders that start with an underscore. A dataset has one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import quote
 
@@ -17,22 +17,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.schema import struct_of
-from ordermill.session import core_count, preferring
+from ordermill.session import core_count, overriding, preferring
+from ordermill.sources.landing import file_stream_options
 from ordermill.sources.storage import Storage
 from ordermill.sources.tables import literal_table
 
 # Rows may carry this column to choose their file: a partition's rows with one value stay together.
 FILE_NUMBER = "_file_number"
 
-_BINARY_FILE = "path string NOT NULL, modificationTime timestamp_ltz NOT NULL, length long NOT NULL, content binary"
-
 _READY = "_READY"
 _APPEND = "append"
 _REWRITE = "rewrite"
 
 # Opening a file per partition costs time even when there are few rows, so keep every core busy.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 class Dataset:
@@ -67,12 +66,20 @@ class Dataset:
         """Like ``read``, but a dataset that was never written has no rows."""
         return self.read() if self.exists() else self._from_stored(literal_table(self.spark, [], self.schema))
 
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The rows as a stream of the files that appear. Only for a dataset that is appended to, never rewritten."""
+        reader = self.spark.readStream.schema(self.schema).options(**file_stream_options(max_files_per_batch))
+        with self._listing():
+            return self._from_stored(reader.parquet(self.path))
+
     def data_files(self) -> DataFrame:
         """One row per data file, from the listing alone: its ``path``, its ``length`` and its partition."""
-        partition = StructType([self.schema[name] for name in self.partition_by])
-        reader = self.spark.read.format("binaryFile").schema(struct_of(StructType.fromDDL(_BINARY_FILE), partition))
         with self._listing():
-            return reader.load(self.path).select("path", "length", *self.partition_by)
+            files = self.spark.read.format("binaryFile").load(self.path)
+        # Without any file there are no folders to learn the partition columns from.
+        partition = {name: F.col(name) if name in files.columns else F.lit(None) for name in self.partition_by}
+        typed = (value.cast(self.schema[name].dataType).alias(name) for name, value in partition.items())
+        return files.select("path", "length", *typed)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole dataset, and return their number."""
@@ -174,10 +181,12 @@ class Dataset:
         with self._listing():
             return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _listing(self) -> AbstractContextManager[None]:
-        """List partition folders in one task per core, instead of one task per folder."""
+    @contextmanager
+    def _listing(self) -> Iterator[None]:
+        """List folders in one task per core, not one per folder, and guess no types from their names."""
         tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(self.spark)}
-        return preferring(self.spark, tasks)
+        with preferring(self.spark, tasks), overriding(self.spark, _PARTITIONS_AS_TEXT):
+            yield
 
     @cached_property
     def _storage(self) -> Storage:

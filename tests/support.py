@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.schema import RAW_SCHEMA
+from ordermill.schema import ORDER_COLUMNS, RAW_SCHEMA
 from ordermill.sources.tables import literal_table
 
 NAN = math.nan
@@ -46,6 +50,11 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return literal_table(spark, rows, StructType.fromDDL(schema))
 
 
+def as_in_raw_zone(raw: DataFrame) -> DataFrame:
+    """The one change that storing makes: an empty date shares the folder of null, and reads back as null."""
+    return raw.replace("", None, subset=["order_date"])
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants in UTC."""
     return in_order((frame.select(*columns) if columns else frame).collect())
@@ -106,3 +115,34 @@ def data_files(folder: Path | str) -> dict[str, int]:
         for name, path in paths.items()
         if not any(part.startswith(("_", ".")) for part in name.parts)
     }
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def csv_file(*records: str) -> str:
+    return "\n".join([",".join(ORDER_COLUMNS), *records]) + "\n"
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just ``after``, that call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
