@@ -19,6 +19,15 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
 
 
+def with_columns_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions.
+
+    Spark copies an expression into every filter that it pushes below it. It pushes none below a generator.
+    """
+    computed = table.withColumn("_once", F.explode(F.array(F.struct(*named(columns)))))
+    return computed.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, null where one lacks a column. Grouping the result replaces an outer join."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -8,12 +8,11 @@ that this customer has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_day
-from ordermill.functions.numbers import sum_or_zero
-from ordermill.functions.rows import as_rows, stack
+from ordermill.functions.rows import as_rows, named, stack
 from ordermill.operators.joins import Lookup, lookup_join
 from ordermill.operators.ordering import with_row_numbers
 from ordermill.sources.scratch import materialize, materialize_and_measure
@@ -22,63 +21,84 @@ from ordermill.sources.scratch import materialize, materialize_and_measure
 _DOUBT = 10
 
 
-def recommend(orders: DataFrame, how_many: int = 5, min_strength: float = 0.03) -> DataFrame:
+def recommend(
+    orders: DataFrame, how_many: int = 5, min_strength: float = 0.04, max_products_per_task: int = 50_000
+) -> DataFrame:
     """For every customer, the best-scoring products that they never bought, with ``place`` and ``score``.
 
     A link weaker than ``min_strength`` is noise and counts as none, so a product has at most
     1 / ``min_strength`` links. The ranking is exact: a product without a link to the customer
     scores by popularity alone, so only the most popular of those can make the list.
+
+    A customer's candidates are made and ranked inside one task, unless the customer has bought more
+    than ``max_products_per_task`` products; then they are shuffled over all tasks.
     """
     first_day = F.min(parse_day(F.col("order_date"))).alias("first_day")
     purchases = materialize(orders.groupBy("customer_id", "product_id").agg(first_day))
-    owned_counts, shop = materialize_and_measure(purchases.groupBy("customer_id").count(), customers=F.count("*"))
+    customers, shop = materialize_and_measure(
+        purchases.groupBy("customer_id").agg(
+            F.count("*").alias("products"), F.ceil(F.count("*") / max_products_per_task).alias("parts")
+        ),
+        customers=F.count("*"),
+        divided=F.count_if(F.col("parts") > 1),
+    )
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     # From here on a product goes by its place in popularity, which is also cheaper to shuffle.
     catalogue = Lookup(with_row_numbers(buyers, [F.desc("buyers"), "product_id"], "item"), ["product_id"])
-    owned = catalogue.join_onto(purchases).select("customer_id", "item", "buyers", "first_day")
-
-    linked = lookup_join(owned, _links(owned, min_strength), ["item"]).select("customer_id", F.inline("links"))
-    most_popular = F.sequence(F.lit(1), F.col("count") + how_many)
-    popular = owned_counts.select("customer_id", F.explode(most_popular).alias("item"))
-    candidates = (
-        stack(linked, popular, owned.select("customer_id", "item", F.lit(True).alias("is_owned")))
-        .groupBy("customer_id", "item")
-        .agg(sum_or_zero("strength").alias("affinity"), F.count("is_owned").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
-    )
-    score = F.col("affinity") + F.col("buyers") / max(shop["customers"], 1)
-    scored = catalogue.keyed_by(["item"]).join_onto(candidates).withColumn("score", score)
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
-    return scored.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= how_many)
+    divided = customers.where(F.col("parts") > 1).drop("products")
+    owned = lookup_join(catalogue.join_onto(purchases), divided, ["customer_id"], "left").fillna(1, ["parts"])
+
+    def best(proposals: DataFrame) -> DataFrame:
+        candidates = (
+            proposals.select("customer_id", F.inline("items"))
+            .groupBy("customer_id", "item")
+            .agg(F.sum("strength").alias("affinity"), F.bool_or("is_owned").alias("is_owned"))
+            .where(~F.col("is_owned"))
+        )
+        score = F.col("affinity") + F.col("buyers") / max(shop["customers"], 1)
+        scored = catalogue.keyed_by(["item"]).join_onto(candidates).withColumn("score", score)
+        place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
+        ranked = scored.select("customer_id", place.alias("place"), "product_id", "score")
+        return ranked.where(F.col("place") <= how_many)
+
+    proposed = _proposals(owned, customers, _links(owned, min_strength), how_many)
+    recommended = best(proposed.where(F.col("parts") == 1).repartition("customer_id"))
+    return stack(recommended, best(proposed.where(F.col("parts") > 1))) if shop["divided"] else recommended
 
 
 def _links(owned: DataFrame, min_strength: float) -> DataFrame:
     """Per item, its ``links``: the items bought next to it, each with the share of the time that it is."""
     # Purchases of one day have no order; a hash shuffles them differently for every customer.
-    order = ["first_day", F.xxhash64("customer_id", "item"), "item"]
-    steps = with_row_numbers(owned, order, "step", group_by=["customer_id"])
-    # A purchase ends the move of its own number and starts the next one.
-    ends = steps.withColumn("move", F.explode(F.array("step", F.col("step") + 1)))
-    is_arrival = F.col("move") == F.col("step")
-    moves = ends.groupBy("customer_id", "move").agg(
-        *(
-            F.max(F.when(is_end, F.col(name))).alias(f"{end}_{name}")
-            for end, is_end in (("from", ~is_arrival), ("to", is_arrival))
-            for name in ("item", "buyers")
-        )
-    )
-    neighbours = moves.dropna().select(
+    chance = F.xxhash64("customer_id", "item")
+    in_sequence = Window.partitionBy("customer_id", F.pmod(chance, "parts")).orderBy("first_day", chance, "item")
+    product = F.struct("item", "buyers")
+    steps = owned.select(product.alias("first"), F.lead(product).over(in_sequence).alias("second")).dropna()
+    first, second = F.col("first"), F.col("second")
+    neighbours = steps.select(
         as_rows(
-            {"source": F.col(f"{end}_item"), "buyers": F.col(f"{end}_buyers"), "item": F.col(f"{other}_item")}
-            for end, other in (("from", "to"), ("to", "from"))
+            {"item": source.item, "buyers": source.buyers, "neighbour": target.item}
+            for source, target in ((first, second), (second, first))
         )
     )
-    strength = F.count("*") / (2 * F.col("buyers") + _DOUBT)
     return (
-        neighbours.groupBy("source", "buyers", "item")
-        .agg(strength.alias("strength"))
+        neighbours.groupBy("item", "buyers", "neighbour")
+        .agg((F.count("*") / (2 * F.col("buyers") + _DOUBT)).alias("strength"))
         .where(F.col("strength") >= min_strength)
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("item", "strength")).alias("links"))
-        .withColumnRenamed("source", "item")
+        .groupBy("item")
+        .agg(F.collect_list(_proposal(F.col("neighbour"), F.col("strength"))).alias("links"))
+    )
+
+
+def _proposals(owned: DataFrame, customers: DataFrame, links: DataFrame, how_many: int) -> DataFrame:
+    """Lists of ``items`` per customer: each owned one with its links, and enough best sellers to fill the list."""
+    itself = F.array(_proposal(F.col("item"), is_owned=True))
+    linked = lookup_join(owned, links, ["item"], "left").withColumn(
+        "items", F.coalesce(F.concat(itself, "links"), itself)
     )
+    best_sellers = customers.withColumn("item", F.explode(F.sequence(F.lit(1), F.col("products") + how_many)))
+    popular = best_sellers.withColumn("items", F.array(_proposal(F.col("item"))))
+    return stack(*(rows.select("customer_id", "parts", "items") for rows in (linked, popular)))
+
+
+def _proposal(item: Column, strength: Column | float = 0.0, is_owned: bool = False) -> Column:
+    return F.struct(*named({"item": item, "strength": strength, "is_owned": is_owned}))

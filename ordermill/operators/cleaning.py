@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of_text, parse_day, read_known_form, year_of_month
 from ordermill.functions.numbers import finite_or_null, is_positive_finite, parse_price, parse_quantity
-from ordermill.functions.rows import as_rows
+from ordermill.functions.rows import as_rows, with_columns_once
 from ordermill.functions.text import normalize_text
 from ordermill.schema import ID_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA, STRING, WALK_IN_CUSTOMER
 
@@ -19,16 +19,18 @@ _TEXT_READERS: dict[str, Callable[[Column], Column]] = {"quantity": parse_quanti
 
 
 def cast_orders(orders: DataFrame) -> DataFrame:
-    """Give the order columns their declared types. A value that cannot be read becomes null."""
-    return orders.withColumns({name: _declared(orders, name) for name in ORDER_COLUMNS})
+    """Give the order columns their declared types. A value that cannot be read becomes null.
+
+    A column that has its type already is left alone, so filters on it still reach the scan.
+    """
+    mistyped = [name for name in ORDER_COLUMNS if orders.schema[name].dataType != ORDER_SCHEMA[name].dataType]
+    return with_columns_once(orders, {name: _declared(orders, name) for name in mistyped}) if mistyped else orders
 
 
 def _declared(orders: DataFrame, name: str) -> Column:
-    """A column that has its type already is left alone, so filters on it still reach the scan."""
-    found, declared = orders.schema[name].dataType, ORDER_SCHEMA[name].dataType
-    if found == declared:
-        return F.col(name)
-    return _TEXT_READERS[name](F.col(name)) if found == STRING else F.col(name).try_cast(declared)
+    if name in _TEXT_READERS and orders.schema[name].dataType == STRING:
+        return _TEXT_READERS[name](F.col(name))
+    return F.col(name).try_cast(ORDER_SCHEMA[name].dataType)
 
 
 def has_keys() -> Column:

@@ -31,6 +31,8 @@ PRICE_RANGE_SCHEMA = struct_of(
 
 def clip_prices(orders: DataFrame, deviations: float = 3.0, max_prices_per_task: int = 1_000_000) -> DataFrame:
     """Per category, what remains when prices over ``deviations`` from the mean are removed again and again."""
+    if deviations <= 1:
+        raise ValueError("clipping at one deviation or less could remove every price")
     histogram, size = materialize_and_measure(
         orders.groupBy("category", "unit_price").agg(F.count("*").alias("rows")), prices=F.count("*")
     )

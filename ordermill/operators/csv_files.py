@@ -12,6 +12,7 @@ from ordermill.functions.dates import parse_day
 from ordermill.functions.numbers import INTEGER_PATTERN, SCIENTIFIC_PATTERN
 from ordermill.functions.text import empty_to_null, matches_whole
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.session import on_all_cores
 
 LOADED = "loaded"
 QUARANTINED = "quarantined"
@@ -41,7 +42,7 @@ def header_drift(files: DataFrame, expected: Sequence[str] = ORDER_COLUMNS) -> D
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all its values, else 'string'."""
     # The header record stays, without values, so that a file with no data still lists its columns.
-    records = _numbered_records(_with_header(files)).withColumn(
+    records = _numbered_records(_with_header(on_all_cores(files))).withColumn(
         "fields", F.when(F.col("record_no") > 0, split_fields(F.col("record")))
     )
     cells = records.select("*", F.posexplode("header").alias("index", "column_name")).select(
@@ -69,8 +70,11 @@ def _fitting_types(text: Column) -> Column:
         .otherwise(bits("double"))
     )
     return (
-        F.when(matches_whole(text, INTEGER_PATTERN), as_integer)
-        .when(matches_whole(text, f"{SCIENTIFIC_PATTERN}|NaN|-?Infinity"), bits("double"))
+        F.when(text.isin("NaN", "Infinity", "-Infinity"), bits("double"))
+        # Most values are ids and words; one comparison spares them three patterns.
+        .when(text >= "A", 0)
+        .when(matches_whole(text, INTEGER_PATTERN), as_integer)
+        .when(matches_whole(text, SCIENTIFIC_PATTERN), bits("double"))
         .when(parse_day(text).isNotNull(), bits("date"))
         .otherwise(0)
     )

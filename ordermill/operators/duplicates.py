@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.rows import as_rows
 from ordermill.operators.joins import Lookup, lookup_join
 from ordermill.sources.scratch import materialize
 
@@ -36,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, neighbour, least = F.col("node"), F.col("neighbour"), F.col("least")
     edges = materialize(_edges(links.toDF("node", "neighbour")))
     while True:
-        both_ways = edges.select(as_rows([{"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}]))
+        both_ways = edges.union(edges.select(neighbour, node))
         neighbourhoods = both_ways.groupBy(node).agg(
             F.min(F.least(node, neighbour)).alias("least"), F.count("*").alias("degree")
         )

@@ -1,45 +1,58 @@
 """Orders from JSON lines, read strictly.
 
 Spark's JSON reader turns a number into text, accepts single quotes and ignores what follows an
-object on its line. Reading each member as a variant keeps its JSON type, so that a member of the
-wrong type becomes null instead of something that looks valid.
+object on its line. Here such a line is broken, and a member of the wrong type becomes null instead
+of something that looks valid. A member read as a variant tells its JSON type.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from ordermill.schema import INT, ORDER_COLUMNS, ORDER_SCHEMA, STRING, struct_of
+from ordermill.functions.numbers import SCIENTIFIC_PATTERN
+from ordermill.functions.rows import with_columns_once
+from ordermill.functions.text import matches_whole
+from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, STRING, struct_of
 
-_MEMBERS = struct_of(**dict.fromkeys(ORDER_COLUMNS, VariantType()))
+_NUMBER_TYPES = {"quantity": ["BIGINT"], "unit_price": ["BIGINT", "DECIMAL", "DOUBLE"]}
+_MEMBERS = struct_of(**{name: VariantType() if name in _NUMBER_TYPES else STRING for name in ORDER_COLUMNS})
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_WHITE_SPACE = " \t\r"
+_WHITE_SPACE = " \t\r"
+# What the reader makes of a JSON value that is not a string when it is asked for text.
+_RENDERED_VALUE_PATTERN = rf'(?s)[\[{{"].*|true|false|{SCIENTIFIC_PATTERN}'
 
 
-def parse_order_lines(lines: DataFrame) -> DataFrame:
-    """Add the order columns to every ``line`` that is not blank, and whether the line ``is_object``."""
-    text = F.btrim("line", F.lit(_JSON_WHITE_SPACE))
+def orders_in_lines(lines: DataFrame) -> DataFrame:
+    """Every ``line`` that is one complete JSON object, with the order columns taken from its members."""
+    objects = _parsed(lines, _MEMBERS).where("is_object")
+    return objects.select(*lines.columns, *(_member(name).alias(name) for name in ORDER_COLUMNS))
+
+
+def lines_without_object(lines: DataFrame) -> DataFrame:
+    """Every other ``line`` that is not blank."""
+    return _parsed(lines, StructType()).where(~F.col("is_object")).select(*lines.columns)
+
+
+def _parsed(lines: DataFrame, members: StructType) -> DataFrame:
+    text = F.btrim("line", F.lit(_WHITE_SPACE))
     # Inside a list and before a final null, anything after the object shows as an error or an extra element.
-    listed = F.from_json(F.concat(F.lit("["), "line", F.lit(",null]")), ArrayType(_MEMBERS), _STRICT)
-    # The generator pins the parse: later filters cannot be pushed below it and repeat it.
-    parsed = lines.where(text != "").select("*", F.explode(F.array(listed)).alias("elements"))
-    members = F.get("elements", 0)
+    elements = F.from_json(F.concat(F.lit("["), "line", F.lit(",null]")), ArrayType(members), _STRICT)
+    first = F.get("elements", 0)
     is_alone = (F.size("elements") == 2) & F.get("elements", 1).isNull() & text.endswith("}")
-    return parsed.select(
-        *lines.columns,
-        (members.isNotNull() & is_alone).alias("is_object"),
-        *(_typed(members[field.name], field.dataType).alias(field.name) for field in ORDER_SCHEMA),
-    )
-
-
-def _typed(member: Column, declared: DataType) -> Column:
-    found = F.schema_of_variant(member)
-    if declared == STRING:
-        fits = found == "STRING"
-    elif declared == INT:
-        fits = found == "BIGINT"
-    else:
-        fits = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(fits, member.try_cast(declared))
+    parsed = with_columns_once(lines.where(text != ""), {"elements": elements})
+    return parsed.withColumns({"members": first, "is_object": first.isNotNull() & is_alone})
+
+
+def _member(name: str) -> Column:
+    value = F.col("members")[name]
+    if name in _NUMBER_TYPES:
+        return F.when(_json_type(value).isin(_NUMBER_TYPES[name]), value.try_cast(ORDER_SCHEMA[name].dataType))
+    # Only the rare text that could have been something else is read a second time, to find out.
+    as_variant = F.from_json("line", struct_of(**{name: VariantType()}))[name]
+    return F.when(~matches_whole(value, _RENDERED_VALUE_PATTERN), value).when(_json_type(as_variant) == "STRING", value)
+
+
+def _json_type(variant: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(variant), "(", 1)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize_and_measure
 
 
 def with_running_totals(
@@ -25,23 +25,26 @@ def with_running_totals(
 
     ``order_by`` must tell the rows of a group apart. Null amounts count as 0.
     """
-    sliced = materialize(
+    sliced, found = materialize_and_measure(
         rows.repartitionByRange(*group_by, *order_by).withColumns(
             {
                 "_slice": F.spark_partition_id(),
                 "_group": F.struct(*group_by) if group_by else F.lit(0),
                 **{name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()},
             }
-        )
+        ),
+        has_cuts=F.min("_slice") < F.max("_slice"),
     )
     piece = Window.partitionBy("_slice", "_group")
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {}
-    for name in amounts:
-        totals[name] = F.coalesce(F.col("_before")[name], F.lit(0)) + F.sum(name).over(so_far)
-        totals[f"{name}_total"] = F.coalesce(F.col("_overall")[name], F.sum(name).over(piece))
-    carried = sliced.join(F.broadcast(_carry_over(sliced, list(amounts))), ["_slice", "_group"], "left")
-    return carried.withColumns(totals).drop("_slice", "_group", "_before", "_overall")
+    running = {name: F.sum(name).over(so_far) for name in amounts}
+    totals = {name: F.sum(name).over(piece) for name in amounts}
+    if found["has_cuts"]:
+        sliced = sliced.join(F.broadcast(_carry_over(sliced, list(amounts))), ["_slice", "_group"], "left")
+        running = {name: F.coalesce(F.col("_before")[name], F.lit(0)) + own for name, own in running.items()}
+        totals = {name: F.coalesce(F.col("_overall")[name], own) for name, own in totals.items()}
+    summed = sliced.withColumns(running | {f"{name}_total": total for name, total in totals.items()})
+    return summed.drop("_slice", "_group", "_before", "_overall")
 
 
 def _carry_over(sliced: DataFrame, names: Sequence[str]) -> DataFrame:

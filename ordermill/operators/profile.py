@@ -1,4 +1,8 @@
-"""Exact profiles of any table. Each one reads the table once, however many columns it covers."""
+"""Exact profiles of any table.
+
+Counters for all columns share one pass. Where values must be grouped, each column is grouped on its
+own: a columnar scan reads only that column, which is far cheaper than multiplying the rows.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_day
 from ordermill.functions.numbers import finite_or_null, sum_or_zero
-from ordermill.functions.rows import as_rows
+from ordermill.functions.rows import as_rows, stack
 from ordermill.functions.text import column_named, value_shape
 from ordermill.operators.ordering import with_row_numbers
 
@@ -52,27 +56,16 @@ def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different values of each column, and of all together as '*'. Null is a value."""
-    subjects = {name: [name] for name in columns} | {"*": list(columns)}
-    values = table.select(
-        as_rows(
-            {
-                "subject": index,
-                **{f"value_{slot}": column_named(name) if name in chosen else None for slot, name in enumerate(columns)},
-            }
-            for index, chosen in enumerate(subjects.values())
-        )
-    )
-    occurrences = values.groupBy(*values.columns).count()
 
-    def counts(index: int, name: str) -> dict[str, object]:
-        is_subject = F.col("subject") == index
-        return {
-            "column_name": name,
-            "distinct_count": F.count_if(is_subject),
-            "surplus_rows": sum_or_zero(F.when(is_subject, F.col("count") - 1)),
-        }
+    def count_values(label: str, names: Sequence[str]) -> DataFrame:
+        occurrences = table.groupBy(*map(column_named, names)).agg(F.count("*").alias("_rows"))
+        return occurrences.agg(
+            F.lit(label).alias("column_name"),
+            F.count("*").alias("distinct_count"),
+            (sum_or_zero("_rows") - F.count("*")).alias("surplus_rows"),
+        )
 
-    return occurrences.agg(as_rows(counts(index, name) for index, name in enumerate(subjects)))
+    return stack(*(count_values(name, [name]) for name in columns), count_values("*", columns))
 
 
 def value_counts(table: DataFrame, column: str) -> DataFrame:
@@ -95,8 +88,12 @@ def _by_frequency(column: str) -> list[Column]:
 
 def shape_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The formats in which each column's values arrive. A shape is worked out once per distinct value."""
-    values = table.select(as_rows({"column_name": name, "text": column_named(name).cast("string")} for name in columns))
-    occurrences = values.groupBy("column_name", "text").count()
+
+    def count_values(name: str) -> DataFrame:
+        text = column_named(name).cast("string").alias("text")
+        return table.groupBy(text).count().withColumn("column_name", F.lit(name))
+
+    occurrences = stack(*map(count_values, columns))
     return occurrences.groupBy("column_name", value_shape(F.col("text")).alias("shape")).agg(
         F.sum("count").alias("row_count"),
         F.count("text").alias("distinct_values"),

@@ -45,7 +45,7 @@ def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     known = lookup_join(stored, incoming.select("order_id"), ["order_id"], "left_semi")
     current = known.groupBy("order_id").agg(F.max_by(F.struct(*stored.columns), version()).alias("replaced"))
     is_newer = F.col("replaced").isNull() | (version() > version("replaced."))
-    return incoming.join(current, "order_id", "left").where(is_newer)
+    return lookup_join(incoming, current, ["order_id"], "left").where(is_newer)
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.cleaning import cast_orders
 from ordermill.operators.csv_files import LOADED, QUARANTINED, records_by_header
 from ordermill.operators.joins import Lookup
-from ordermill.operators.json_lines import parse_order_lines
+from ordermill.operators.json_lines import lines_without_object, orders_in_lines
 from ordermill.schema import INT, ORDER_COLUMNS, STRING, TEXT_ORDER_SCHEMA, TIMESTAMP, struct_of
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.landing import read_lines, read_order_csv, read_whole_files
@@ -55,9 +55,9 @@ def ingest_rows(orders: DataFrame, raw_path: str, source: str = INLINE_SOURCE) -
 def ingest_json(spark: SparkSession, landing_path: str, raw_path: str, quarantine_path: str) -> LoadCounts:
     """Replace the raw zone with the landing folder's JSON lines, and the quarantine with its broken lines."""
     require_apart(spark, landing_path, raw_path, quarantine_path)
-    lines = parse_order_lines(read_lines(spark, landing_path))
-    loaded = _replace_raw(with_audit_columns(lines.where("is_object")), raw_path)
-    quarantined = broken_lines(spark, quarantine_path).replace(lines.where(~F.col("is_object")))
+    lines = read_lines(spark, landing_path)
+    loaded = _replace_raw(with_audit_columns(orders_in_lines(lines)), raw_path)
+    quarantined = broken_lines(spark, quarantine_path).replace(lines_without_object(lines))
     log.info("quarantined %d lines in %s", quarantined, quarantine_path)
     return LoadCounts(loaded, quarantined)
 

@@ -29,17 +29,18 @@ def breaks_a_row_rule(suite: Suite) -> Column:
 
 def with_reasons(table: DataFrame, suite: Suite) -> DataFrame:
     """Add ``reasons``: the names of the rules that the row breaks, in the suite's order."""
-    marked, reasons = table, []
+    marked, broken = table, {}
     for index, (name, rule) in enumerate(suite.items()):
         if isinstance(rule, RowRule):
-            reasons.append(F.when(rule.violated(), name))
+            broken[name] = rule.violated()
         elif isinstance(rule, Unique):
             marker = f"_repeated_{index}"
             repeated = repeated_values(table, rule.column).withColumnRenamed("_occurrences", marker)
             marked = lookup_join(marked, repeated, [rule.column], "left")
-            reasons.append(F.when(F.col(marker).isNotNull(), name))
-    listed = F.array_compact(F.array(*reasons).cast("array<string>"))
-    return marked.select(*map(column_named, table.columns), listed.alias("reasons"))
+            broken[name] = F.col(marker).isNotNull()
+    # Blanks, not nulls, fill the gaps: `array_compact` would take all the rules out of generated code.
+    names = F.array(F.lit(""), *(F.when(is_broken, name).otherwise("") for name, is_broken in broken.items()))
+    return marked.select(*map(column_named, table.columns), F.array_remove(names, "").alias("reasons"))
 
 
 def offending_values(raw: DataFrame, suite: Suite) -> DataFrame:

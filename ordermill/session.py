@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Spark's default of 4 MB would give a task only 32 landing files of a few kilobytes each.
+_FILE_OPEN_COST = "256k"
 _BASE_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting that is overridden: the session's own value, then those of the open blocks.
+_layers: dict[tuple[int, str], list[str | None]] = {}
+_layers_lock = threading.Lock()
+
 
 def build_session(app_name: str = "ordermill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Every job also accepts a session that was built elsewhere."""
@@ -31,28 +40,52 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer tasks than there are cores, ahead of costly work on each row."""
+    cores = core_count(rows.sparkSession)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def many_files_tuning(spark: SparkSession) -> dict[str, object]:
+    """For reading very many small files: list them in one task per core, and give each task more of them."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark),
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+    }
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the session's own back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
+    """Apply SQL settings inside the block. Blocks may overlap across threads; the last to end restores them."""
+    with ExitStack() as layers:
+        for key, value in settings.items():
+            layers.enter_context(_layer(spark, key, str(value)))
         yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Apply tuning inside the block, except where the session has chosen otherwise."""
+    uncontested = {key: value for key, value in settings.items() if spark.conf.get(key, None) in (None, str(value))}
+    return overriding(spark, uncontested)
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply tuning inside the block, except for the settings that the session has chosen itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    with overriding(spark, unset):
+def _layer(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _layers_lock:
+        values = _layers.setdefault((id(spark), key), [spark.conf.get(key, None)])
+        values.append(value)
+    try:
+        spark.conf.set(key, value)
         yield
+    finally:
+        with _layers_lock:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _layers[id(spark), key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

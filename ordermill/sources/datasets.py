@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.session import core_count, overriding, preferring
+from ordermill.session import many_files_tuning, overriding, preferring
 from ordermill.sources.landing import file_stream_options
 from ordermill.sources.storage import Storage
 from ordermill.sources.tables import literal_table
@@ -31,6 +31,8 @@ _REWRITE = "rewrite"
 
 # Opening a file per partition costs time even when there are few rows, so keep every core busy.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# A task that meets only a few partitions keeps a file open for each, instead of sorting its rows.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 24}
 _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
@@ -166,7 +168,8 @@ class Dataset:
         written = Observation()
         counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         writer = stored.observe(written, *counters).write.partitionBy(*self.partition_by)
-        with preferring(stored.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+        tuning = _SPREAD_SMALL_WRITES if self.regroup else _WRITE_UNSORTED
+        with preferring(stored.sparkSession, many_files_tuning(self.spark) | (tuning if self.partition_by else {})):
             writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
         return written.get
 
@@ -183,9 +186,8 @@ class Dataset:
 
     @contextmanager
     def _listing(self) -> Iterator[None]:
-        """List folders in one task per core, not one per folder, and guess no types from their names."""
-        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(self.spark)}
-        with preferring(self.spark, tasks), overriding(self.spark, _PARTITIONS_AS_TEXT):
+        """Guess no types from folder names: '007' and '2025-01-05' stay text unless the schema says otherwise."""
+        with preferring(self.spark, many_files_tuning(self.spark)), overriding(self.spark, _PARTITIONS_AS_TEXT):
             yield
 
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import utc_month
+from ordermill.functions.dates import utc_day
 from ordermill.functions.rows import as_rows
 from ordermill.operators.cleaning import is_clean, revenue
 from ordermill.operators.joins import Lookup
@@ -16,7 +16,7 @@ from ordermill.sources.snapshots import SnapshotTable
 from ordermill.streaming.runner import StreamRun
 
 TOTALS_SCHEMA = struct_of(customer_id=STRING, order_count=BIGINT, total_quantity=BIGINT, total_revenue=DOUBLE)
-_UPSERT_SCHEMA = struct_of(RAW_SCHEMA, replaced=RAW_SCHEMA, batch_id=BIGINT, load_month=STRING)
+_UPSERT_SCHEMA = struct_of(RAW_SCHEMA, replaced=RAW_SCHEMA, batch_id=BIGINT, logged_on=STRING)
 
 
 class CustomerTotals:
@@ -27,7 +27,7 @@ class CustomerTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._upserts = Dataset(spark, f"{path}/upserts", _UPSERT_SCHEMA, ["load_month"])
+        self._upserts = Dataset(spark, f"{path}/upserts", _UPSERT_SCHEMA, ["logged_on"], regroup=False)
         self._totals = SnapshotTable(spark, f"{path}/totals", TOTALS_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
@@ -45,7 +45,7 @@ class CustomerTotals:
 
     def _upsert(self, batch: DataFrame, batch_id: int, change_id: str) -> None:
         newer = newer_versions(batch, self._upserts.read_or_empty().select(*RAW_COLUMNS))
-        labels = {"batch_id": F.lit(batch_id), "load_month": utc_month(F.col("_ingested_at"))}
+        labels = {"batch_id": F.lit(batch_id), "logged_on": utc_day(F.current_timestamp())}
         self._upserts.append(newer.withColumns(labels), change_id)
 
     def _restated(self, batch_id: int) -> DataFrame:

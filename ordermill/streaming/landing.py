@@ -49,7 +49,15 @@ class FileGate:
         self.verdicts = Dataset(spark, f"{path}/verdicts", FILE_VERDICT_SCHEMA)
 
     def follow(self, records: DataFrame, run: StreamRun) -> None:
-        run.for_each_batch(records, lambda batch, batch_id: self.admit(batch, run.change_id(batch_id)))
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Three writes need the batch; its files are parsed once.
+            batch.persist()
+            try:
+                self.admit(batch, run.change_id(batch_id))
+            finally:
+                batch.unpersist()
+
+        run.for_each_batch(records, handle)
 
     def admit(self, records: DataFrame, change_id: str) -> None:
         """Judge and store one batch of whole files. A retry writes only the outputs that are still missing."""

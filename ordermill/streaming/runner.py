@@ -8,16 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermill.session import preferring
+from ordermill.session import many_files_tuning, preferring
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.snapshots import SnapshotTable
 
-# For state with an entry per order: keep it on disk instead of the heap, and save only its changes.
+# For state with an entry per order: keep it on disk, save only its changes, and do not look up
+# every entry a second time just to count them.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,7 +48,7 @@ class StreamRun:
     ) -> None:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**pace)
-        with preferring(stream.sparkSession, tuning or {}):
+        with preferring(stream.sparkSession, many_files_tuning(stream.sparkSession) | dict(tuning or {})):
             query = writer.option("checkpointLocation", self.checkpoint_path).start()
         try:
             query.awaitTermination()

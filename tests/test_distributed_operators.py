@@ -92,14 +92,14 @@ def test_clipping_is_the_same_inside_one_task_and_across_many(spark, max_prices_
         "large and close": [1e9 + step / 100 for step in range(20)] + [1e9 + 50],
     }
     expected = []
-    for category, kept in prices.items():
-        passes = 0
+    for category, listed in prices.items():
+        kept, passes = listed, 0
         while len(set(kept)) > 1:
             mean, reach = statistics.mean(kept), 3 * statistics.stdev(kept)
             if all(abs(price - mean) <= reach for price in kept):
                 break
             kept, passes = [price for price in kept if abs(price - mean) <= reach], passes + 1
-        expected.append((category, len(prices[category]), len(kept), passes, min(kept), max(kept), statistics.mean(kept)))
+        expected.append((category, len(listed), len(kept), passes, min(kept), max(kept), statistics.mean(kept)))
     rows = [(category, price) for category, listed in prices.items() for price in listed]
     orders = table(spark, "category string, unit_price double", rows)
     assert_same_rows(clip_prices(orders, max_prices_per_task=max_prices_per_task), expected)

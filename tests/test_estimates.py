@@ -43,7 +43,8 @@ def test_repeats_and_row_order_do_not_move_an_estimate_of_many_values(spark):
 
 
 def test_revenue_quantiles(spark, tables_dir):
-    ordered = dict(sql_rows(tables_dir, f"SELECT category, list(revenue ORDER BY revenue) FROM {sql.HISTORY} GROUP BY 1"))
+    in_order = f"SELECT category, list(revenue ORDER BY revenue) FROM {sql.HISTORY} GROUP BY 1"
+    ordered = dict(sql_rows(tables_dir, in_order))
     found = rows_of(estimates.approx_revenue_quantiles(spark, tables_dir))
     assert len(found) == 6 * len(ordered)
     for category, percent, row_count, quantile in found:

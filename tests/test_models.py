@@ -15,6 +15,7 @@ from ordermill.functions.text import normalize_text
 from ordermill.models.anomalies import score_orders
 from ordermill.models.category_labels import predict_categories
 from ordermill.models.forecast import forecast_rows
+from ordermill.models.recommendations import recommend
 from ordermill.models.repeat_purchase import purchase_chances
 from ordermill.models.segments import segment_customers
 from ordermill.operators.cleaning import dated_orders, prepare_orders, usable_rows
@@ -145,6 +146,17 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
         assert hits > 1.3 * best_seller_hits
 
 
+@pytest.mark.parametrize("max_products_per_task", [3, 100])
+def test_what_others_bought_next_comes_first_and_best_sellers_fill_up(spark, max_products_per_task):
+    bought = {f"cook{number}": ["pan", "lid"] for number in range(4)} | {f"fan{number}": ["hit"] for number in range(5)}
+    bought |= {"newcomer": ["pan"], "wholesaler": ["pan", "w1", "w2", "w3", "w4"]}
+    rows = [order(customer_id=customer, product_id=item) for customer, items in bought.items() for item in items]
+    recommended = recommend(orders_table(spark, rows), 2, 0.1, max_products_per_task)
+    for customer in ("newcomer", "wholesaler"):
+        listed = recommended.where(F.col("customer_id") == customer).drop("customer_id")
+        assert_same_rows(listed, [(1, "lid", 4 / 22 + 4 / 11), (2, "hit", 5 / 11)])
+
+
 def test_orders_that_pass_every_rule_are_scored_and_few_are_flagged(spark, tables_dir, sample_dir):
     scores = predictions.order_anomaly_scores(spark, tables_dir).toPandas()
     broken = f"{sql.NULL_KEY} OR {sql.BAD_QUANTITY} OR {sql.BAD_PRICE} OR {sql.BAD_DATE} OR {sql.BAD_CATEGORY}"

@@ -40,7 +40,9 @@ def test_row_rules_share_one_scan_and_uniqueness_reads_only_its_column(spark, sa
     assert scanned_columns(plan_of(count_violations(raw, FULL_SUITE)))[1:] == [["order_id"]]
 
 
-@pytest.mark.parametrize("query", [cleaning.clean_text_orders, cleaning.repair_order_dates, profiling.landing_header_drift])
+@pytest.mark.parametrize(
+    "query", [cleaning.clean_text_orders, cleaning.repair_order_dates, profiling.landing_header_drift]
+)
 def test_work_on_single_rows_needs_neither_shuffle_nor_python(spark, sample_dir, plan_of, query):
     assert not re.search("Exchange|Python|Pandas", plan_of(query(spark, sample_dir)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -115,6 +116,17 @@ def test_tuning_yields_to_the_session_and_is_undone(spark):
     assert spark.conf.get(free, None) is None
 
 
+def test_blocks_that_overlap_keep_their_setting_until_the_last_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(preferring(spark, {key: 9}))
+    first.close()
+    assert spark.conf.get(key) == "9"
+    second.close()
+    assert spark.conf.get(key, None) is None
+
+
 def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):
     def fail():
         raise Stopped

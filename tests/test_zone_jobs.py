@@ -64,7 +64,8 @@ def test_transform_reports_its_losses_and_files_orders_by_month(spark, tmp_path)
 def test_reconciliation_points_at_the_month_that_is_off(spark, tmp_path):
     transformed(spark, tmp_path, HISTORY)
     summary = ValidatedZone(spark, f"{tmp_path}/validated").category_summary
-    summary.rewrite_partitions(summary.read().where("order_month = '2025-01'").withColumn("total_revenue", F.lit(10.01)))
+    january = summary.read().where("order_month = '2025-01'")
+    summary.rewrite_partitions(january.withColumn("total_revenue", F.lit(10.01)))
     RawZone(spark, f"{tmp_path}/raw").append(orders_table(spark, [order("late", order_date="n/a")]))
     months = reconcile(spark, f"{tmp_path}/raw", f"{tmp_path}/validated")
     assert_same_rows(months.select("order_month", "balanced"), [("2025-01", False), ("2025-02", True), (None, False)])
@@ -109,7 +110,8 @@ def test_a_failed_gate_leaves_later_zones_and_tables_as_they_were(spark, tmp_pat
 def test_only_the_failed_stage_is_tried_again(spark, tmp_path, database):
     run = GatedRun(spark, str(tmp_path), database)
     stages = mock.Mock(**{"transform.side_effect": [Stopped, None], "validate.return_value.passed": True})
-    with mock.patch.multiple(run, **{name: getattr(stages, name) for name in ("ingest", "validate", "transform", "publish")}):
+    stand_ins = {name: getattr(stages, name) for name in ("ingest", "validate", "transform", "publish")}
+    with mock.patch.multiple(run, **stand_ins):
         run.run()
     assert [call[0] for call in stages.mock_calls] == ["ingest", "validate", "transform", "transform", "publish"]
 
