@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,15 @@ def is_among(value: Column, choices: Iterable[object]) -> Column:
     return listed | value.isNull() if None in choices else listed
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The list of the names whose condition is true.
+
+    Blanks, not nulls, fill the gaps, because ``array_compact`` would take the conditions out of generated code.
+    """
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(F.lit(""), *names), "")
+
+
 def normalize_text(text: Column) -> Column:
     """Upper-case the text and strip the spaces around it. Tabs and no-break spaces stay."""
     return F.upper(F.trim(text))

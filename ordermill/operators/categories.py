@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.rows import with_columns_once
+from ordermill.functions.text import normalize_text
 from ordermill.operators.cleaning import normalize_category
 from ordermill.schema import KNOWN_CATEGORIES
 
@@ -14,15 +16,26 @@ from ordermill.schema import KNOWN_CATEGORIES
 def suggest_categories(orders: DataFrame, known: Sequence[str] = KNOWN_CATEGORIES, max_edits: int = 2) -> DataFrame:
     """Each unknown category with the nearest known one. Without any near enough, it is probably new."""
     counted = normalize_category(orders).groupBy("category").agg(F.count("*").alias("row_count"))
+    unknown = counted.where(~F.col("category").isin(list(known)))
+    nearest = unknown.withColumn("nearest", _nearest(F.col("category"), known, max_edits))
+    return nearest.select("category", "row_count", "nearest.suggestion", "nearest.edit_distance")
+
+
+def respell_categories(orders: DataFrame, known: Sequence[str] = KNOWN_CATEGORIES, max_edits: int = 1) -> DataFrame:
+    """Replace a category that is nearly, but not quite, a known one. All others stay as delivered."""
+    nearest = F.col("_nearest")
+    compared = with_columns_once(orders, {"_nearest": _nearest(normalize_text(F.col("category")), known, max_edits)})
+    respelled = F.when(nearest.edit_distance > 0, nearest.suggestion).otherwise(F.col("category"))
+    return compared.withColumn("category", respelled).drop("_nearest")
 
+
+def _nearest(category: Column, known: Sequence[str], max_edits: int) -> Column:
     def candidate(name: str) -> Column:
         # With a threshold the comparison gives up early, and answers -1, however long the text is.
-        edits = F.levenshtein("category", F.lit(name), max_edits)
+        edits = F.levenshtein(category, F.lit(name), max_edits)
         return F.when(edits >= 0, F.struct(edits.alias("edit_distance"), F.lit(name).alias("suggestion")))
 
-    unknown = counted.where(~F.col("category").isin(list(known)))
-    nearest = unknown.withColumn("nearest", F.array_min(F.array(*map(candidate, known))))
-    return nearest.select("category", "row_count", "nearest.suggestion", "nearest.edit_distance")
+    return F.array_min(F.array(*map(candidate, known)))
 
 
 def category_conflicts(orders: DataFrame) -> DataFrame:

@@ -11,14 +11,39 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import parse_day, utc_day
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import parent_folder
+from ordermill.operators.joins import flag_matches
 from ordermill.operators.ordering import percentile_value
+from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.scratch import materialize
 
+# What a delivered file must share with a loaded one to get each status; the first that fits counts.
+_FILE_MATCHES = {"resent": ["_source_file", "content"], "rewritten": ["_source_file"], "renamed": ["content"]}
+
 
 def feed_folder() -> Column:
     return parent_folder(F.col("_source_file")).alias("feed_folder")
 
 
+def compare_files(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """Whether each delivered file is 'new', 'resent', 'rewritten' under a known name, or 'renamed'.
+
+    Appending goes by file names, so it would skip a rewritten file and load a renamed one twice.
+    Contents are compared by their row counts and by two sums of row hashes, whatever the rows' order.
+    """
+    offered, loaded = _file_contents(delivery), materialize(_file_contents(stored))
+    for flag, keys in _FILE_MATCHES.items():
+        offered = flag_matches(offered, loaded, keys, flag)
+    status = F.coalesce(*(F.when(F.col(flag), flag) for flag in _FILE_MATCHES), F.lit("new"))
+    return offered.select("_source_file", "content.row_count", status.alias("file_status"))
+
+
+def _file_contents(raw: DataFrame) -> DataFrame:
+    # The hash skips nulls, so it is also told where they are.
+    fields = [*ORDER_COLUMNS, *(F.col(name).isNull() for name in ORDER_COLUMNS)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(19)")).alias(f"sum_{seed}") for seed in range(2))
+    return raw.groupBy("_source_file").agg(F.struct(F.count("*").alias("row_count"), *sums).alias("content"))
+
+
 def arrival_lags(raw: DataFrame, timely_days: int = 1) -> DataFrame:
     """Per feed, how many days after their order date rows are loaded."""
     lag, rows = F.col("lag"), F.col("count")

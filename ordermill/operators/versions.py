@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import named
-from ordermill.functions.text import column_named
+from ordermill.functions.text import column_named, is_among, names_where
 from ordermill.operators.cleaning import enrich_orders, usable_rows
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import Lookup, lookup_join
+from ordermill.operators.ordering import with_row_numbers
 from ordermill.schema import ORDER_COLUMNS, RAW_COLUMNS
 from ordermill.sources.scratch import materialize
 
@@ -35,15 +36,25 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return latest.select("order_id", "latest.*", "delivery_count").select(*RAW_COLUMNS, "delivery_count")
 
 
-def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivery's current versions that are newer than any in ``stored``.
+def newer_versions(delivery: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
+    """The delivery's current versions that are newer than any in ``stored``, a table filed by ``partition``.
 
-    ``replaced`` holds the whole stored row that a version supersedes, and is null for a new order.
-    The stored rows are narrowed to the delivery's ids before anything is grouped.
+    ``replaced`` is the stored version that a row supersedes and ``replaced_in`` its partition; both
+    are null for a new order. Only the stored ids are read in full; whole rows are read just from
+    the partitions that have one of the delivery's orders.
     """
     incoming = materialize(latest_versions(delivery).drop("delivery_count"))
-    known = lookup_join(stored, incoming.select("order_id"), ["order_id"], "left_semi")
-    current = known.groupBy("order_id").agg(F.max_by(F.struct(*stored.columns), version()).alias("replaced"))
+    ids = Lookup(incoming.select("order_id"), ["order_id"])
+    matches = ids.join_onto(stored, "left_semi")
+    partitions = [row[partition] for row in matches.select(partition).distinct().collect()]
+    current = (
+        matches.where(is_among(F.col(partition), partitions))
+        .groupBy("order_id")
+        .agg(
+            F.max_by(F.struct(*RAW_COLUMNS), version()).alias("replaced"),
+            F.max_by(partition, version()).alias("replaced_in"),
+        )
+    )
     is_newer = F.col("replaced").isNull() | (version() > version("replaced."))
     return lookup_join(incoming, current, ["order_id"], "left").where(is_newer)
 
@@ -55,13 +66,14 @@ def repeated_values(table: DataFrame, column: str) -> DataFrame:
     return counted.where(F.col("_occurrences") > 1)
 
 
-def repeated_orders(raw: DataFrame) -> DataFrame:
-    """The ids that break the primary key. A ``version_count`` of 1 means plain repeats.
+def _rows_of_repeated_ids(raw: DataFrame) -> DataFrame:
+    """The ids alone are counted first, so that only the few repeated orders are shuffled whole."""
+    return lookup_join(raw, repeated_values(raw, "order_id").select("order_id"), ["order_id"], "left_semi")
 
-    The ids alone are counted first, so only the few repeated orders are compared column by column.
-    """
-    repeats = lookup_join(raw, repeated_values(raw, "order_id").select("order_id"), ["order_id"], "left_semi")
-    return repeats.groupBy("order_id").agg(
+
+def repeated_orders(raw: DataFrame) -> DataFrame:
+    """The ids that break the primary key. A ``version_count`` of 1 means plain repeats."""
+    return _rows_of_repeated_ids(raw).groupBy("order_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*_CONTENT)).alias("version_count"),
         F.count_distinct("_source_file").alias("file_count"),
@@ -70,6 +82,24 @@ def repeated_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def corrections(raw: DataFrame) -> DataFrame:
+    """The audit trail of changed orders: each version that differs from the one before it, and where."""
+    deliveries = _rows_of_repeated_ids(raw).select("order_id", version().alias("after")).distinct()
+    numbered = with_row_numbers(deliveries, ["after"], "version_no", group_by=["order_id"])
+    earlier = numbered.select("order_id", (F.col("version_no") + 1).alias("version_no"), F.col("after").alias("before"))
+    before, after = F.col("before"), F.col("after")
+    changed = names_where({name: ~after[name].eqNullSafe(before[name]) for name in _CONTENT})
+    steps = numbered.join(earlier, ["order_id", "version_no"]).select(
+        "order_id",
+        "version_no",
+        changed.alias("changed_columns"),
+        before["_source_file"].alias("previous_file"),
+        after["_source_file"].alias("_source_file"),
+        after["_ingested_at"].alias("_ingested_at"),
+    )
+    return steps.where(F.size("changed_columns") > 0)
+
+
 def revenue_overstatement(raw: DataFrame) -> DataFrame:
     """Per month, the reported revenue split into current versions and surplus repeats.
 

@@ -53,7 +53,7 @@ class CurrentOrders:
         self._table.finish_pending()
         stored = self._table.read_or_empty()
         changes, found = materialize_and_measure(
-            _filed(newer_versions(delivery, stored), delivery_id, F.col("replaced.first_load_month")),
+            _filed(newer_versions(delivery, stored, "first_load_month"), delivery_id, F.col("replaced_in")),
             inserted=F.count_if(F.col("change_kind") == "inserted"),
             updated=F.count_if(F.col("change_kind") == "updated"),
             months=F.array_join(F.collect_set("first_load_month"), " "),

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import as_rows, named
-from ordermill.functions.text import column_named
+from ordermill.functions.text import column_named, names_where
 from ordermill.operators.cleaning import is_clean
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.versions import repeated_values
@@ -38,9 +38,7 @@ def with_reasons(table: DataFrame, suite: Suite) -> DataFrame:
             repeated = repeated_values(table, rule.column).withColumnRenamed("_occurrences", marker)
             marked = lookup_join(marked, repeated, [rule.column], "left")
             broken[name] = F.col(marker).isNotNull()
-    # Blanks, not nulls, fill the gaps: `array_compact` would take all the rules out of generated code.
-    names = F.array(F.lit(""), *(F.when(is_broken, name).otherwise("") for name, is_broken in broken.items()))
-    return marked.select(*map(column_named, table.columns), F.array_remove(names, "").alias("reasons"))
+    return marked.select(*map(column_named, table.columns), names_where(broken).alias("reasons"))
 
 
 def offending_values(raw: DataFrame, suite: Suite) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import matches_whole
@@ -25,9 +26,20 @@ from ordermill.quality.rules import (
     Unique,
     Unusable,
 )
-from ordermill.schema import BIGINT, STRING, struct_of
+from ordermill.schema import BIGINT, DOUBLE, STRING, struct_of
 from ordermill.sources.tables import literal_table
 
+RULE_TABLE_SCHEMA = struct_of(
+    rule_id=BIGINT,
+    suite_name=STRING,
+    asset_name=STRING,
+    rule_kind=STRING,
+    column_name=STRING,
+    min_value=DOUBLE,
+    max_value=DOUBLE,
+    regex_text=STRING,
+    value_set=ArrayType(STRING),
+)
 OUTCOME_SCHEMA = struct_of(
     rule_id=BIGINT,
     asset_name=STRING,

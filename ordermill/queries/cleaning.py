@@ -10,6 +10,14 @@ from ordermill.queries import sql_fragments as sql
 from ordermill.queries.inputs import history, raw_orders, text_orders
 
 
+def lenient_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every all-text order with its amounts as numbers, null where they cannot be read."""
+    return cleaning.cast_orders(text_orders(spark, tables_dir))
+
+
+LENIENT_CAST_SQL = f"FROM {sql.typed('text_orders')}"
+
+
 def clean_text_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The all-text orders as typed, clean rows."""
     return cleaning.clean_orders(text_orders(spark, tables_dir))
@@ -18,6 +26,14 @@ def clean_text_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_TEXT_ORDERS_SQL = f"SELECT {sql.ORDER_FIELDS} FROM {sql.prepared(sql.typed('text_orders'))}"
 
 
+def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-text orders, cleaned, with their revenue, month and year."""
+    return cleaning.prepare_orders(text_orders(spark, tables_dir))
+
+
+ENRICH_ORDERS_SQL = f"SELECT * EXCLUDE (order_day) FROM {sql.prepared(sql.typed('text_orders'))}"
+
+
 def cleaning_loss_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why cleaning drops the all-text orders that it drops."""
     return cleaning.cleaning_loss(text_orders(spark, tables_dir))
@@ -46,17 +62,11 @@ def repair_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired.select("order_id", "_source_file", "order_date", "date_form", "repaired_date")
 
 
-REPAIR_ORDER_DATES_SQL = """
-    WITH readings AS (
-        SELECT text, form, try_strptime(text, ['%Y-%m-%d', '%Y%m%d', '%m/%d/%Y', '%Y/%m/%d', '%d.%m.%Y'])::DATE AS day
-        FROM (SELECT DISTINCT trim(order_date, ' ') AS text FROM raw_orders)
-        JOIN (VALUES ('yyyy-MM-dd'), ('yyyyMMdd'), ('yyyy/MM/dd'), ('MM/dd/yyyy'), ('dd.MM.yyyy')) forms(form)
-          ON regexp_replace(text, '[0-9]', '9', 'g') = regexp_replace(form, '[yMd]', '9', 'g')
-    )
+REPAIR_ORDER_DATES_SQL = f"""
     SELECT order_id, _source_file, order_date,
            coalesce(form, CASE WHEN trim(order_date, ' ') <> '' THEN 'unreadable' ELSE 'missing' END) AS date_form,
            day::VARCHAR AS repaired_date
-    FROM raw_orders LEFT JOIN (FROM readings WHERE year(day) >= 1) ON text = trim(order_date, ' ')
+    FROM raw_orders LEFT JOIN {sql.READABLE_DATES} ON text = trim(order_date, ' ')
 """
 
 
@@ -65,19 +75,13 @@ def misspelled_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.suggest_categories(raw_orders(spark, tables_dir))
 
 
-# DuckDB measures edits in bytes, so every character outside ASCII is first replaced with one byte.
 MISSPELLED_CATEGORIES_SQL = f"""
     WITH strays AS (
         SELECT {sql.CATEGORY} AS category, count(*) AS row_count FROM raw_orders WHERE {sql.BAD_CATEGORY} GROUP BY 1
-    ), compared AS (
-        SELECT *, list_min(list_transform([{sql.CATEGORY_LIST}], lambda known: struct_pack(
-            edits := levenshtein(regexp_replace(category, '[^[:ascii:]]', '?', 'g'), known), name := known
-        ))) AS closest
-        FROM strays
     )
     SELECT category, row_count, CASE WHEN closest.edits <= 2 THEN closest.name END AS suggestion,
            CASE WHEN closest.edits <= 2 THEN closest.edits::INT END AS edit_distance
-    FROM compared
+    FROM (SELECT *, {sql.CLOSEST_CATEGORY} AS closest FROM strays)
 """
 
 

@@ -9,6 +9,7 @@ from ordermill.operators.cleaning import personal_orders, usable_rows
 from ordermill.operators.duplicates import duplicate_clusters
 from ordermill.queries import sql_fragments as sql
 from ordermill.queries.inputs import raw_orders
+from ordermill.schema import ORDER_COLUMNS
 
 
 def repeated_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +35,24 @@ LATEST_ORDER_VERSIONS_SQL = f"""
 """
 
 
+def order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every time that a later delivery changed an order: which columns, by which file and when."""
+    return versions.corrections(raw_orders(spark, tables_dir))
+
+
+_CHANGES = ", ".join(
+    f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER in_order THEN '{name}' END" for name in ORDER_COLUMNS
+)
+ORDER_CORRECTIONS_SQL = f"""
+    SELECT order_id, row_number() OVER in_order AS version_no,
+           list_filter([{_CHANGES}], lambda name: name IS NOT NULL) AS changed_columns,
+           lag(_source_file) OVER in_order AS previous_file, _source_file, _ingested_at
+    FROM (SELECT *, {sql.VERSION_NUMBER} AS age FROM (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL))
+    WINDOW in_order AS (PARTITION BY order_id ORDER BY age DESC)
+    QUALIFY version_no > 1 AND len(changed_columns) > 0
+"""
+
+
 def repeat_revenue_overstatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each month's reported revenue comes from repeats and superseded versions."""
     return versions.revenue_overstatement(raw_orders(spark, tables_dir))

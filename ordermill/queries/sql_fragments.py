@@ -25,6 +25,20 @@ VERSION_NUMBER = """row_number() OVER (PARTITION BY order_id ORDER BY _ingested_
     customer_id DESC NULLS LAST, product_id DESC NULLS LAST, order_date DESC NULLS LAST,
     quantity DESC NULLS LAST, unit_price DESC NULLS LAST, category DESC NULLS LAST)"""
 
+# Each `text` of the raw orders' dates that names a real `day` in a known `form`.
+READABLE_DATES = """(
+    SELECT text, form, try_strptime(text, ['%Y-%m-%d', '%Y%m%d', '%m/%d/%Y', '%Y/%m/%d', '%d.%m.%Y'])::DATE AS day
+    FROM (SELECT DISTINCT trim(order_date, ' ') AS text FROM raw_orders)
+    JOIN (VALUES ('yyyy-MM-dd'), ('yyyyMMdd'), ('yyyy/MM/dd'), ('MM/dd/yyyy'), ('dd.MM.yyyy')) forms(form)
+      ON regexp_replace(text, '[0-9]', '9', 'g') = regexp_replace(form, '[yMd]', '9', 'g')
+    WHERE year(day) >= 1
+)"""
+
+# DuckDB measures edits in bytes, so every character outside ASCII is first replaced with one byte.
+CLOSEST_CATEGORY = f"""list_min(list_transform([{CATEGORY_LIST}], lambda known: struct_pack(
+    edits := levenshtein(regexp_replace({CATEGORY}, '[^[:ascii:]]', '?', 'g'), known), name := known
+)))"""
+
 DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 _CSV_FIELD = """(?:"(?:[^"]|"")*"|[^,\\r\\n]*)"""
 

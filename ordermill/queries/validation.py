@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ordermill.plans.validate import QUARANTINED, ResultStore, quarantine_rows, screened_rows, validate_raw
 from ordermill.quality import learned_bounds, reports, screening, stored_rules
 from ordermill.quality.evaluation import Verdict, judge_groups
+from ordermill.quality.recovery import recover_orders
+from ordermill.quality.suggestions import suggest_rules
 from ordermill.quality.suites import BASIC_SUITE, FULL_SUITE
 from ordermill.queries import sql_fragments as sql
 from ordermill.queries.inputs import delivery, history, raw_orders
@@ -90,6 +92,11 @@ def _apply_rule_table(spark: SparkSession, tables_dir: str, *names: str) -> Data
     return stored_rules.apply_stored_rules(read_table(spark, tables_dir, "quality_rules"), assets)
 
 
+def suggest_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draft suite for the raw orders, as rows for the rule table, from what holds in the well-kept export."""
+    return suggest_rules(read_table(spark, tables_dir, "source_orders"), "raw_orders")
+
+
 def unexpected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The values that break the range, date and category rules, and how often."""
     return screening.offending_values(raw_orders(spark, tables_dir), FULL_SUITE)
@@ -129,6 +136,28 @@ QUARANTINE_BAD_ROWS_SQL = f"""
 """
 
 
+def recover_quarantined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders that can leave the quarantine after safe repairs, as repaired."""
+    screened = screening.with_reasons(raw_orders(spark, tables_dir), FULL_SUITE)
+    return recover_orders(screened.where(F.size("reasons") > 0))
+
+
+RECOVER_QUARANTINED_ORDERS_SQL = f"""
+    WITH latest AS (
+        SELECT *, {sql.CLOSEST_CATEGORY} AS closest FROM ({QUARANTINE_BAD_ROWS_SQL})
+        QUALIFY {sql.VERSION_NUMBER} = 1 AND count(DISTINCT (customer_id, product_id)) OVER (PARTITION BY order_id) = 1
+    ), repaired AS (
+        SELECT latest.* EXCLUDE (reasons, closest) REPLACE (
+            coalesce(day::VARCHAR, order_date) AS order_date,
+            CASE WHEN closest.edits = 1 THEN closest.name ELSE category END AS category
+        )
+        FROM latest LEFT JOIN {sql.READABLE_DATES} ON text = trim(order_date, ' ')
+    )
+    FROM repaired WHERE NOT coalesce(order_id IS NULL OR customer_id IS NULL OR {sql.BAD_QUANTITY} OR {sql.BAD_PRICE}
+                                     OR {sql.BAD_DATE} OR {sql.BAD_CATEGORY}, false)
+"""
+
+
 def gate_each_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full suite's findings in each source file on its own, to tell which must be sent again."""
     headings = {

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ordermill.functions.dates import utc_day
-from ordermill.functions.rows import as_rows
-from ordermill.operators.cleaning import is_clean, revenue
-from ordermill.operators.joins import Lookup
+from ordermill.functions.numbers import sum_or_zero
+from ordermill.functions.rows import stack
+from ordermill.operators.cleaning import revenue, usable_rows
 from ordermill.operators.versions import latest_versions, newer_versions
-from ordermill.schema import AMOUNT_COLUMNS, BIGINT, DOUBLE, ID_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STRING, struct_of
+from ordermill.schema import BIGINT, DOUBLE, RAW_COLUMNS, RAW_SCHEMA, STRING, struct_of
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.snapshots import SnapshotTable
 from ordermill.streaming.runner import StreamRun
 
-TOTALS_SCHEMA = struct_of(customer_id=STRING, order_count=BIGINT, total_quantity=BIGINT, total_revenue=DOUBLE)
+# Revenue is added as decimals, so that taking an order out again leaves no rounding error behind.
+# An amount so absurd that it might overflow them is tallied apart, until it is corrected.
+_MONEY = DecimalType(38, 12)
+_ABSURD_REVENUE = 1e15
+
+_TOTALS_SCHEMA = struct_of(
+    customer_id=STRING,
+    order_count=BIGINT,
+    total_quantity=BIGINT,
+    revenue=_MONEY,
+    absurd_orders=BIGINT,
+    absurd_revenue=DOUBLE,
+)
 _UPSERT_SCHEMA = struct_of(RAW_SCHEMA, replaced=RAW_SCHEMA, batch_id=BIGINT, logged_on=STRING)
 
 
@@ -23,58 +36,48 @@ class CustomerTotals:
     """Totals in which every order counts once, by its current version, and only if that version is clean.
 
     Orders are upserted by appending: a batch logs each version that became current together with
-    the one it replaced, and rewrites no stored order. Only the customers it touches are restated.
+    the one it replaced, and rewrites no stored order. The totals then gain the one and lose the other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._upserts = Dataset(spark, f"{path}/upserts", _UPSERT_SCHEMA, ["logged_on"], regroup=False)
-        self._totals = SnapshotTable(spark, f"{path}/totals", TOTALS_SCHEMA)
+        self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
         def next_version(batch: DataFrame, batch_id: int) -> DataFrame:
             self._upsert(batch, batch_id, run.change_id(batch_id))
-            return self._restated(batch_id)
+            # Read back, because on a replay the log already has the batch and finds nothing newer in it.
+            return self._adjusted(self._upserts.read().where(F.col("batch_id") == batch_id))
 
         run.publish_to(self._totals, raw, next_version)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        total = F.col("revenue").cast("double") + F.col("absurd_revenue")
+        return self._totals.read().select("customer_id", "order_count", "total_quantity", total.alias("total_revenue"))
 
     def current_orders(self) -> DataFrame:
         return latest_versions(self._upserts.read_or_empty()).select(*RAW_COLUMNS)
 
     def _upsert(self, batch: DataFrame, batch_id: int, change_id: str) -> None:
-        newer = newer_versions(batch, self._upserts.read_or_empty().select(*RAW_COLUMNS))
+        newer = newer_versions(batch, self._upserts.read_or_empty(), "logged_on")
         labels = {"batch_id": F.lit(batch_id), "logged_on": utc_day(F.current_timestamp())}
         self._upserts.append(newer.withColumns(labels), change_id)
 
-    def _restated(self, batch_id: int) -> DataFrame:
-        upserts = self._upserts.read()
-        latest_entries = _ledger(upserts.where(F.col("batch_id") == batch_id))
-        touched = Lookup(latest_entries.select("customer_id").distinct(), ["customer_id"])
-        restated = _net_totals(touched.join_onto(_ledger(upserts), "left_semi"))
-        return touched.join_onto(self.read(), "left_anti").unionByName(restated)
-
-
-def _ledger(upserts: DataFrame) -> DataFrame:
-    """An entry of ``sign`` 1 for each clean version that became current, and of -1 for each that ceased to be."""
-    entries = (
-        {"sign": sign, **{name: F.col(prefix + name) for name in (*ID_COLUMNS, *AMOUNT_COLUMNS)}}
-        for sign, prefix in ((1, ""), (-1, "replaced."))
-    )
-    return upserts.select(as_rows(entries)).where(is_clean())
-
-
-def _net_totals(ledger: DataFrame) -> DataFrame:
-    """Entries cancel as counts before any money is added, so a corrected typo leaves no rounding error behind."""
-    orders = F.col("orders")
-    amounts = ledger.groupBy("customer_id", *AMOUNT_COLUMNS).agg(F.sum("sign").alias("orders"))
-    return (
-        amounts.where(orders > 0)
-        .groupBy("customer_id")
-        .agg(
-            F.sum(orders).alias("order_count"),
-            F.sum(orders * F.col("quantity")).alias("total_quantity"),
-            F.sum(orders * revenue()).alias("total_revenue"),
-        )
+    def _adjusted(self, upserts: DataFrame) -> DataFrame:
+        entries = stack(self._totals.read(), _entries(upserts, 1), _entries(upserts.select("replaced.*"), -1))
+        totals = entries.groupBy("customer_id").agg(*(sum_or_zero(name).alias(name) for name in entries.columns[1:]))
+        absurd_revenue = F.when(F.col("absurd_orders") > 0, F.col("absurd_revenue")).otherwise(0.0)
+        return totals.where(F.col("order_count") > 0).withColumn("absurd_revenue", absurd_revenue)
+
+
+def _entries(versions: DataFrame, sign: int) -> DataFrame:
+    """What each clean version adds to its customer's totals or, with a ``sign`` of -1, takes from them."""
+    is_absurd = revenue() >= _ABSURD_REVENUE
+    return usable_rows(versions).select(
+        "customer_id",
+        F.lit(sign).alias("order_count"),
+        (sign * F.col("quantity")).alias("total_quantity"),
+        F.when(~is_absurd, sign * revenue()).cast(_MONEY).alias("revenue"),
+        F.when(is_absurd, sign).alias("absurd_orders"),
+        F.when(is_absurd, sign * revenue()).alias("absurd_revenue"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from ordermill.operators.loads import compare_files
 from ordermill.plans import ingest
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, RAW_SCHEMA
 from ordermill.sources.landing import read_inferred_csv
@@ -81,6 +82,15 @@ def test_inference_reads_quoted_line_breaks(spark, tmp_path):
     assert inferred.first().category == "a\nb"
 
 
+def test_files_are_recognised_by_their_content(spark):
+    def files(**contents):
+        rows = [order(order_id, _source_file=name) for name, ids in contents.items() for order_id in ids]
+        return orders_table(spark, rows)
+
+    statuses = compare_files(files(a="BA", b="CCEE", c="AB", d="AAB"), files(a="AB", b="CCDD"))
+    assert rows_of(statuses) == [("a", 2, "resent"), ("b", 4, "rewritten"), ("c", 2, "renamed"), ("d", 3, "new")]
+
+
 def test_a_delivery_is_appended_once_even_after_a_stop_between_its_dates(spark, tmp_path):
     stored = [order("A", order_date="2025-01-01"), order("B", order_date="2025-01-02")]
     late = [order("C", order_date=date, _source_file="late.csv") for date in ("2025-01-02", "2025-01-02", "2025-01-03")]

@@ -9,11 +9,15 @@ import pytest
 
 from ordermill.plans.validate import ResultStore, ScreeningCounts, quarantine_rows, screened_rows, validate_raw
 from ordermill.quality.evaluation import evaluate
-from ordermill.quality.stored_rules import apply_stored_rules, read_suite_file, suite_verdicts
+from ordermill.quality.recovery import recover_orders
+from ordermill.quality.stored_rules import RULE_TABLE_SCHEMA, apply_stored_rules, read_suite_file, suite_verdicts
+from ordermill.quality.suggestions import suggest_rules
 from ordermill.quality.suites import BASIC_SUITE, FULL_SUITE
 from ordermill.queries import validation
+from ordermill.queries.inputs import raw_orders
 from ordermill.queries.sql_fragments import full_suite
 from ordermill.schema import RAW_COLUMNS
+from ordermill.sources.tables import literal_table
 from ordermill.sources.zones import RawZone
 from tests.support import NAN, assert_same_rows, order, orders_table, rows_of, sql_rows, table, write_files
 
@@ -81,12 +85,8 @@ def test_stored_rules_that_make_no_sense_are_reported(spark):
         (("in_set", "a.b", None, None, None, None), (None, "invalid")),
         (("positive", "n", None, None, None, None), (None, "invalid")),
     ]
-    rule_table = table(
-        spark,
-        "rule_id long, suite_name string, asset_name string, rule_kind string, column_name string,"
-        " min_value double, max_value double, regex_text string, value_set array<string>",
-        [(number, "s", name, *rule) for number, (rule, _) in enumerate(rules) for name in ("asset", "retired")],
-    )
+    rows = [(number, "s", name, *rule) for number, (rule, _) in enumerate(rules) for name in ("asset", "retired")]
+    rule_table = literal_table(spark, rows, RULE_TABLE_SCHEMA)
     outcomes = apply_stored_rules(rule_table, {"asset": asset, "without rules": asset})
     assert_same_rows(outcomes.select("rule_id", "bad_rows", "outcome"), [(n, *r) for n, (_, r) in enumerate(rules)])
     assert rows_of(suite_verdicts(outcomes)) == [("asset", "s", 22, 2, 20, 19, False)]
@@ -124,6 +124,26 @@ def violations_by_sql(tables_dir, asset, kind, column, low, high, regex, values)
     return sql_rows(tables_dir, f"SELECT count(*) FROM (SELECT {violated} AS bad FROM {asset}) WHERE bad")[0][0]
 
 
+def test_suggested_rules_hold_for_the_table_they_came_from(spark, tables_dir):
+    orders = raw_orders(spark, tables_dir)
+    outcomes = apply_stored_rules(suggest_rules(orders, "orders"), {"orders": orders})
+    assert set(rows_of(outcomes, "outcome")) == {("passed",)}
+
+
+def test_rules_suggested_by_the_good_export_catch_the_dirty_orders(spark, sample_dir):
+    suggested = validation.suggest_quality_rules(spark, sample_dir)
+    outcomes = apply_stored_rules(suggested, {"raw_orders": raw_orders(spark, sample_dir)})
+    caught = set(rows_of(outcomes.where("outcome = 'failed'"), "rule_kind", "column_name"))
+    assert {("unique", "order_id"), ("between", "quantity"), ("regex", "order_date"), ("in_set", "category")} < caught
+
+
+def test_only_safe_repairs_release_an_order(spark):
+    repairable = [order("A", order_date="14.03.2025"), order("B", category="fod"), order("C"), order("C", quantity=3)]
+    hopeless = [order("D", category="pets"), order("E", quantity=0), order("F"), order("F", customer_id="other")]
+    recovered = recover_orders(orders_table(spark, repairable + hopeless))
+    assert_same_rows(recovered, orders_table(spark, [order("A"), order("B", category="FOOD"), order("C", quantity=3)]))
+
+
 def test_a_json_suite_is_applied(spark, tmp_path):
     expectations = [
         ("expect_table_row_count_to_be_between", {"min_value": 1, "max_value": None}),

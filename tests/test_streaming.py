@@ -82,9 +82,10 @@ def test_a_batch_counts_once_whether_it_stops_before_or_after_its_write(
     assert_same_rows(feed.job.read(), in_one_batch(as_in_raw_zone(raw)))
 
 
-def test_a_correction_replaces_what_its_order_added(spark, tmp_path):
+@pytest.mark.parametrize("typo", [1e14, 1e300])
+def test_a_correction_replaces_what_its_order_added(spark, tmp_path, typo):
     feed, later = Feed(spark, tmp_path, CustomerTotals), at("2025-04-01")
-    feed.deliver(order("typo", unit_price=1e15), order("kept", unit_price=0.05), order("moved", customer_id="gone"))
+    feed.deliver(order("typo", unit_price=typo), order("kept", unit_price=0.05), order("moved", customer_id="gone"))
     totals = feed.deliver(
         order("typo", quantity=0, _ingested_at=later),
         order("moved", customer_id="new", _ingested_at=later),
