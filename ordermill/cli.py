@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans import compaction, explore, ingest, publish, transform, validate
 from ordermill.plans.gated_run import GatedRun
+from ordermill.plans.inventory import raw_inventory
 from ordermill.plans.upsert import CurrentOrders
 from ordermill.quality.rules import Suite
 from ordermill.quality.stored_rules import read_suite_file
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("append", _append, "delivery_path", "raw_path")
     command("compact", compaction.compact_raw, "raw_path")
+    command("inventory", _inventory, "raw_path")
     command("refresh", _refresh, "delivery_path", "validated_path", "delivery_id")
     command("upsert", _upsert, "delivery_path", "table_path", "delivery_id")
     command("reconcile", _reconcile, "raw_path", "validated_path")
@@ -158,6 +160,12 @@ def _append(spark: SparkSession, delivery_path: str, raw_path: str) -> None:
     ingest.append_new_files(_delivery(spark, delivery_path), raw_path)
 
 
+def _inventory(spark: SparkSession, raw_path: str) -> None:
+    """Show what each date of the raw zone holds."""
+    dates = raw_inventory(spark, raw_path).orderBy(F.desc("data_files"), F.desc("order_date"))
+    print(explore.render({"Dates, most fragmented first": dates}))
+
+
 def _refresh(spark: SparkSession, delivery_path: str, validated_path: str, delivery_id: str) -> None:
     """Add a delivery to the validated zone, rebuilding only its months."""
     transform.refresh_months(_delivery(spark, delivery_path), validated_path, delivery_id)

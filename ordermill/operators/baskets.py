@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.rows import stack
 from ordermill.operators.joins import Lookup, lookup_join
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_and_measure
 
 _BASKET = ("customer_id", "order_day")
 _SET = ("prefix", "product_id")
@@ -35,7 +35,7 @@ def frequent_sets(orders: DataFrame, min_baskets: int = 10, huge_basket_size: in
     )
     levels = []
     while True:
-        candidates = _candidates(members)
+        candidates = _candidates(members, huge_basket_size)
         counted = candidates.groupBy(*_SET).agg((F.count("*") + F.bit_count(F.max("huge"))).alias("basket_count"))
         frequent = Lookup(counted.where(F.col("basket_count") >= min_baskets), _SET, sets=F.count("*"))
         levels.append(frequent.table)
@@ -59,15 +59,22 @@ def _huge_basket_bit(items: DataFrame, size: int, at_most: int) -> Column:
     return F.coalesce(*bits, F.lit(0)).cast("long")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """From each basket's frequent sets, written as ``prefix`` and last product, its candidates one larger."""
+def _candidates(members: DataFrame, share: int) -> DataFrame:
+    """From each basket's frequent sets, written as ``prefix`` and last product, its candidates one larger.
+
+    A basket with more than ``share`` such sets is dealt out to several tasks, each extending that many.
+    """
     siblings = members.groupBy(*_BASKET, "prefix").agg(
         F.sort_array(F.collect_list(F.struct("product_id", "huge"))).alias("ends")
     )
-    extendable = materialize(siblings.where(F.size("ends") > 1))
-    later_ends = F.slice("ends", F.col("index") + 2, F.size("ends"))
+    size = F.size("ends")
+    extendable, found = materialize_and_measure(siblings.where(size > 1), large=F.count_if(size > share))
+    if found["large"]:
+        starts = extendable.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(share))))
+        extendable = starts.withColumn("ends", F.slice("ends", "start", size)).repartition(*_BASKET, "prefix", "start")
+    later_ends = F.slice("ends", F.col("index") + 2, size)
     return (
-        extendable.select("*", F.posexplode("ends").alias("index", "end"))
+        extendable.select("*", F.posexplode(F.slice("ends", 1, share)).alias("index", "end"))
         .select(*_BASKET, "prefix", "end", F.explode(later_ends).alias("next"))
         .select(
             *_BASKET,

@@ -69,9 +69,9 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Joi
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the boolean column ``name``: whether any row of ``others`` has the same keys."""
-    present = others.select(*keys, F.lit(True).alias(name)).distinct()
-    return lookup_join(rows, present, keys, "left").fillna(False, [name])
+    """Add whether any row of ``others`` has the same keys. They must tell ``rows`` apart, so none is hot."""
+    present = others.select(*keys).distinct().withColumn(name, F.lit(True))
+    return null_safe_join(rows, present, keys, "left").fillna(False, [name])
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:

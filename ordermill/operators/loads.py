@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import parse_day, utc_day
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import parent_folder
-from ordermill.operators.joins import flag_matches
+from ordermill.operators.joins import lookup_join
 from ordermill.operators.ordering import percentile_value
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.scratch import materialize
 
-# What a delivered file must share with a loaded one to get each status; the first that fits counts.
-_FILE_MATCHES = {"resent": ["_source_file", "content"], "rewritten": ["_source_file"], "renamed": ["content"]}
-
 
 def feed_folder() -> Column:
     return parent_folder(F.col("_source_file")).alias("feed_folder")
@@ -31,10 +28,16 @@ def compare_files(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     Contents are compared by their row counts and by two sums of row hashes, whatever the rows' order.
     """
     offered, loaded = _file_contents(delivery), materialize(_file_contents(stored))
-    for flag, keys in _FILE_MATCHES.items():
-        offered = flag_matches(offered, loaded, keys, flag)
-    status = F.coalesce(*(F.when(F.col(flag), flag) for flag in _FILE_MATCHES), F.lit("new"))
-    return offered.select("_source_file", "content.row_count", status.alias("file_status"))
+    namesakes = offered.join(loaded.withColumnRenamed("content", "namesake"), "_source_file", "left")
+    known_contents = loaded.select("content").distinct().withColumn("is_known", F.lit(True))
+    status = (
+        F.when(F.col("content") == F.col("namesake"), "resent")
+        .when(F.col("namesake").isNotNull(), "rewritten")
+        .when(F.col("is_known"), "renamed")
+        .otherwise("new")
+    )
+    compared = lookup_join(namesakes, known_contents, ["content"], "left")
+    return compared.select("_source_file", "content.row_count", status.alias("file_status"))
 
 
 def _file_contents(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from ordermill.functions.dates import utc_month
 from ordermill.functions.rows import as_rows
 from ordermill.functions.text import column_named
 from ordermill.schema import BIGINT, STRING, struct_of
+from ordermill.session import core_count
 
 REACH_SKETCH_SCHEMA = struct_of(category=STRING, order_month=STRING, row_count=BIGINT, customers=BinaryType())
 
@@ -20,6 +21,7 @@ REACH_SKETCH_SCHEMA = struct_of(category=STRING, order_month=STRING, row_count=B
 _LOG_SLOTS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+_TASKS_PER_CORE = 4
 
 
 def monthly_distinct_estimates(raw: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def monthly_distinct_estimates(raw: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of values, so repeats and row order cannot move the estimate.
     """
     estimates = {"approx_orders": "order_id", "approx_customers": "customer_id", "approx_products": "product_id"}
-    return raw.groupBy(utc_month(F.col("_ingested_at")).alias("load_month")).agg(
+    return _in_long_tasks(raw).groupBy(utc_month(F.col("_ingested_at")).alias("load_month")).agg(
         F.count("*").alias("row_count"),
         *(
             F.theta_sketch_estimate(F.theta_sketch_agg(_fingerprint(column), _LOG_SLOTS)).alias(name)
@@ -62,6 +64,11 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges a group's summaries from all others. This ties their number to the cluster, not the data."""
+    return rows.coalesce(_TASKS_PER_CORE * core_count(rows.sparkSession))
+
+
 def _fingerprint(column: str) -> Column:
     """Sketches skip empty text, which is a value here; its hash is not skipped."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))
@@ -70,7 +77,7 @@ def _fingerprint(column: str) -> Column:
 def revenue_quantiles(orders: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of the revenue per order row in each category."""
     fractions = [percent / 100 for percent in percents]
-    categories = orders.groupBy("category").agg(
+    categories = _in_long_tasks(orders).groupBy("category").agg(
         F.count("*").alias("row_count"),
         F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("quantiles"),
     )
@@ -91,7 +98,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
         as_rows({"column_name": name, "value": column_named(name).cast("string")} for name in columns)
     ).where(F.col("value").isNotNull())
     most_reported, slots = math.ceil(2 / share), math.ceil(14 / share)
-    sketched = values.groupBy("column_name").agg(
+    sketched = _in_long_tasks(values).groupBy("column_name").agg(
         F.call_function("approx_top_k", F.col("value"), F.lit(most_reported), F.lit(slots)).alias("top"),
         F.count("*").alias("column_rows"),
     )

@@ -6,10 +6,12 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import sum_or_zero
 from ordermill.plans.ingest import ingest_csv, ingest_rows
 from ordermill.plans.publish import publish_curated
 from ordermill.plans.transform import TransformCounts, transform_raw
@@ -17,7 +19,9 @@ from ordermill.plans.validate import validate_raw
 from ordermill.quality.evaluation import Verdict
 from ordermill.quality.rules import Suite
 from ordermill.quality.suites import FULL_SUITE
-from ordermill.sources.zones import ZonePaths
+from ordermill.sources.catalog import table_name
+from ordermill.sources.tables import literal_table
+from ordermill.sources.zones import ValidatedZone, ZonePaths
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,12 @@ class RunReport:
     published: dict[str, int] = field(default_factory=dict)
 
 
+class StoredOrders(NamedTuple):
+    validated_rows: int
+    curated_rows: int
+    curated_revenue: float
+
+
 class GatedRun:
     """The four stages over the zones below ``root``.
 
@@ -79,6 +89,19 @@ class GatedRun:
     def publish(self) -> dict[str, int]:
         return publish_curated(self.spark, self.zones.validated, self.zones.curated, self.database)
 
+    def read_published(self, table: str) -> DataFrame:
+        """One of the three tables as the catalog has it; no rows while nothing is published."""
+        name = table_name(self.database, table)
+        if self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        return literal_table(self.spark, [], ValidatedZone(self.spark, self.zones.validated).datasets()[table].schema)
+
+    def stored_orders(self) -> StoredOrders:
+        """What the later zones hold now, from whichever run last passed the gate."""
+        validated_rows = ValidatedZone(self.spark, self.zones.validated).orders.read_or_empty().count()
+        curated = self.read_published("orders").agg(F.count("*"), sum_or_zero("revenue")).first()
+        return StoredOrders(validated_rows, *curated)
+
     def _attempt(self, name: str, stage: Callable[[], T]) -> T:
         for _ in range(self.retries):
             try:

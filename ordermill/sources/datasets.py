@@ -85,10 +85,11 @@ class Dataset:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole dataset, and return their number."""
-        return self._write(self._to_stored(rows), self.path, "static")
+        return self.replace_and_count(rows, total=F.lit(True))["total"]
 
     def replace_and_count(self, rows: DataFrame, **conditions: Column) -> dict[str, int]:
         """Like ``replace``, but count the rows that meet each named condition."""
+        self._require_only_parquet()
         return self._write_and_count(self._to_stored(rows), self.path, "static", conditions)
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -136,6 +137,12 @@ class Dataset:
             if self._storage.exists(f"{self._pending}/{change}/{_READY}"):
                 self._finish(change)
 
+    def _require_only_parquet(self) -> None:
+        """Spark empties the folder that it replaces, so a mistyped path must not get that far."""
+        for name in self._storage.names_in(self.path):
+            if not (name.startswith(("_", ".")) or name.endswith(".parquet") or "=" in name):
+                raise ValueError(f"{self.path} holds {name}, so it is not a dataset and will not be replaced")
+
     def _finish(self, change: str) -> None:
         stage = f"{self._pending}/{change}"
         if change.startswith(_APPEND):
@@ -147,9 +154,10 @@ class Dataset:
 
     def _move_files(self, source: str, target: str, depth: int = 0) -> None:
         """Move the data below ``source`` to the same places below ``target``. File names are unique."""
+        present = set(self._storage.names_in(target)) if depth < len(self.partition_by) else set()
         for name in self._storage.names_in(source):
-            is_partition = depth < len(self.partition_by) and "=" in name
-            if is_partition and self._storage.exists(f"{target}/{name}"):
+            is_partition = "=" in name
+            if is_partition and name in present:
                 self._move_files(f"{source}/{name}", f"{target}/{name}", depth + 1)
             elif is_partition or not name.startswith(("_", ".")):
                 self._storage.move(f"{source}/{name}", f"{target}/{name}")

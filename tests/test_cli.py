@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ordermill.cli import main
@@ -34,13 +36,15 @@ def test_the_stages_one_by_one(spark, command, tmp_path):
     assert rows_of(failures, "run_id", "rule_name") == [("monday", "unknown_category")]
 
 
-def test_a_whole_run_and_then_a_further_delivery(spark, command, tmp_path):
+def test_a_whole_run_and_then_a_further_delivery(spark, command, tmp_path, capsys):
     with scratch_database(spark) as database:
         assert command(f"run @ {database}") == 1
         assert command(f"run @ {database} --suite basic") == 0
     orders_table(spark, [order("late", order_date="2025-01-05")]).write.parquet(f"{tmp_path}/delivery")
     for line in ("append @delivery @raw", "compact @raw", "refresh @delivery @validated d1", "upsert @raw @current d1"):
         assert command(line) == 0
+    assert command("inventory @raw") == 0
+    assert re.search(r"'2025-01-05' +2 +4 +2 +2 +1\n", capsys.readouterr().out)
     assert command("reconcile @raw @validated") == 0
     assert CurrentOrders(spark, f"{tmp_path}/current").read().count() == 3
 

@@ -35,6 +35,12 @@ def test_replace_leaves_no_old_partition_whatever_the_session_prefers(spark, as_
     assert rows_of(dataset.read()) == [("007", 9)]
 
 
+def test_a_folder_with_other_things_in_it_is_not_replaced(spark, dataset, tmp_path):
+    with pytest.raises(ValueError, match="not a dataset"):
+        Dataset(spark, str(tmp_path), SCHEMA).replace(literal_table(spark, [], SCHEMA))
+    assert dataset.read().count() == 3
+
+
 def test_replacing_partitions_keeps_the_others(spark, dataset):
     dataset.replace_partitions(literal_table(spark, [(None, 9)], SCHEMA))
     assert_same_rows(dataset.read(), [("007", 1), ("b", 2), (None, 9)])
