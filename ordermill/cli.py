@@ -14,6 +14,7 @@ from ordermill.plans import compaction, explore, ingest, publish, transform, val
 from ordermill.plans.gated_run import GatedRun
 from ordermill.plans.inventory import raw_inventory
 from ordermill.plans.upsert import CurrentOrders
+from ordermill.quality.evaluation import Verdict
 from ordermill.quality.rules import Suite
 from ordermill.quality.stored_rules import read_suite_file
 from ordermill.quality.suites import SUITES
@@ -84,15 +85,17 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-by-header", ingest.ingest_by_header, "landing_path", "records_path")
     command("ingest-table", _ingest_table, "table_path", "raw_path")
     gate = command("validate", _validate, "raw_path")
-    gate.add_argument("--store", nargs=2, metavar=("RESULTS_PATH", "RUN_ID"), help="keep the results")
     screen = command("quarantine", _quarantine, "raw_path", "screened_path")
     command("transform", transform.transform_raw, "raw_path", "validated_path")
+    command("summarize", transform.rebuild_summaries, "validated_path")
     command("publish", publish.publish_curated, "validated_path", "curated_path", "database")
     run = command("run", _run, "root", "database")
     run.add_argument("--retries", type=int, default=1, help="further tries for a stage that fails")
     run.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     for judging in (gate, screen, run):
         judging.add_argument("--suite", default="full", help="'full', 'basic' or the path of a JSON suite")
+    for judging in (gate, run):
+        judging.add_argument("--store", nargs=2, metavar=("RESULTS_PATH", "RUN_ID"), help="keep the gate's results")
 
     command("append", _append, "delivery_path", "raw_path")
     command("compact", compaction.compact_raw, "raw_path")
@@ -136,12 +139,15 @@ def _ingest_table(spark: SparkSession, table_path: str, raw_path: str) -> None:
 
 def _validate(spark: SparkSession, raw_path: str, suite: str, store: Sequence[str] | None) -> None:
     """Pass or fail the raw zone by a suite of quality rules."""
-    verdict = validate.validate_raw(spark, raw_path, _suite(spark, suite))
+    _conclude(spark, validate.validate_raw(spark, raw_path, _suite(spark, suite)), store)
+
+
+def _conclude(spark: SparkSession, verdict: Verdict, store: Sequence[str] | None) -> None:
     if store:
         results_path, run_id = store
         validate.ResultStore(spark, results_path).save(run_id, "raw_orders", verdict)
     if not verdict.passed:
-        raise CheckFailed(f"{raw_path} did not pass the gate")
+        raise CheckFailed("the raw orders did not pass the gate")
 
 
 def _quarantine(spark: SparkSession, raw_path: str, screened_path: str, suite: str) -> None:
@@ -149,10 +155,17 @@ def _quarantine(spark: SparkSession, raw_path: str, screened_path: str, suite: s
     validate.quarantine_rows(spark, raw_path, screened_path, _suite(spark, suite))
 
 
-def _run(spark: SparkSession, root: str, database: str, suite: str, retries: int, retry_delay: float) -> None:
+def _run(
+    spark: SparkSession,
+    root: str,
+    database: str,
+    suite: str,
+    retries: int,
+    retry_delay: float,
+    store: Sequence[str] | None,
+) -> None:
     """Ingest, validate, transform and publish the zones below a root folder."""
-    if not GatedRun(spark, root, database, _suite(spark, suite), retries, retry_delay).run().verdict.passed:
-        raise CheckFailed("nothing was published")
+    _conclude(spark, GatedRun(spark, root, database, _suite(spark, suite), retries, retry_delay).run().verdict, store)
 
 
 def _append(spark: SparkSession, delivery_path: str, raw_path: str) -> None:

@@ -23,6 +23,8 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
 _BYTES_PER_FIELD = 16
+# A key is worth its own route once its rows, at about this size each, outweigh the broadcast limit.
+_BYTES_PER_ROW = 200
 
 
 class Lookup:
@@ -54,14 +56,26 @@ class Lookup:
         of the most frequent keys are: those keys join where they lie, and the rest shuffle evenly.
         The sample that finds them decides a row's route, never the result.
         """
+        self._require_same_key_types(rows)
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         if self._bytes <= limit:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        is_hot = _has_frequent_key(rows, self.keys)
+        key_hash = F.xxhash64(*map(column_named, self.keys))
+        hot_hashes = _frequent_values(rows.select(key_hash), at_least=limit / _BYTES_PER_ROW)
+        if not hot_hashes:
+            return null_safe_join(rows, self.table.hint("merge"), self.keys, how)
+        is_hot = key_hash.isin(hot_hashes)
         hot = null_safe_join(rows.where(is_hot), F.broadcast(self.table.where(is_hot)), self.keys, how)
         cold = null_safe_join(rows.where(~is_hot), self.table.where(~is_hot).hint("merge"), self.keys, how)
         return hot.unionByName(cold)
 
+    def _require_same_key_types(self, rows: DataFrame) -> None:
+        """Equal keys of different types hash differently, and would take different routes."""
+        for key in self.keys:
+            found, wanted = (side.schema[key].dataType.simpleString() for side in (rows, self.table))
+            if found != wanted:
+                raise TypeError(f"{key} is {found} in the rows but {wanted} in the lookup")
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
     """Join ``table``, which has one row per key, onto ``rows``. See ``Lookup.join_onto``."""
@@ -81,10 +95,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _has_frequent_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    key_hash = F.xxhash64(*map(column_named, keys))
-    counts = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    return key_hash.isin([row.key_hash for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
+def _frequent_values(values: DataFrame, at_least: float) -> list[int]:
+    """The most frequent values of a one-column table, as far as they seem to occur ``at_least`` times."""
+    counts = values.toDF("value").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("value").count()
+    frequent = counts.where(F.col("count") >= at_least * _HOT_KEY_SAMPLE)
+    return [row.value for row in frequent.orderBy(F.desc("count")).take(_HOT_KEYS)]
 
 
 def _field_bytes(field: StructField) -> Column:

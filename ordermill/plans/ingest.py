@@ -63,7 +63,7 @@ def ingest_json(spark: SparkSession, landing_path: str, raw_path: str, quarantin
 
 
 def broken_lines(spark: SparkSession, path: str) -> Dataset:
-    return Dataset(spark, path, BROKEN_LINE_SCHEMA)
+    return Dataset(spark, path, BROKEN_LINE_SCHEMA, cluster_by=["_source_file"])
 
 
 def ingest_by_header(spark: SparkSession, landing_path: str, records_path: str) -> LoadCounts:
@@ -83,7 +83,7 @@ def ingest_by_header(spark: SparkSession, landing_path: str, records_path: str)
 
 
 def matched_records(spark: SparkSession, path: str) -> Dataset:
-    return Dataset(spark, path, RECORD_SCHEMA, ["outcome"], regroup=False)
+    return Dataset(spark, path, RECORD_SCHEMA, ["outcome"], cluster_by=())
 
 
 def append_new_files(delivery: DataFrame, raw_path: str) -> DataFrame:

@@ -30,7 +30,7 @@ def publish_curated(spark: SparkSession, validated_path: str, curated_path: str,
     create_database(spark, database)
 
     def publish(table: str) -> int:
-        curated = Dataset(spark, f"{curated_path}/{table}", inputs[table].schema, regroup=False)
+        curated = Dataset(spark, f"{curated_path}/{table}", inputs[table].schema)
         row_count = curated.replace(inputs[table])
         register_external_table(curated, database, table)
         log.info("published %s.%s with %d rows", database, table, row_count)

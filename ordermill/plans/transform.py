@@ -36,11 +36,17 @@ def transform_raw(spark: SparkSession, raw_path: str, validated_path: str) -> Tr
     require_apart(spark, raw_path, validated_path)
     raw, zone = RawZone(spark, raw_path).read_as_found(), ValidatedZone(spark, validated_path)
     counts = TransformCounts(*side_by_side(spark, [raw.count, lambda: zone.orders.replace(prepare_orders(raw))]))
-    _summarize(zone, zone.orders.read(), Dataset.replace)
+    rebuild_summaries(spark, validated_path)
     log.info("kept %d of %d rows in %s", counts.rows_out, counts.rows_in, validated_path)
     return counts
 
 
+def rebuild_summaries(spark: SparkSession, validated_path: str) -> None:
+    """Replace both summaries with those of the orders that the validated zone holds now."""
+    zone = ValidatedZone(spark, validated_path)
+    _summarize(zone, zone.orders.read(), Dataset.replace)
+
+
 def refresh_months(delivery: DataFrame, validated_path: str, delivery_id: str) -> list[str | None]:
     """Add a delivery's clean rows to the validated zone and rebuild the summaries of their months only.
 

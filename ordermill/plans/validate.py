@@ -16,7 +16,7 @@ from ordermill.quality.reports import RULE_REPORT_SCHEMA, rule_report
 from ordermill.quality.rules import Suite
 from ordermill.quality.screening import with_reasons
 from ordermill.quality.suites import FULL_SUITE
-from ordermill.schema import RAW_SCHEMA, STRING, struct_of
+from ordermill.schema import RAW_SCHEMA, STRING, TIMESTAMP, struct_of
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.storage import require_apart
 from ordermill.sources.zones import RawZone
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
-RESULT_SCHEMA = struct_of(RULE_REPORT_SCHEMA, asset_name=STRING, run_name=STRING, run_id=STRING)
+RESULT_SCHEMA = struct_of(RULE_REPORT_SCHEMA, asset_name=STRING, run_at=TIMESTAMP, run_name=STRING, run_id=STRING)
 SCREENED_SCHEMA = struct_of(RAW_SCHEMA, reasons=ArrayType(STRING), outcome=STRING)
 
 
@@ -56,13 +56,22 @@ class ResultStore:
         """Keep a run's results. Saving a run id again replaces that run and no other."""
         if not run_id:
             raise ValueError("a run needs an id")
-        run_name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d-%H%M%S}-{asset_name}"
-        labels = named({"asset_name": asset_name, "run_name": run_name, "run_id": run_id})
+        now = dt.datetime.now(dt.timezone.utc)
+        run_name = f"{now:%Y%m%d-%H%M%S}-{asset_name}"
+        labels = named({"asset_name": asset_name, "run_at": now, "run_name": run_name, "run_id": run_id})
         self._results.replace_partitions(rule_report(self._results.spark, verdict).select("*", *labels))
 
     def read(self) -> DataFrame:
+        """One row per run and rule."""
         return self._results.read_or_empty()
 
+    def read_runs(self) -> DataFrame:
+        """One row per run, as the reports in ``quality.history`` take them. The asset stands for the feed."""
+        outcome = F.struct("rule_kind", "column_name", "bad_rows", "passed")
+        results = self.read().withColumnsRenamed({"asset_name": "feed_name", "total_rows": "batch_rows"})
+        runs = results.groupBy("run_id", "feed_name", "run_at", "batch_rows")
+        return runs.agg(F.collect_list(outcome).alias("outcomes"))
+
 
 def quarantine_rows(
     spark: SparkSession, raw_path: str, screened_path: str, suite: Suite = FULL_SUITE
@@ -81,4 +90,4 @@ def quarantine_rows(
 
 
 def screened_rows(spark: SparkSession, path: str) -> Dataset:
-    return Dataset(spark, path, SCREENED_SCHEMA, ["outcome"], regroup=False)
+    return Dataset(spark, path, SCREENED_SCHEMA, ["outcome"], cluster_by=())

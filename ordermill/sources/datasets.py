@@ -39,8 +39,9 @@ _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled":
 class Dataset:
     """Parquet under ``path``, in one folder per value of ``partition_by``.
 
-    With ``regroup`` a write first brings each partition's rows together, splitting large
-    partitions over many tasks. Turn it off where a task sees only a few partitions anyway.
+    To avoid small files, a write first brings together the rows that agree on ``cluster_by``, by
+    default the partition columns; a large group is still split over many tasks. Pass ``()`` to spare
+    that shuffle where each task sees only a few partitions anyway.
     """
 
     def __init__(
@@ -49,13 +50,13 @@ class Dataset:
         path: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        regroup: bool = True,
+        cluster_by: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self.regroup = regroup
+        self.cluster_by = self.partition_by if cluster_by is None else tuple(cluster_by)
 
     def exists(self) -> bool:
         return self._storage.exists(self.path)
@@ -170,13 +171,13 @@ class Dataset:
     ) -> dict[str, int]:
         if FILE_NUMBER in stored.columns:
             stored = stored.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
-        elif self.regroup:
-            stored = stored.hint("rebalance", *self.partition_by)
+        elif self.cluster_by:
+            stored = stored.hint("rebalance", *self.cluster_by)
         # Counted after the shuffle: a task of the final stage reports once, however often it ran.
         written = Observation()
         counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         writer = stored.observe(written, *counters).write.partitionBy(*self.partition_by)
-        tuning = _SPREAD_SMALL_WRITES if self.regroup else _WRITE_UNSORTED
+        tuning = _SPREAD_SMALL_WRITES if self.cluster_by else _WRITE_UNSORTED
         with preferring(stored.sparkSession, many_files_tuning(self.spark) | (tuning if self.partition_by else {})):
             writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
         return written.get

@@ -90,7 +90,7 @@ class RawZone(Dataset):
 
 def enriched_orders(spark: SparkSession, path: str, schema: StructType = ENRICHED_SCHEMA) -> Dataset:
     """Clean orders by year and month. A task reads few months, so they are written without a shuffle."""
-    return Dataset(spark, path, schema, ["order_year", "order_month"], regroup=False)
+    return Dataset(spark, path, schema, ["order_year", "order_month"], cluster_by=())
 
 
 class ValidatedZone:

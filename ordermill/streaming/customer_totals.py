@@ -40,7 +40,7 @@ class CustomerTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._upserts = Dataset(spark, f"{path}/upserts", _UPSERT_SCHEMA, ["logged_on"], regroup=False)
+        self._upserts = Dataset(spark, f"{path}/upserts", _UPSERT_SCHEMA, ["logged_on"], cluster_by=())
         self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:

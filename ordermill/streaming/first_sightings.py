@@ -24,7 +24,7 @@ class DistinctOrders:
     """Each different order row once, whatever files it came in and however often."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = Dataset(spark, path, ORDER_SCHEMA, regroup=False)
+        self._rows = Dataset(spark, path, ORDER_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
         sightings = _with_batch_time(raw).groupBy(*ORDER_COLUMNS).agg(_is_new())

@@ -45,7 +45,7 @@ class FileGate:
     def __init__(self, spark: SparkSession, path: str, suite: Suite = BASIC_SUITE):
         self.suite = suite
         self.orders = enriched_orders(spark, f"{path}/orders", struct_of(ENRICHED_SCHEMA, _source_file=STRING))
-        self.quarantine = Dataset(spark, f"{path}/quarantine", RAW_SCHEMA)
+        self.quarantine = Dataset(spark, f"{path}/quarantine", RAW_SCHEMA, cluster_by=["_source_file"])
         self.verdicts = Dataset(spark, f"{path}/verdicts", FILE_VERDICT_SCHEMA)
 
     def follow(self, records: DataFrame, run: StreamRun) -> None:

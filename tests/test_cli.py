@@ -38,8 +38,8 @@ def test_the_stages_one_by_one(spark, command, tmp_path):
 
 def test_a_whole_run_and_then_a_further_delivery(spark, command, tmp_path, capsys):
     with scratch_database(spark) as database:
-        assert command(f"run @ {database}") == 1
-        assert command(f"run @ {database} --suite basic") == 0
+        assert command(f"run @ {database} --retries 0") == 1
+        assert command(f"run @ {database} --retries 0 --suite basic") == 0
     orders_table(spark, [order("late", order_date="2025-01-05")]).write.parquet(f"{tmp_path}/delivery")
     for line in ("append @delivery @raw", "compact @raw", "refresh @delivery @validated d1", "upsert @raw @current d1"):
         assert command(line) == 0
@@ -64,6 +64,13 @@ def test_streams_can_be_chained(spark, command, tmp_path):
     assert rows_of(summary, "category", "total_revenue") == [("PETS", 3.0), ("TOYS", 5.0)]
 
 
+def test_orders_from_the_streaming_gate_can_be_published(spark, command):
+    with scratch_database(spark) as database:
+        for line in ("stream gate @landing @good @progress", "summarize @good", f"publish @good @curated {database}"):
+            assert command(line) == 0
+        assert rows_of(spark.table(f"{database}.customer_summary"), "total_revenue") == [(3.0,), (5.0,)]
+
+
 def test_explore_prints_every_section(command, capsys):
     assert command("explore @landing --csv") == 0
     report = capsys.readouterr().out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import statistics
 from collections import Counter
 from itertools import combinations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from ordermill.operators.baskets import frequent_sets
 from ordermill.operators.clipping import clip_prices
 from ordermill.operators.duplicates import connected_components
-from ordermill.operators.joins import lookup_join, null_safe_join
+from ordermill.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, null_safe_join
 from ordermill.operators.ordering import exact_percentiles, with_running_totals
+from ordermill.session import overriding
 from tests.support import assert_same_rows, table
 
 
@@ -40,6 +42,20 @@ def test_a_large_lookup_joins_like_an_ordinary_join(spark, as_if_large, skewed,
     assert_same_rows(lookup_join(skewed, facts, ["key"], how), null_safe_join(skewed, facts, ["key"], how))
 
 
+def test_a_large_lookup_without_hot_keys_is_one_plain_join(spark, skewed, capsys):
+    facts = skewed.select("id", F.col("value").alias("fact"))
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: 100_000}):
+        joined = lookup_join(skewed, facts, ["id"])
+    joined.explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
+    assert_same_rows(joined, skewed.withColumn("fact", F.col("value")))
+
+
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="bigint in the rows but int"):
+        lookup_join(skewed, table(spark, "key int", [[0]]), ["key"])
+
+
 def test_a_dominant_key_is_not_gathered_in_one_task(spark, as_if_large, skewed):
     facts = skewed.groupBy("key").agg(F.max("id").alias("fact"))
     assert largest_task_share(null_safe_join(skewed, facts, ["key"])) > 0.7

@@ -9,6 +9,7 @@ import pytest
 
 from ordermill.plans.validate import ResultStore, ScreeningCounts, quarantine_rows, screened_rows, validate_raw
 from ordermill.quality.evaluation import evaluate
+from ordermill.quality.history import blocked_periods
 from ordermill.quality.recovery import recover_orders
 from ordermill.quality.stored_rules import RULE_TABLE_SCHEMA, apply_stored_rules, read_suite_file, suite_verdicts
 from ordermill.quality.suggestions import suggest_rules
@@ -165,6 +166,8 @@ def test_saving_a_run_again_replaces_only_that_run(spark, tmp_path):
     for run_id, verdict in (("007", bad), ("a/b", bad), ("a/b", good)):
         store.save(run_id, "orders", verdict)
     assert rows_of(store.read().groupBy("run_id", "gate_passed").count()) == [("007", False, 4), ("a/b", True, 4)]
+    (period,) = blocked_periods(store.read_runs()).collect()
+    assert (period.first_run_id, period.blocked_runs) == ("007", 1) and period.blocked_from < period.recovered_at
 
 
 def test_the_stored_results_are_those_of_the_last_table_per_run(spark, awkward_dir):
