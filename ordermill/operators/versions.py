@@ -73,7 +73,8 @@ def _rows_of_repeated_ids(raw: DataFrame) -> DataFrame:
 
 def repeated_orders(raw: DataFrame) -> DataFrame:
     """The ids that break the primary key. A ``version_count`` of 1 means plain repeats."""
-    return _rows_of_repeated_ids(raw).groupBy("order_id").agg(
+    repeats = _rows_of_repeated_ids(raw)
+    return repeats.groupBy("order_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*_CONTENT)).alias("version_count"),
         F.count_distinct("_source_file").alias("file_count"),

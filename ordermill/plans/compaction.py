@@ -22,7 +22,7 @@ def compact_raw(spark: SparkSession, raw_path: str, target_file_bytes: int = TAR
 
 
 def compact(dataset: Dataset, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite the partitions that have more files than their size calls for. No row changes.
+    """Rewrite the partitions that have at least twice the files that their size calls for. No row changes.
 
     A large partition is dealt out to as many tasks as it needs files. After a stop, running
     this again first finishes the interrupted rewrite.
@@ -34,7 +34,8 @@ def compact(dataset: Dataset, target_file_bytes: int = TARGET_FILE_BYTES) -> int
         .groupBy(*keys)
         .agg(F.count("*").alias("files"), F.ceil(F.sum("length") / target_file_bytes).alias("files_wanted"))
     )
-    fragmented = Lookup(partitions.where(F.col("files") > F.col("files_wanted")), keys, partitions=F.count("*"))
+    is_fragmented = F.col("files") >= 2 * F.col("files_wanted")
+    fragmented = Lookup(partitions.where(is_fragmented), keys, partitions=F.count("*"))
     if fragmented.is_empty:
         return 0
     # Dealing by a row's place in its file, unlike by chance, gives a retried task the same rows.

@@ -29,6 +29,8 @@ def breaks_a_row_rule(suite: Suite) -> Column:
 
 def with_reasons(table: DataFrame, suite: Suite) -> DataFrame:
     """Add ``reasons``: the names of the rules that the row breaks, in the suite's order."""
+    if misfits := [name for name, rule in suite.items() if not rule.fits(table.schema)]:
+        raise ValueError(f"rules that cannot be applied to this table: {', '.join(misfits)}")
     marked, broken = table, {}
     for index, (name, rule) in enumerate(suite.items()):
         if isinstance(rule, RowRule):

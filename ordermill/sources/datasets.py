@@ -71,7 +71,10 @@ class Dataset:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream of the files that appear. Only for a dataset that is appended to, never rewritten."""
-        reader = self.spark.readStream.schema(self.schema).options(**file_stream_options(max_files_per_batch))
+        # Batches come with partition columns last, also in a stream that was opened before there were any.
+        in_files = [field for field in self.schema if field.name not in self.partition_by]
+        schema = StructType(in_files + [self.schema[name] for name in self.partition_by])
+        reader = self.spark.readStream.schema(schema).options(**file_stream_options(max_files_per_batch))
         with self._listing():
             return self._from_stored(reader.parquet(self.path))
 

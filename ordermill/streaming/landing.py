@@ -49,7 +49,7 @@ class FileGate:
         self.verdicts = Dataset(spark, f"{path}/verdicts", FILE_VERDICT_SCHEMA)
 
     def follow(self, records: DataFrame, run: StreamRun) -> None:
-        def handle(batch: DataFrame, batch_id: int) -> None:
+        def write(batch: DataFrame, batch_id: int) -> None:
             # Three writes need the batch; its files are parsed once.
             batch.persist()
             try:
@@ -57,7 +57,11 @@ class FileGate:
             finally:
                 batch.unpersist()
 
-        run.for_each_batch(records, handle)
+        def is_written(batch_id: int) -> bool:
+            outputs = (self.orders, self.quarantine, self.verdicts)
+            return all(output.has_applied(run.change_id(batch_id)) for output in outputs)
+
+        run.for_each_batch(records, write, is_written)
 
     def admit(self, records: DataFrame, change_id: str) -> None:
         """Judge and store one batch of whole files. A retry writes only the outputs that are still missing."""

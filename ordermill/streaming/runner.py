@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ordermill.session import many_files_tuning, preferring
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.snapshots import SnapshotTable
+from ordermill.sources.storage import Storage
 
 # For state with an entry per order: keep it on disk, save only its changes, and do not look up
 # every entry a second time just to count them.
@@ -42,13 +43,26 @@ class StreamRun:
     def for_each_batch(
         self,
         stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
+        write: Callable[[DataFrame, int], object],
+        is_written: Callable[[int], bool],
         output_mode: str = "append",
         tuning: Mapping[str, str] | None = None,
     ) -> None:
+        """Call ``write`` with each batch and its number, unless ``is_written`` says that it already succeeded."""
+        spark = stream.sparkSession
+        # A new checkpoint numbers its batches from 0 again, and they would all pass for replays.
+        if is_written(0) and not Storage(spark, self.checkpoint_path).exists(f"{self.checkpoint_path}/offsets"):
+            raise ValueError(f"the stream has written before, but its checkpoint {self.checkpoint_path} is gone")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if is_written(batch_id):
+                _consume(batch)
+            else:
+                write(batch, batch_id)
+
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**pace)
-        with preferring(stream.sparkSession, many_files_tuning(stream.sparkSession) | dict(tuning or {})):
+        with preferring(spark, many_files_tuning(spark) | dict(tuning or {})):
             query = writer.option("checkpointLocation", self.checkpoint_path).start()
         try:
             query.awaitTermination()
@@ -63,14 +77,13 @@ class StreamRun:
         tuning: Mapping[str, str] | None = None,
     ) -> None:
         """Add every batch to ``dataset``. Unlike Spark's file sink, this leaves it open to batch jobs."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if dataset.has_applied(self.change_id(batch_id)):
-                _consume(batch)
-            else:
-                dataset.append(batch, self.change_id(batch_id))
-
-        self.for_each_batch(stream, handle, output_mode, tuning)
+        self.for_each_batch(
+            stream,
+            write=lambda batch, batch_id: dataset.append(batch, self.change_id(batch_id)),
+            is_written=lambda batch_id: dataset.has_applied(self.change_id(batch_id)),
+            output_mode=output_mode,
+            tuning=tuning,
+        )
 
     def publish_to(
         self,
@@ -81,14 +94,13 @@ class StreamRun:
         tuning: Mapping[str, str] | None = None,
     ) -> None:
         """After every batch, publish ``next_version(batch, batch_id)`` as the whole of ``table``."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if table.has_version(batch_id):
-                _consume(batch)
-            else:
-                table.publish(next_version(batch, batch_id), batch_id)
-
-        self.for_each_batch(stream, handle, output_mode, tuning)
+        self.for_each_batch(
+            stream,
+            write=lambda batch, batch_id: table.publish(next_version(batch, batch_id), batch_id),
+            is_written=table.has_version,
+            output_mode=output_mode,
+            tuning=tuning,
+        )
 
 
 def _consume(batch: DataFrame) -> None:

@@ -11,6 +11,7 @@ from ordermill.plans.validate import ResultStore, ScreeningCounts, quarantine_ro
 from ordermill.quality.evaluation import evaluate
 from ordermill.quality.history import blocked_periods
 from ordermill.quality.recovery import recover_orders
+from ordermill.quality.screening import with_reasons
 from ordermill.quality.stored_rules import RULE_TABLE_SCHEMA, apply_stored_rules, read_suite_file, suite_verdicts
 from ordermill.quality.suggestions import suggest_rules
 from ordermill.quality.suites import BASIC_SUITE, FULL_SUITE
@@ -180,6 +181,11 @@ def test_the_stored_results_are_those_of_the_last_table_per_run(spark, awkward_d
     assert all(re.match(r"\d{8}-\d{6}", name) for (name,) in rows_of(stored, "run_name"))
 
 
+def test_rows_are_not_accepted_by_a_rule_that_cannot_judge_them(spark):
+    with pytest.raises(ValueError, match="quantity_range"):
+        with_reasons(orders_table(spark, [order()]).drop("quantity"), FULL_SUITE)
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, tmp_path):
     raw = orders_table(spark, [order("A"), order("B"), order("B", quantity=0), order(None), order(None)])
     RawZone(spark, f"{tmp_path}/raw").replace(raw)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ordermill.operators.versions import latest_versions
 from ordermill.plans.compaction import compact_raw
 from ordermill.queries.inputs import raw_orders
 from ordermill.schema import ORDER_COLUMNS
+from ordermill.session import side_by_side
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.storage import Storage
 from ordermill.sources.zones import RawZone
@@ -95,6 +97,45 @@ def test_a_correction_replaces_what_its_order_added(spark, tmp_path, typo):
     assert rows_of(feed.job.current_orders(), "order_id", "quantity") == [("kept", 2), ("moved", 2), ("typo", 0)]
 
 
+def test_a_stream_may_start_before_the_zone_has_any_date(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DistinctOrders)
+    feed.zone.replace(orders_table(spark, []))
+    opened_while_empty = feed.zone.read_stream()
+    feed.zone.append(orders_table(spark, [order()]))
+    feed.job.follow(opened_while_empty, feed.run)
+    assert_same_rows(feed.job.read(), feed.zone.read().select(*ORDER_COLUMNS))
+
+
+def test_a_new_checkpoint_is_refused_for_a_table_that_has_rows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SlotQuality)
+    feed.deliver(order())
+    feed.run = StreamRun(f"{tmp_path}/another checkpoint")
+    with pytest.raises(ValueError, match="has written before"):
+        feed.catch_up()
+
+
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SlotQuality)
+    feed.run = StreamRun(feed.run.checkpoint_path, interval="200 milliseconds")
+    feed.zone.append(orders_table(spark, [order()]))
+
+    def deliver_more_and_stop():
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            feed.zone.append(orders_table(spark, [order()]))
+            while rows_of(feed.job.read(), "row_count") != [(2,)] and time.monotonic() < deadline:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    side_by_side(spark, [feed.catch_up, deliver_more_and_stop])
+    assert rows_of(feed.job.read(), "row_count") == [(2,)]
+
+
 def test_a_late_row_reopens_its_slot(spark, as_if_large, tmp_path):
     feed = Feed(spark, tmp_path, SlotQuality)
     feed.deliver(order(_ingested_at=at("2025-01-01T10:00")), order(unit_price=NAN, _ingested_at=at("2026-01-01T10:05")))
