@@ -80,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    command("ingest", ingest.ingest_csv, "landing_path", "raw_path")
+    load = command("ingest", ingest.ingest_csv, "landing_path", "raw_path")
+    load.add_argument("--split-files", action="store_true", help="for large files without line breaks inside fields")
     command("ingest-json", ingest.ingest_json, "landing_path", "raw_path", "quarantine_path")
     command("ingest-by-header", ingest.ingest_by_header, "landing_path", "records_path")
     command("ingest-table", _ingest_table, "table_path", "raw_path")

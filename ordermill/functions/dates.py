@@ -28,6 +28,7 @@ def month_of_text(text: Column) -> Column:
 
 
 def year_of_month(month: Column) -> Column:
+    """The year of a yyyy-MM text."""
     return F.substring(month, 1, 4).cast("int")
 
 
@@ -37,10 +38,12 @@ def month_number(month: Column) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_month(instant: Column) -> Column:
+    """The yyyy-MM in which an instant falls in UTC."""
     return F.substring(utc_day(instant).cast("string"), 1, 7)
 
 

@@ -21,6 +21,7 @@ def is_finite(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
+    """The number, or null for NaN and the infinities."""
     return F.when(is_finite(number), number)
 
 

@@ -45,6 +45,7 @@ def normalize_text(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
+    """The text, or null if it has no characters at all."""
     return F.nullif(text, F.lit(""))
 
 

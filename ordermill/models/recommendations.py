@@ -48,22 +48,11 @@ def recommend(
     divided = customers.where(F.col("parts") > 1).drop("products")
     owned = lookup_join(catalogue.join_onto(purchases), divided, ["customer_id"], "left").fillna(1, ["parts"])
 
-    def best(proposals: DataFrame) -> DataFrame:
-        candidates = (
-            proposals.select("customer_id", F.inline("items"))
-            .groupBy("customer_id", "item")
-            .agg(F.sum("strength").alias("affinity"), F.bool_or("is_owned").alias("is_owned"))
-            .where(~F.col("is_owned"))
-        )
-        score = F.col("affinity") + F.col("buyers") / max(shop["customers"], 1)
-        scored = catalogue.keyed_by(["item"]).join_onto(candidates).withColumn("score", score)
-        place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
-        ranked = scored.select("customer_id", place.alias("place"), "product_id", "score")
-        return ranked.where(F.col("place") <= how_many)
-
     proposed = _proposals(owned, customers, _links(owned, min_strength), how_many)
-    recommended = best(proposed.where(F.col("parts") == 1).repartition("customer_id"))
-    return stack(recommended, best(proposed.where(F.col("parts") > 1))) if shop["divided"] else recommended
+    groups = [proposed.where(F.col("parts") == 1).repartition("customer_id")]
+    if shop["divided"]:
+        groups.append(proposed.where(F.col("parts") > 1))
+    return stack(*(_best(group, catalogue.keyed_by(["item"]), shop["customers"], how_many) for group in groups))
 
 
 def _links(owned: DataFrame, min_strength: float) -> DataFrame:
@@ -100,5 +89,19 @@ def _proposals(owned: DataFrame, customers: DataFrame, links: DataFrame, how_man
     return stack(*(rows.select("customer_id", "parts", "items") for rows in (linked, popular)))
 
 
+def _best(proposals: DataFrame, catalogue: Lookup, customer_count: int, how_many: int) -> DataFrame:
+    """Add up what speaks for each item, and rank those that the customer does not own."""
+    candidates = (
+        proposals.select("customer_id", F.inline("items"))
+        .groupBy("customer_id", "item")
+        .agg(F.sum("strength").alias("affinity"), F.bool_or("is_owned").alias("is_owned"))
+        .where(~F.col("is_owned"))
+    )
+    score = F.col("affinity") + F.col("buyers") / max(customer_count, 1)
+    scored = catalogue.join_onto(candidates).withColumn("score", score)
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
+    return scored.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= how_many)
+
+
 def _proposal(item: Column, strength: Column | float = 0.0, is_owned: bool = False) -> Column:
     return F.struct(*named({"item": item, "strength": strength, "is_owned": is_owned}))

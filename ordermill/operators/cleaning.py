@@ -49,14 +49,17 @@ def is_clean() -> Column:
 
 
 def revenue() -> Column:
+    """What a row is worth, unrounded."""
     return F.col("quantity") * F.col("unit_price")
 
 
 def drop_null_keys(orders: DataFrame) -> DataFrame:
+    """The rows that can be traced to an order, a customer and a product."""
     return orders.where(has_keys())
 
 
 def keep_positive_amounts(orders: DataFrame) -> DataFrame:
+    """The typed rows that sold something for something."""
     return orders.where(has_positive_amounts())
 
 
@@ -66,6 +69,7 @@ def usable_rows(orders: DataFrame) -> DataFrame:
 
 
 def normalize_category(orders: DataFrame) -> DataFrame:
+    """Spell categories one way, so that case and padding do not split their totals."""
     return orders.withColumn("category", normalize_text(F.col("category")))
 
 
@@ -75,6 +79,7 @@ def clean_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def add_revenue(orders: DataFrame) -> DataFrame:
+    """Add ``revenue``, the quantity times the unit price."""
     return orders.withColumn("revenue", revenue())
 
 
@@ -85,6 +90,7 @@ def add_calendar(orders: DataFrame) -> DataFrame:
 
 
 def enrich_orders(orders: DataFrame) -> DataFrame:
+    """Add to clean orders what the summaries group and sum: revenue, month and year."""
     return add_calendar(add_revenue(orders))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import Lookup, lookup_join
+from ordermill.operators.versions import repeated_values
 from ordermill.sources.scratch import materialize
 
 _PURCHASE = ("customer_id", "product_id", "order_date", "quantity", "unit_price")
@@ -17,9 +18,13 @@ def duplicate_clusters(orders: DataFrame) -> DataFrame:
     Each id is linked only to the least id of its purchase, so there are never more links than rows.
     """
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", *_PURCHASE)
-    purchases = dated.groupBy(*_PURCHASE).agg(F.min("order_id").alias("low"), F.max("order_id").alias("greatest"))
+    # Most purchases occur once. Counting their hashes finds that out without sorting or shuffling whole rows.
+    hashed = dated.withColumn("purchase_hash", F.xxhash64(*_PURCHASE))
+    suspects = lookup_join(hashed, repeated_values(hashed, "purchase_hash"), ["purchase_hash"], "left_semi")
+    entries = materialize(suspects.select("order_id", *_PURCHASE).distinct())
+    purchases = entries.groupBy(*_PURCHASE).agg(F.min("order_id").alias("low"), F.max("order_id").alias("greatest"))
     shared = purchases.where(F.col("low") != F.col("greatest")).drop("greatest")
-    links = lookup_join(dated, shared, _PURCHASE).select("order_id", "low")
+    links = lookup_join(entries, shared, _PURCHASE).select("order_id", "low")
     members = connected_components(links).toDF("order_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup_join(members, sizes, ["cluster_id"])

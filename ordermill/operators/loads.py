@@ -18,6 +18,7 @@ from ordermill.sources.scratch import materialize
 
 
 def feed_folder() -> Column:
+    """The folder of a row's source file, which identifies the feed that sent it."""
     return parent_folder(F.col("_source_file")).alias("feed_folder")
 
 

@@ -6,18 +6,23 @@ safe for a dominant customer or category: Spark spreads them by order id before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_number, year_of_month
+from ordermill.functions.rows import stack
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.scratch import materialize
 
 CATEGORY_MONTH = ("category", "order_month")
 CUSTOMER_MONTH = ("customer_id", "order_month")
 
+_LEVELS = ("order_year", "order_month", "category")
+_GRAINS = ["category", "month", "year", "total"]
+
 
 def revenue_by(orders: DataFrame, *keys: str) -> DataFrame:
+    """The ``total_revenue`` of each combination of ``keys``."""
     return orders.groupBy(*keys).agg(F.sum("revenue").alias("total_revenue"))
 
 
@@ -44,15 +49,39 @@ def subtotals(orders: DataFrame) -> DataFrame:
 
     ``grain`` tells a subtotal's nulls from nulls in the data. Counts are exact at every grain.
     """
-    levels = ("order_year", "order_month", "category")
-    grains = F.lit(["category", "month", "year", "total"])
-    totals = orders.rollup(*levels).agg(
-        grains[F.bit_count(F.grouping_id())].alias("grain"),
-        F.sum("revenue").alias("total_revenue"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    counted = {"order_count": "order_id", "customer_count": "customer_id"}
+    by_order, by_customer = (_first_appearances(orders, key) for key in counted.values())
+    depth = F.bit_count(F.grouping_id())
+
+    def at_grain(key: str) -> Column:
+        return F.array(*(F.sum(F.col(key)[index]) for index in range(len(_GRAINS))))[depth]
+
+    totals = (
+        stack(by_order, by_customer.drop("total_revenue"))
+        .rollup(*_LEVELS)
+        .agg(
+            F.lit(_GRAINS)[depth].alias("grain"),
+            F.sum("total_revenue").alias("total_revenue"),
+            *(at_grain(key).alias(name) for name, key in counted.items()),
+        )
+    )
+    return totals.select("grain", *_LEVELS, "total_revenue", *counted)
+
+
+def _first_appearances(orders: DataFrame, key: str) -> DataFrame:
+    """Per category and month, its revenue and, under ``key``, how many ids are new there at each grain.
+
+    Unlike distinct counts these add up, so the rows need not be copied once per grain. The window
+    holds one row per category and month in which the id occurs, which is never more than the report has.
+    """
+    earlier = F.lag(F.struct("order_month", "order_year")).over(Window.partitionBy(key).orderBy("order_month"))
+    appearances = revenue_by(orders, key, *_LEVELS).withColumn("earlier", earlier)
+    is_first = F.col("earlier").isNull()
+    is_new_in = [is_first | ~F.col("earlier")[name].eqNullSafe(F.col(name)) for name in ("order_month", "order_year")]
+    return appearances.groupBy(*_LEVELS).agg(
+        F.sum("total_revenue").alias("total_revenue"),
+        F.array(F.count("*"), *map(F.count_if, is_new_in), F.count_if(is_first)).alias(key),
     )
-    return totals.select("grain", *levels, "total_revenue", "order_count", "customer_count")
 
 
 def category_growth(orders: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ class RunReport:
 
 
 class StoredOrders(NamedTuple):
+    """The orders in the validated zone and in the published table."""
+
     validated_rows: int
     curated_rows: int
     curated_revenue: float
@@ -76,17 +78,21 @@ class GatedRun:
         return RunReport(verdict, self._attempt("publish", self.publish))
 
     def ingest(self, orders: DataFrame | None = None) -> int:
+        """Stage 1: replace the raw zone."""
         if orders is None:
             return ingest_csv(self.spark, self.zones.landing, self.zones.raw)
         return ingest_rows(orders, self.zones.raw)
 
     def validate(self) -> Verdict:
+        """Stage 2: judge the raw zone, before cleaning can hide anything."""
         return validate_raw(self.spark, self.zones.raw, self.suite)
 
     def transform(self) -> TransformCounts:
+        """Stage 3: replace the validated zone."""
         return transform_raw(self.spark, self.zones.raw, self.zones.validated)
 
     def publish(self) -> dict[str, int]:
+        """Stage 4: replace the curated zone and its catalog tables."""
         return publish_curated(self.spark, self.zones.validated, self.zones.curated, self.database)
 
     def read_published(self, table: str) -> DataFrame:

@@ -31,6 +31,8 @@ RECORD_SCHEMA = struct_of(
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """How many records a load stored, and how many it set aside."""
+
     loaded: int
     quarantined: int
 
@@ -41,10 +43,10 @@ def with_audit_columns(orders: DataFrame, source: str | None = None) -> DataFram
     return stamped if source is None else stamped.withColumn("_source_file", F.lit(source))
 
 
-def ingest_csv(spark: SparkSession, landing_path: str, raw_path: str) -> int:
+def ingest_csv(spark: SparkSession, landing_path: str, raw_path: str, split_files: bool = False) -> int:
     """Make the raw zone mirror the CSV files that are in the landing folder now. Returns its row count."""
     require_apart(spark, landing_path, raw_path)
-    return _replace_raw(with_audit_columns(cast_orders(read_order_csv(spark, landing_path))), raw_path)
+    return _replace_raw(with_audit_columns(cast_orders(read_order_csv(spark, landing_path, split_files))), raw_path)
 
 
 def ingest_rows(orders: DataFrame, raw_path: str, source: str = INLINE_SOURCE) -> int:
@@ -63,6 +65,7 @@ def ingest_json(spark: SparkSession, landing_path: str, raw_path: str, quarantin
 
 
 def broken_lines(spark: SparkSession, path: str) -> Dataset:
+    """The quarantine that ``ingest_json`` writes."""
     return Dataset(spark, path, BROKEN_LINE_SCHEMA, cluster_by=["_source_file"])
 
 
@@ -83,6 +86,7 @@ def ingest_by_header(spark: SparkSession, landing_path: str, records_path: str)
 
 
 def matched_records(spark: SparkSession, path: str) -> Dataset:
+    """The loaded and quarantined records that ``ingest_by_header`` writes."""
     return Dataset(spark, path, RECORD_SCHEMA, ["outcome"], cluster_by=())
 
 

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TransformCounts:
+    """The rows before and after cleaning, which would otherwise drop rows unnoticed."""
+
     rows_in: int
     rows_out: int
 

@@ -22,6 +22,8 @@ _SCHEMA = struct_of(RAW_SCHEMA, change_kind=STRING, changed_by=STRING, first_loa
 
 @dataclass(frozen=True)
 class MergeCounts:
+    """How many orders a merge added, and how many it replaced."""
+
     inserted: int
     updated: int
 
@@ -37,6 +39,7 @@ class CurrentOrders:
         self._table = Dataset(spark, path, _SCHEMA, ["first_load_month"])
 
     def read(self) -> DataFrame:
+        """One row per order, with the columns of the raw zone."""
         return self._table.read_or_empty().select(*RAW_COLUMNS)
 
     def read_changes(self, delivery_id: str) -> DataFrame:

@@ -32,6 +32,8 @@ SCREENED_SCHEMA = struct_of(RAW_SCHEMA, reasons=ArrayType(STRING), outcome=STRIN
 
 @dataclass(frozen=True)
 class ScreeningCounts:
+    """How the rows were split; together they are the input."""
+
     accepted: int
     quarantined: int
 
@@ -90,4 +92,5 @@ def quarantine_rows(
 
 
 def screened_rows(spark: SparkSession, path: str) -> Dataset:
+    """The accepted and quarantined rows that ``quarantine_rows`` writes."""
     return Dataset(spark, path, SCREENED_SCHEMA, ["outcome"], cluster_by=())

@@ -53,6 +53,7 @@ class Verdict:
 
 
 def rules_of_type(suite: Suite, rule_type: type[R]) -> dict[str, R]:
+    """The suite's rules of one class, by name."""
     return {name: rule for name, rule in suite.items() if isinstance(rule, rule_type)}
 
 

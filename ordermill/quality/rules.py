@@ -23,6 +23,8 @@ TABLE_LEVEL = "table-level"
 
 
 class Rule(ABC):
+    """Something that must be true of a table. ``kind`` is its name in reports and in stored suites."""
+
     kind: ClassVar[str]
     column_type: ClassVar[type[DataType]] = DataType
 
@@ -33,6 +35,7 @@ class Rule(ABC):
 
     @property
     def subject(self) -> str:
+        """What reports show as the column of this rule."""
         return ", ".join(self.columns) or TABLE_LEVEL
 
     def fits(self, schema: StructType) -> bool:
@@ -77,6 +80,8 @@ class RowRule(Rule):
 
 @dataclass(frozen=True)
 class RowCount(TableRule):
+    """The number of rows lies within the bounds."""
+
     kind = "row_count"
     min_value: float | None = None
     max_value: float | None = None
@@ -88,6 +93,8 @@ class RowCount(TableRule):
 
 @dataclass(frozen=True)
 class ColumnExists(ColumnRule, TableRule):
+    """The table has a column of exactly this name."""
+
     kind = "column_exists"
 
     def holds(self, schema: StructType, row_count: int) -> bool:
@@ -103,6 +110,8 @@ class Unique(ColumnRule):
 
 @dataclass(frozen=True)
 class NotNull(ColumnRule, RowRule):
+    """Every row has a value. Empty text is one."""
+
     kind = "not_null"
 
     def violated(self) -> Column:

@@ -59,6 +59,7 @@ CSV_RECORDS = f"""(
 
 
 def utc_day(instant: str) -> str:
+    """The UTC day of a timestamp column."""
     return f"make_timestamp(epoch_us({instant}))::DATE"
 
 
@@ -84,6 +85,7 @@ def typed(table: str) -> str:
 
 
 def customer_summary(orders: str) -> str:
+    """The monthly customer summary of a ``prepared`` table."""
     return f"""
         SELECT customer_id, order_month, sum(revenue) AS total_revenue, count(DISTINCT order_id) AS order_count,
                sum(quantity)::BIGINT AS total_quantity
@@ -92,6 +94,7 @@ def customer_summary(orders: str) -> str:
 
 
 def category_summary(orders: str) -> str:
+    """The monthly category summary of a ``prepared`` table."""
     return f"""
         SELECT category, order_month, sum(revenue) AS total_revenue, count(DISTINCT order_id) AS order_count,
                avg(unit_price) AS avg_unit_price

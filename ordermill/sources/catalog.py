@@ -15,6 +15,7 @@ from ordermill.sources.storage import Storage
 
 
 def table_name(database: str, table: str) -> str:
+    """The table's full name, quoted so that it is safe inside SQL."""
     return f"{quote_name(database)}.{quote_name(table)}"
 
 

@@ -14,9 +14,14 @@ from ordermill.schema import ORDER_COLUMNS, TEXT_ORDER_SCHEMA
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n", "comment": "\r"}
 
 
-def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The seven order fields of every record, by position and as text. Each file is streamed by one task."""
-    return _order_fields(spark.read.schema(TEXT_ORDER_SCHEMA).options(**_CSV_OPTIONS).csv(path))
+def read_order_csv(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
+    """The seven order fields of every record, by position and as text.
+
+    Each file is streamed by one task. ``split_files`` lets many tasks share a large file, and is only
+    for feeds that never put a line break inside a field.
+    """
+    reader = spark.read.schema(TEXT_ORDER_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", not split_files)
+    return _order_fields(reader.csv(path))
 
 
 def stream_order_csv(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:

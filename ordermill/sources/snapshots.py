@@ -37,6 +37,7 @@ class SnapshotTable:
         return latest is not None and latest[0] >= version
 
     def publish(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows``, which may be derived from the current version, the next one."""
         latest = self._latest()
         if latest is not None and latest[0] >= version:
             raise ValueError(f"version {version} is not newer than the published version {latest[0]}")

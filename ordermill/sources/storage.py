@@ -37,6 +37,7 @@ class Storage:
         self._files.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Hadoop reports failure by its return value; this raises."""
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
@@ -56,9 +57,11 @@ class OwnFolder:
         self._location = location
 
     def remove(self) -> None:
+        """Delete the folder and everything in it."""
         self._files.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._files.deleteOnExit(self._location)
 
 

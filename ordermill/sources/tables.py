@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lies, as one file or as a folder of files."""
     return f"{folder}/{name}.parquet"
 
 

@@ -29,6 +29,8 @@ _UNFILED_DATE = "_unfiled_date"
 
 @dataclass(frozen=True)
 class ZonePaths:
+    """Where the four zones lie."""
+
     landing: str
     raw: str
     validated: str
@@ -36,6 +38,7 @@ class ZonePaths:
 
     @classmethod
     def under(cls, root: str) -> ZonePaths:
+        """The usual layout: one folder per zone below ``root``."""
         root = root.rstrip("/")
         return cls(f"{root}/landing", f"{root}/raw", f"{root}/validated", f"{root}/curated")
 
@@ -102,6 +105,7 @@ class ValidatedZone:
         self.category_summary = Dataset(spark, f"{path}/category_summary", CATEGORY_SUMMARY_SCHEMA, ["order_month"])
 
     def datasets(self) -> dict[str, Dataset]:
+        """The three datasets, by the names under which they are published."""
         return {
             "orders": self.orders,
             "customer_summary": self.customer_summary,

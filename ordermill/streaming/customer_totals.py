@@ -44,6 +44,8 @@ class CustomerTotals:
         self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
+        """Upsert each batch of a stream of raw orders, and adjust the totals by it."""
+
         def next_version(batch: DataFrame, batch_id: int) -> DataFrame:
             self._upsert(batch, batch_id, run.change_id(batch_id))
             # Read back, because on a replay the log already has the batch and finds nothing newer in it.
@@ -52,10 +54,12 @@ class CustomerTotals:
         run.publish_to(self._totals, raw, next_version)
 
     def read(self) -> DataFrame:
+        """Orders, units and revenue of every customer who has an order that counts."""
         total = F.col("revenue").cast("double") + F.col("absurd_revenue")
         return self._totals.read().select("customer_id", "order_count", "total_quantity", total.alias("total_revenue"))
 
     def current_orders(self) -> DataFrame:
+        """The current version of every order seen so far, clean or not."""
         return latest_versions(self._upserts.read_or_empty()).select(*RAW_COLUMNS)
 
     def _upsert(self, batch: DataFrame, batch_id: int, change_id: str) -> None:

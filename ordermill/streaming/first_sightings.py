@@ -27,10 +27,12 @@ class DistinctOrders:
         self._rows = Dataset(spark, path, ORDER_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
+        """Append the rows of a stream of raw orders that it has never held before."""
         sightings = _with_batch_time(raw).groupBy(*ORDER_COLUMNS).agg(_is_new())
         run.append_to(self._rows, sightings.where("is_new"), "update", LARGE_STATE)
 
     def read(self) -> DataFrame:
+        """All rows passed on so far, without audit columns."""
         return self._rows.read_or_empty()
 
 
@@ -41,6 +43,7 @@ class LiveCategorySummary:
         self._summary = SnapshotTable(spark, path, CATEGORY_SUMMARY_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
+        """Update the summary after each batch of a stream of raw orders."""
         # One state holds each order, to count it once, and under a null id each month's running totals.
         orders = _with_batch_time(prepare_orders(raw)).withColumn(
             "order_id", F.explode(F.array("order_id", F.lit(None)))
@@ -51,6 +54,7 @@ class LiveCategorySummary:
         run.publish_to(self._summary, updates, lambda batch, _: self._updated(batch), "update", LARGE_STATE)
 
     def read(self) -> DataFrame:
+        """The summary as of the last complete batch."""
         return self._summary.read()
 
     def _updated(self, updates: DataFrame) -> DataFrame:

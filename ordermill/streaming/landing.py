@@ -49,6 +49,8 @@ class FileGate:
         self.verdicts = Dataset(spark, f"{path}/verdicts", FILE_VERDICT_SCHEMA)
 
     def follow(self, records: DataFrame, run: StreamRun) -> None:
+        """Judge and store each batch of ``stream_landing``."""
+
         def write(batch: DataFrame, batch_id: int) -> None:
             # Three writes need the batch; its files are parsed once.
             batch.persist()

@@ -32,11 +32,13 @@ class SlotQuality:
         self._slots = SnapshotTable(spark, path, SLOT_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
+        """Update the slots after each batch of a stream of raw orders."""
         counts = raw.groupBy(F.window("_ingested_at", self.slot)).agg(*violation_counters(_SLOT_CHECKS))
         slots = counts.withColumns({"slot_start": F.col("window.start"), "passed": no_violations(_SLOT_CHECKS)})
         run.publish_to(self._slots, slots, lambda batch, _: batch, "complete")
 
     def read(self) -> DataFrame:
+        """Every slot that has rows, with its violations and whether it ``passed``."""
         return self._slots.read()
 
 
@@ -48,6 +50,7 @@ class FeedActivity:
         self._periods = SnapshotTable(spark, path, PERIOD_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
+        """Update the periods after each batch of a stream of raw orders."""
         periods = (
             raw.select(feed_folder(), "_ingested_at")
             .groupBy("feed_folder", F.session_window("_ingested_at", self.gap))
@@ -60,4 +63,5 @@ class FeedActivity:
         run.publish_to(self._periods, periods, lambda batch, _: batch, "complete", _MERGE_BEFORE_SHUFFLE)
 
     def read(self) -> DataFrame:
+        """Every period, each feed's last and still open one included."""
         return self._periods.read()

@@ -62,12 +62,14 @@ class StreamRun:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**pace)
-        with preferring(spark, many_files_tuning(spark) | dict(tuning or {})):
-            query = writer.option("checkpointLocation", self.checkpoint_path).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # A stream copies the settings when it starts, but its file source keeps using this session's.
+        with preferring(spark, many_files_tuning(spark)):
+            with preferring(spark, tuning or {}):
+                query = writer.option("checkpointLocation", self.checkpoint_path).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def append_to(
         self,

@@ -8,7 +8,8 @@ import pytest
 from ordermill.operators.loads import compare_files
 from ordermill.plans import ingest
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, RAW_SCHEMA
-from ordermill.sources.landing import read_inferred_csv
+from ordermill.session import overriding
+from ordermill.sources.landing import read_inferred_csv, read_order_csv
 from ordermill.sources.storage import Storage
 from ordermill.sources.zones import RawZone
 from tests import plain_python
@@ -50,6 +51,15 @@ def test_line_ends_may_be_mixed_and_quoted_ones_stay(spark, tmp_path):
     assert raw.first()["_source_file"] == "day 1+2%.csv"
 
 
+def test_a_file_without_quoted_line_breaks_can_be_split_over_tasks(spark, tmp_path):
+    records = [f'ORD{number},C,P,2025-01-05,1,2,"a,""b"""' if number % 2 else f"ORD{number},C" for number in range(500)]
+    landing = write_files(tmp_path, {"large.csv": csv_file("", *records).replace("\n", "\r\n")})
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        split = read_order_csv(spark, landing, split_files=True)
+        assert split.rdd.getNumPartitions() > 4
+        assert_same_rows(split, read_order_csv(spark, landing))
+
+
 def test_a_reload_leaves_nothing_of_withdrawn_files(spark, tmp_path):
     for name, date in (("then", "2025-01-01"), ("now", "2025-01-02")):
         landing = write_files(tmp_path / name, {f"{name}.csv": csv_file(f"A,C,P,{date},1,2,toys")})
