@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.cleaning import cast_orders
 from ordermill.plans import compaction, explore, ingest, publish, transform, validate
 from ordermill.plans.gated_run import GatedRun
 from ordermill.plans.inventory import raw_inventory
@@ -18,6 +19,7 @@ from ordermill.quality.evaluation import Verdict
 from ordermill.quality.rules import Suite
 from ordermill.quality.stored_rules import read_suite_file
 from ordermill.quality.suites import SUITES
+from ordermill.schema import RAW_COLUMNS
 from ordermill.session import build_session
 from ordermill.sources.landing import read_inferred_csv
 from ordermill.sources.scratch import materialize_and_measure
@@ -129,7 +131,8 @@ def _suite(spark: SparkSession, name_or_path: str) -> Suite:
 
 
 def _delivery(spark: SparkSession, path: str) -> DataFrame:
-    return RawZone(spark, path).read()
+    """Read as found, so that a missing column is an error instead of a column of nulls."""
+    return cast_orders(RawZone(spark, path).read_as_found().select(*RAW_COLUMNS))
 
 
 def _ingest_table(spark: SparkSession, table_path: str, raw_path: str) -> None:

@@ -1,19 +1,18 @@
 """The ordinary price range of each category, by removing extreme prices until none is left.
 
-The work is done on a histogram of prices. Categories with a moderate number of different prices,
-which is all of them when prices are whole cents, make all their passes inside one task. A category
-with more is clipped by the whole cluster, pass by pass. Both give the same result.
+The work is done on a histogram of prices, which stays small when prices are whole cents. A category
+with at most ``max_prices_per_task`` different prices makes all its passes inside one task. One with
+more is clipped by the whole cluster, pass by pass. Both give the same result.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.rows import stack
 from ordermill.operators.joins import Lookup
 from ordermill.schema import BIGINT, DOUBLE, INT, STRING, struct_of
 from ordermill.sources.scratch import materialize_and_measure
@@ -86,5 +85,5 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
         state = Lookup(measure(kept), ["category"], unfinished=F.count_if(has_extremes))
         finished.append(state.table.where(~has_extremes).withColumn("round_count", F.lit(len(finished))))
         if not state.measures["unfinished"]:
-            return reduce(DataFrame.unionByName, finished).select(*PRICE_RANGE_SCHEMA.names)
+            return stack(*finished).select(*PRICE_RANGE_SCHEMA.names)
         kept = state.join_onto(histogram).where(has_extremes & is_kept).select(*kept.columns)

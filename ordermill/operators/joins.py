@@ -53,7 +53,7 @@ class Lookup:
         """Join by the keys, null matching null.
 
         A table within the broadcast limit is sent to every executor. Of a larger one, only the rows
-        of the most frequent keys are: those keys join where they lie, and the rest shuffle evenly.
+        of at most a thousand hot keys are: those keys join where they lie, and the rest shuffle evenly.
         The sample that finds them decides a row's route, never the result.
         """
         self._require_same_key_types(rows)

@@ -113,6 +113,6 @@ class GatedRun:
             try:
                 return stage()
             except Exception as error:
-                log.warning("%s failed and will be tried again: %s", name, error)
+                log.warning("%s failed and will be tried again in %g s: %s", name, self.retry_delay_seconds, error)
                 time.sleep(self.retry_delay_seconds)
         return stage()

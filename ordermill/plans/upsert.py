@@ -75,5 +75,5 @@ def _filed(versions: DataFrame, delivery_id: str, stored_month: Column) -> DataF
         *RAW_COLUMNS,
         F.when(stored_month.isNull(), "inserted").otherwise("updated").alias("change_kind"),
         F.lit(delivery_id).alias("changed_by"),
-        F.coalesce(stored_month, utc_month(F.col("_ingested_at"))).alias("first_load_month"),
+        F.coalesce(stored_month, utc_month(F.col("_ingested_at")), F.lit("unknown")).alias("first_load_month"),
     )

@@ -64,7 +64,10 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 
 def preferring(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
-    """Apply tuning inside the block, except where the session has chosen otherwise."""
+    """Apply tuning inside the block, except where the session has chosen otherwise.
+
+    Other threads see it come and go, so use it only for settings that may change in the middle of a query.
+    """
     uncontested = {key: value for key, value in settings.items() if spark.conf.get(key, None) in (None, str(value))}
     return overriding(spark, uncontested)
 

@@ -31,8 +31,6 @@ _REWRITE = "rewrite"
 
 # Opening a file per partition costs time even when there are few rows, so keep every core busy.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# A task that meets only a few partitions keeps a file open for each, instead of sorting its rows.
-_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 24}
 _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
@@ -93,7 +91,7 @@ class Dataset:
 
     def replace_and_count(self, rows: DataFrame, **conditions: Column) -> dict[str, int]:
         """Like ``replace``, but count the rows that meet each named condition."""
-        self._require_only_parquet()
+        self._require_own_layout()
         return self._write_and_count(self._to_stored(rows), self.path, "static", conditions)
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -141,11 +139,12 @@ class Dataset:
             if self._storage.exists(f"{self._pending}/{change}/{_READY}"):
                 self._finish(change)
 
-    def _require_only_parquet(self) -> None:
+    def _require_own_layout(self) -> None:
         """Spark empties the folder that it replaces, so a mistyped path must not get that far."""
+        expected = ("part-", "_", ".part-", "._", ".spark-", *(f"{name}=" for name in self.partition_by[:1]))
         for name in self._storage.names_in(self.path):
-            if not (name.startswith(("_", ".")) or name.endswith(".parquet") or "=" in name):
-                raise ValueError(f"{self.path} holds {name}, so it is not a dataset and will not be replaced")
+            if not name.startswith(expected):
+                raise ValueError(f"{self.path} holds {name}, so it is not a dataset of this layout; it is left alone")
 
     def _finish(self, change: str) -> None:
         stage = f"{self._pending}/{change}"
@@ -180,8 +179,8 @@ class Dataset:
         written = Observation()
         counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         writer = stored.observe(written, *counters).write.partitionBy(*self.partition_by)
-        tuning = _SPREAD_SMALL_WRITES if self.cluster_by else _WRITE_UNSORTED
-        with preferring(stored.sparkSession, many_files_tuning(self.spark) | (tuning if self.partition_by else {})):
+        tuning = many_files_tuning(self.spark) | (_SPREAD_SMALL_WRITES if self.cluster_by else {})
+        with preferring(stored.sparkSession, tuning):
             writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
         return written.get
 

@@ -6,18 +6,9 @@ import os
 
 import pytest
 
-from ordermill.operators.joins import BROADCAST_LIMIT_SETTING
 from ordermill.session import build_session, overriding
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-
-# Makes small tables take the routes meant for large ones, in a session with unhelpful defaults.
-AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

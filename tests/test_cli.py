@@ -86,7 +86,9 @@ def test_a_query_is_shown_or_stored(spark, command, sample_dir, tmp_path, capsys
     assert preview.count() == 5 and preview.exceptAll(spark.read.parquet(f"{sample_dir}/raw_orders.parquet")).isEmpty()
 
 
-def test_mistakes_are_told_apart_from_bad_data(command):
+def test_mistakes_are_told_apart_from_bad_data(spark, command, tmp_path):
+    orders_table(spark, [order()]).drop("_source_file").write.parquet(f"{tmp_path}/unaudited")
+    assert command("append @unaudited @raw") == 2
     assert command("ingest @landing @landing") == 2
     assert command("transform @nowhere @validated") == 2
     with pytest.raises(SystemExit, match="2"):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import ordermill.queries
-from tests.support import assert_matches_sql
+from ordermill.session import overriding
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 
 def _queries_with_sql():
@@ -17,9 +19,26 @@ def _queries_with_sql():
         for name, statement in vars(module).items():
             if name.endswith("_SQL"):
                 query = getattr(module, name.lower(), None) or getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
+                yield query.__name__, (query, statement)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, tables_dir, query, statement):
-    assert_matches_sql(query(spark, tables_dir), tables_dir, statement)
+QUERIES = dict(_queries_with_sql())
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query. One alone leaves most cores idle, so several run at once."""
+    tables_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+
+    def compare(query, statement):
+        assert_matches_sql(query(spark, tables_dir), tables_dir, statement)
+
+    with overriding(spark, AS_IF_LARGE if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *QUERIES[name]) for name in names}
+
+
+@pytest.mark.parametrize("name", list(QUERIES))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -38,6 +38,8 @@ def test_replace_leaves_no_old_partition_whatever_the_session_prefers(spark, as_
 def test_a_folder_with_other_things_in_it_is_not_replaced(spark, dataset, tmp_path):
     with pytest.raises(ValueError, match="not a dataset"):
         Dataset(spark, str(tmp_path), SCHEMA).replace(literal_table(spark, [], SCHEMA))
+    with pytest.raises(ValueError, match="not a dataset"):
+        Dataset(spark, dataset.path, SCHEMA, ["value"]).replace(literal_table(spark, [], SCHEMA))
     assert dataset.read().count() == 3
 
 
