@@ -23,21 +23,24 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
 _BYTES_PER_FIELD = 16
-# A key is worth its own route once its rows, at about this size each, outweigh the broadcast limit.
+# A key is worth salting once its rows, at about this size each, outweigh the broadcast limit.
 _BYTES_PER_ROW = 200
+_SALT = "_lookup_salt"
 
 
 class Lookup:
     """A table with one row per key, computed once and measured, ready to be joined onto rows.
 
-    ``aggregates`` over the table are computed in the same pass and kept in ``measures``.
+    If the table knows how many of those rows each key has, name that column as ``row_count``: it spares
+    a look at the rows. ``aggregates`` over the table are computed in the same pass and kept in ``measures``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None, **aggregates: Column):
         row_bytes = sum(_field_bytes(field) for field in table.schema)
         self.keys = tuple(keys)
         self.table, self.measures = materialize_and_measure(table, _bytes=sum_or_zero(row_bytes), **aggregates)
         self._bytes = self.measures.pop("_bytes")
+        self._row_count = row_count
 
     @property
     def is_empty(self) -> bool:
@@ -52,25 +55,41 @@ class Lookup:
     def join_onto(self, rows: DataFrame, how: JoinKind = "inner") -> DataFrame:
         """Join by the keys, null matching null.
 
-        A table within the broadcast limit is sent to every executor. Of a larger one, only the rows
-        of at most a thousand hot keys are: those keys join where they lie, and the rest shuffle evenly.
-        The sample that finds them decides a row's route, never the result.
+        A table within the broadcast limit is sent to every executor. A larger one is joined by a shuffle
+        in which at most a thousand hot keys are salted, so that each spreads over all tasks. Which keys
+        count as hot decides a row's route, never the result.
         """
         self._require_same_key_types(rows)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        settings = rows.sparkSession.conf
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         if self._bytes <= limit:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        key_hash = F.xxhash64(*map(column_named, self.keys))
-        hot_hashes = _frequent_values(rows.select(key_hash), at_least=limit / _BYTES_PER_ROW)
+        hot_hashes = self._hot_hashes(rows, at_least=limit / _BYTES_PER_ROW)
         if not hot_hashes:
             return null_safe_join(rows, self.table.hint("merge"), self.keys, how)
-        is_hot = key_hash.isin(hot_hashes)
-        hot = null_safe_join(rows.where(is_hot), F.broadcast(self.table.where(is_hot)), self.keys, how)
-        cold = null_safe_join(rows.where(~is_hot), self.table.where(~is_hot).hint("merge"), self.keys, how)
-        return hot.unionByName(cold)
+        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        salts = F.when(self._key_hash.isin(hot_hashes), tasks).otherwise(1)
+        # Unlike a random number, the partition of a row is the same when a lost task is run again.
+        salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        replicas = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return null_safe_join(salted, replicas.hint("merge"), (*self.keys, _SALT), how).drop(_SALT)
+
+    @property
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*map(column_named, self.keys))
+
+    def _hot_hashes(self, rows: DataFrame, at_least: float) -> list[int]:
+        """The hashes of the most frequent keys, as far as they seem to have ``at_least`` rows."""
+        if self._row_count:
+            counts = self.table.select(self._key_hash, self._row_count)
+        else:
+            sample = rows.select(*map(column_named, self.keys)).sample(_HOT_KEY_SAMPLE, seed=0)
+            counts = sample.groupBy(self._key_hash).agg(F.count("*") / _HOT_KEY_SAMPLE)
+        frequent = counts.toDF("key_hash", "rows").where(F.col("rows") >= at_least)
+        return [row.key_hash for row in frequent.orderBy(F.desc("rows")).take(_HOT_KEYS)]
 
     def _require_same_key_types(self, rows: DataFrame) -> None:
-        """Equal keys of different types hash differently, and would take different routes."""
+        """Equal keys of different types hash differently, and would get different salts."""
         for key in self.keys:
             found, wanted = (side.schema[key].dataType.simpleString() for side in (rows, self.table))
             if found != wanted:
@@ -95,13 +114,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _frequent_values(values: DataFrame, at_least: float) -> list[int]:
-    """The most frequent values of a one-column table, as far as they seem to occur ``at_least`` times."""
-    counts = values.toDF("value").sample(_HOT_KEY_SAMPLE, seed=0).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= at_least * _HOT_KEY_SAMPLE)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(_HOT_KEYS)]
-
-
 def _field_bytes(field: StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
