@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from heapq import heappop, heappush
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -146,9 +147,10 @@ class TreeSearch:
 
     def run(self) -> TreeSearch:
         """Open pages in the order of their lower bounds, for those queries that could still gain there."""
-        queue = [(0, 0, 0.0, np.arange(len(self._queries)), np.zeros(len(self._queries)))]
+        tickets = count()
+        queue = [(0, next(tickets), 0, 0.0, np.arange(len(self._queries)), np.zeros(len(self._queries)))]
         while queue:
-            _, number, radius, askers, to_parent = heappop(queue)
+            *_, number, radius, askers, to_parent = heappop(queue)
             page = self._pages[number]
             in_reach = to_parent - radius <= self._reach[askers]
             askers, to_parent = askers[in_reach], to_parent[in_reach]
@@ -164,10 +166,10 @@ class TreeSearch:
                 self._offer(askers, page.ids[entries], scores)
                 continue
             for entry, distances in zip(entries, self._distances(askers, scores.T)):
-                steps = np.ceil(np.maximum(distances - page.radii[entry], 0) * _QUEUE_STEPS / self._scale)
+                child, radius = page.children[entry], page.radii[entry]
+                steps = np.ceil(np.maximum(distances - radius, 0) * _QUEUE_STEPS / self._scale)
                 for step in np.unique(steps):
-                    alike = steps == step
-                    heappush(queue, (step, page.children[entry], page.radii[entry], askers[alike], distances[alike]))
+                    heappush(queue, (step, next(tickets), child, radius, askers[steps == step], distances[steps == step]))
         return self
 
     def _offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -197,8 +199,8 @@ def _dealt(table: DataFrame, id_column: str, vector_column: str, part: str, size
     return distinct.select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias(part), "id", "vector"), parts
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _each_below(limit: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(limit - 1)))
 
 
 def _index_shard(shard: int, rows: list[tuple], page_size: int) -> Iterator[tuple]:
