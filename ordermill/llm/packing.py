@@ -1,7 +1,7 @@
 """Packing documents into training sequences of a fixed length, with little padding and no needless cuts.
 
-This is best-fit decreasing with two constraints: a sequence holds no two members of one duplicate
-cluster, from which a model would learn to copy, and it draws on only a few sources.
+This is best-fit, hardest piece first, with two constraints: a sequence holds no two members of one
+duplicate cluster, from which a model would learn to copy, and it draws on only a few sources.
 """
 
 from __future__ import annotations
@@ -94,8 +94,7 @@ def best_fit(pieces: list[Piece], capacity: int, max_sources: int) -> Iterator[t
     and goes from successor to successor until one has no conflict.
     """
     source_bits = _bits({piece.source for piece in pieces})
-    members = Counter(piece.cluster for piece in pieces if piece.cluster is not None)
-    cluster_bits = _bits(cluster for cluster, count in members.items() if count > 1)
+    cluster_bits = _bits(cluster for cluster, count in _cluster_sizes(pieces).items() if count > 1)
     bins: list[_Bin] = []
     by_room: list[tuple[int, int]] = []
     for piece in pieces:
@@ -117,16 +116,26 @@ def best_fit(pieces: list[Piece], capacity: int, max_sources: int) -> Iterator[t
 
 
 def _pack_shard(shard: int, rows: list[tuple], capacity: int, max_sources: int) -> Iterator[tuple]:
-    pieces = sorted(map(Piece._make, rows), key=_longest_first)
-    filled = [piece for piece in pieces if piece.length]
+    pieces = list(map(Piece._make, rows))
+    yield from ((*piece, None, None) for piece in pieces if not piece.length)
+    filled = _hardest_first([piece for piece in pieces if piece.length], capacity)
     for piece, (number, offset) in zip(filled, best_fit(filled, capacity, max_sources)):
         yield *piece, shard << 32 | number, offset
-    for piece in pieces[len(filled) :]:
-        yield *piece, None, None
 
 
-def _longest_first(piece: Piece) -> tuple:
-    return -piece.length, piece.doc_id is None, piece.doc_id or 0, piece.copy, piece.start
+def _hardest_first(pieces: list[Piece], capacity: int) -> list[Piece]:
+    """A piece is hard to place by the share of a bin that it fills, plus the share of bins that its duplicates close."""
+    members, fewest_bins = _cluster_sizes(pieces), sum(piece.length for piece in pieces) / capacity
+
+    def rank(piece: Piece) -> tuple:
+        hardness = piece.length / capacity + (members.get(piece.cluster, 1) - 1) / fewest_bins
+        return -hardness, piece.doc_id is None, piece.doc_id or 0, piece.copy, piece.start
+
+    return sorted(pieces, key=rank)
+
+
+def _cluster_sizes(pieces: list[Piece]) -> Counter[int]:
+    return Counter(piece.cluster for piece in pieces if piece.cluster is not None)
 
 
 def _bits(values: Iterable[object]) -> dict[object, int]:
