@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import column_named
-from ordermill.llm.columns import WHITE_SPACE, WORD, carry, let, or_empty, release
+from ordermill.llm.columns import CARRIED, WHITE_SPACE, WORD, carry, let, or_empty, release
 from ordermill.operators.joins import Lookup, lookup_join
 from ordermill.sources.scratch import materialize
 
@@ -37,8 +37,8 @@ def drop_boilerplate_lines(
     frequent = _boilerplate(pages.select(site.alias("site"), text.alias("text")), max_ratio, min_pages)
     # A site cannot have more such lines than 1 / max_ratio of its average pages hold, however large it is.
     per_site = frequent.groupBy("site", "site_pages").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
-    split = carry(pages, site=site, text=text)
-    marked = Lookup(per_site, ["site"], "site_pages").join_onto(split, "left").withColumn("lines", F.split("text", "\n"))
+    marked = Lookup(per_site, ["site"], "site_pages").join_onto(carry(pages, site=site), "left")
+    marked = marked.withColumn("lines", F.split(F.col(CARRIED)[text_column], "\n"))
 
     lines, boilerplate = F.col("lines"), F.col("boilerplate")
     content = F.filter(lines, lambda line: ~let(_line_hash(line), lambda key: _sorted_contains(boilerplate, key)))

@@ -76,8 +76,8 @@ def judge_urls(
     judged = hosts.join(scores, "host", "left").fillna(0.0, list(_SIGNALS)).withColumn("host_verdict", host_verdict)
 
     located = carry(pages, host=url_host(url), path=url_path(url))
-    ruled = Lookup(judged, ["host"], "pages").join_onto(located).withColumn("fit", _longest_rule(F.col("path")))
-    outcome = {"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", "host_verdict")}
+    ruled, fit = Lookup(judged, ["host"], "pages").join_onto(located), _longest_rule(F.col("path"))
+    outcome = {"rule": fit["rule"], "verdict": F.coalesce(fit["verdict"], "host_verdict")}
     return release(ruled, by_name("host", "path") | outcome | by_name(*_SIGNALS))
 
 
