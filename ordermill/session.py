@@ -15,8 +15,9 @@ T = TypeVar("T")
 
 # Spark's default of 4 MB would give a task only 32 landing files of a few kilobytes each.
 _FILE_OPEN_COST = "256k"
+CLEAN_CHECKPOINTS_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _BASE_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEAN_CHECKPOINTS_SETTING: "true",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
@@ -35,6 +36,11 @@ def build_session(app_name: str = "ordermill", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=_BASE_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def is_classic(spark: SparkSession) -> bool:
+    """Whether the session has a Spark context and a JVM beside it. One over Spark Connect has neither."""
+    return hasattr(spark, "sparkContext")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

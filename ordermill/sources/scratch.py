@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ordermill.functions.rows import named
+from ordermill.session import CLEAN_CHECKPOINTS_SETTING, is_classic
 from ordermill.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,23 +20,42 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and continue from a reliable checkpoint of them."""
+    """Compute ``rows`` once, now, and continue from a reliable checkpoint of them.
+
+    The checkpoint goes once nothing refers to it. Over Spark Connect, folder and cleanup are the server's settings.
+    """
+    if not is_classic(rows.sparkSession):
+        return rows.checkpoint()
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpoint = rows.checkpoint()
+    _have_cleaned_up(checkpoint)
+    return checkpoint
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also computing whole-table aggregates in the same pass."""
+    """Like ``materialize``, also computing whole-table aggregates: in the same pass, except over Spark Connect."""
+    if not is_classic(rows.sparkSession):
+        checkpoint = materialize(rows)
+        return checkpoint, checkpoint.agg(*named(aggregates)).first().asDict()
     observation = Observation()
     return materialize(rows.observe(observation, *named(aggregates))), observation.get
 
 
+def _have_cleaned_up(checkpoint: DataFrame) -> None:
+    """In a session that keeps its checkpoints, ask Spark to drop just this one when it is no longer used."""
+    context = checkpoint.sparkSession.sparkContext
+    if checkpoint.sparkSession.conf.get(CLEAN_CHECKPOINTS_SETTING, "false") != "true":
+        cleaner, stored = context._jsc.sc().cleaner(), checkpoint._jdf.logicalPlan().rdd()
+        if cleaner.isDefined():
+            cleaner.get().registerRDDCheckpointDataForCleanup(stored, stored.id())
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = _temporary_folder(spark, f"file://{tempfile.gettempdir()}", "ordermill")
     if not context.getCheckpointDir():
