@@ -1,11 +1,15 @@
-"""Estimates from summaries of fixed size. Only the summaries are shuffled, never the rows."""
+"""Estimates from summaries of fixed size. Only the summaries are shuffled, never the rows.
+
+Every task of the scan makes its own summaries. They are merged in two levels, first by lane and then
+across lanes, so that no task has to merge one from every other.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -13,15 +17,14 @@ from ordermill.functions.dates import utc_month
 from ordermill.functions.rows import as_rows
 from ordermill.functions.text import column_named
 from ordermill.schema import BIGINT, STRING, struct_of
-from ordermill.session import core_count
 
 REACH_SKETCH_SCHEMA = struct_of(category=STRING, order_month=STRING, row_count=BIGINT, customers=BinaryType())
 
 # 2**14 slots give both kinds of distinct count a standard error of about 0.8%.
 _LOG_SLOTS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
-_TASKS_PER_CORE = 4
+# At this size, a quantile's rank is off by less than 0.0004 in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 8192
+_LANES = 512
 
 
 def monthly_distinct_estimates(raw: DataFrame) -> DataFrame:
@@ -30,12 +33,13 @@ def monthly_distinct_estimates(raw: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of values, so repeats and row order cannot move the estimate.
     """
     estimates = {"approx_orders": "order_id", "approx_customers": "customer_id", "approx_products": "product_id"}
-    return _in_long_tasks(raw).groupBy(utc_month(F.col("_ingested_at")).alias("load_month")).agg(
-        F.count("*").alias("row_count"),
-        *(
-            F.theta_sketch_estimate(F.theta_sketch_agg(_fingerprint(column), _LOG_SLOTS)).alias(name)
-            for name, column in estimates.items()
-        ),
+    lanes = _by_lane(raw.withColumn("load_month", utc_month(F.col("_ingested_at"))), "load_month").agg(
+        F.count("*").alias("rows"),
+        *(F.theta_sketch_agg(_fingerprint(column), _LOG_SLOTS).alias(name) for name, column in estimates.items()),
+    )
+    return lanes.groupBy("load_month").agg(
+        F.sum("rows").alias("row_count"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_SLOTS)).alias(name) for name in estimates),
     )
 
 
@@ -64,9 +68,8 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges a group's summaries from all others. This ties their number to the cluster, not the data."""
-    return rows.coalesce(_TASKS_PER_CORE * core_count(rows.sparkSession))
+def _by_lane(rows: DataFrame, key: str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(key, "lane")
 
 
 def _fingerprint(column: str) -> Column:
@@ -77,9 +80,11 @@ def _fingerprint(column: str) -> Column:
 def revenue_quantiles(orders: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of the revenue per order row in each category."""
     fractions = [percent / 100 for percent in percents]
-    categories = _in_long_tasks(orders).groupBy("category").agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("quantiles"),
+    sketch = F.kll_sketch_agg_double("revenue", _QUANTILE_SKETCH_SIZE)
+    lanes = _by_lane(orders, "category").agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = F.call_function("kll_merge_agg_double", F.col("sketch"), F.lit(_QUANTILE_SKETCH_SIZE))
+    categories = lanes.groupBy("category").agg(
+        F.sum("rows").alias("row_count"), F.kll_sketch_get_quantile_double(merged, F.lit(fractions)).alias("quantiles")
     )
     points = (
         {"percent_point": percent, "row_count": F.col("row_count"), "revenue_quantile": F.col("quantiles")[index]}
@@ -98,9 +103,12 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
         as_rows({"column_name": name, "value": column_named(name).cast("string")} for name in columns)
     ).where(F.col("value").isNotNull())
     most_reported, slots = math.ceil(2 / share), math.ceil(14 / share)
-    sketched = _in_long_tasks(values).groupBy("column_name").agg(
-        F.call_function("approx_top_k", F.col("value"), F.lit(most_reported), F.lit(slots)).alias("top"),
-        F.count("*").alias("column_rows"),
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(slots))
+    lanes = _by_lane(values, "column_name").agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
+    sketched = lanes.groupBy("column_name").agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(most_reported)).alias("top"),
+        F.sum("rows").alias("column_rows"),
     )
     candidates = sketched.select("column_name", F.inline("top").alias("key_value", "approx_rows"), "column_rows")
     return candidates.where(F.col("approx_rows") >= 0.75 * share * F.col("column_rows"))
