@@ -4,40 +4,40 @@ Sets grow one product per level, as in Agrawal and Srikant's AprioriTid (1994):
 frequent sets that differ only in their last product give one candidate. Products and sets that turn
 out to be rare leave the baskets before the next level, and no level's result is collected.
 
-Huge baskets, such as a wholesaler's, propose no candidates. As long as there are fewer of them than
-a set needs, every frequent set also lies in an ordinary basket and is proposed there. Each product
-carries one bit per huge basket that holds it, so the counts remain exact.
+Huge baskets, such as a wholesaler's, are spared by prefix filtering. If a set needs n baskets, each
+product sits out the n - 1 largest that hold it. No product of a frequent set can sit out the least of
+the set's baskets, so the set is still proposed there. The baskets sat out are then asked one by one
+whether they hold it, which keeps the counts exact for any number of huge baskets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.rows import stack
-from ordermill.operators.joins import Lookup, lookup_join
-from ordermill.sources.scratch import materialize, materialize_and_measure
+from ordermill.operators.joins import Lookup
+from ordermill.sources.scratch import materialize
 
-_BASKET = ("customer_id", "order_day")
 _SET = ("prefix", "product_id")
-_BITS_IN_MASK = 63
 
 
 def frequent_sets(orders: DataFrame, min_baskets: int = 10, huge_basket_size: int = 100) -> DataFrame:
     """Every set of two or more products that ``min_baskets`` baskets hold; a basket is a customer's day."""
-    items = materialize(orders.select(*_BASKET, "product_id").distinct())
-    items = items.withColumn("huge", _huge_basket_bit(items, huge_basket_size, min(min_baskets - 1, _BITS_IN_MASK)))
-    products = items.groupBy("product_id").agg(F.count("*").alias("baskets"), F.bit_or("huge").alias("huge"))
-    members = lookup_join(
-        items.where(F.col("huge") == 0).select(*_BASKET, F.array().cast("array<string>").alias("prefix"), "product_id"),
-        products.where(F.col("baskets") >= min_baskets).drop("baskets"),
-        ["product_id"],
-    )
+    items = materialize(orders.select(F.struct("customer_id", "order_day").alias("basket"), "product_id").distinct())
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+    huge = Lookup(sizes.where(F.col("size") > huge_basket_size), ["basket"], "size")
+    huge_items = huge.join_onto(items)
+    members = _proposing(huge.join_onto(items, "left"), huge_items, min_baskets)
+    members = members.withColumn("blocks", F.coalesce(F.ceil(F.col("size") / huge_basket_size), F.lit(1)))
     levels = []
     while True:
-        candidates = _candidates(members, huge_basket_size)
-        counted = candidates.groupBy(*_SET).agg((F.count("*") + F.bit_count(F.max("huge"))).alias("basket_count"))
-        frequent = Lookup(counted.where(F.col("basket_count") >= min_baskets), _SET, sets=F.count("*"))
+        candidates = _candidates(members, in_blocks=not huge.is_empty)
+        counted = candidates.groupBy(*_SET, "sat_out").agg(F.count("*").alias("basket_count"))
+        if not huge.is_empty:
+            counted = _with_baskets_sat_out(counted, huge_items, min_baskets)
+        enough = counted.where(F.col("basket_count") >= min_baskets).drop("sat_out")
+        frequent = Lookup(enough, _SET, "basket_count", sets=F.count("*"))
         levels.append(frequent.table)
         # A set of the next size has that many subsets of this size, all of them frequent.
         if frequent.measures["sets"] < len(levels) + 2:
@@ -49,37 +49,47 @@ def frequent_sets(orders: DataFrame, min_baskets: int = 10, huge_basket_size: in
     )
 
 
-def _huge_basket_bit(items: DataFrame, size: int, at_most: int) -> Column:
-    """A bit of its own for each of the largest baskets above ``size``, and 0 for every other basket."""
-    sizes = items.groupBy(*_BASKET).count().where(F.col("count") > size)
-    bits = (
-        F.when((F.col("customer_id") == basket.customer_id) & (F.col("order_day") == basket.order_day), 1 << index)
-        for index, basket in enumerate(sizes.orderBy(F.desc("count")).take(at_most))
-    )
-    return F.coalesce(*bits, F.lit(0)).cast("long")
+def _proposing(items: DataFrame, huge_items: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent products of each basket that they do not sit out, as sets of one with the baskets ``sat_out``."""
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "basket")
+    largest = huge_items.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_baskets)
+    sat_out = largest.groupBy("product_id").agg(F.collect_list("basket").alias("sat_out"))
+    products = items.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    products = products.join(sat_out, "product_id", "left").withColumn("sat_out", F.coalesce("sat_out", F.array()))
+    members = Lookup(products, ["product_id"], "count").join_onto(items)
+    proposing = members.where(~F.array_contains("sat_out", F.col("basket")))
+    return proposing.withColumn("prefix", F.array().cast("array<string>"))
 
 
-def _candidates(members: DataFrame, share: int) -> DataFrame:
+def _candidates(members: DataFrame, in_blocks: bool) -> DataFrame:
     """From each basket's frequent sets, written as ``prefix`` and last product, its candidates one larger.
 
-    A basket with more than ``share`` such sets is dealt out to several tasks, each extending that many.
+    A huge basket is never gathered whole: it is cut into blocks, and each two blocks meet in some task.
     """
-    siblings = members.groupBy(*_BASKET, "prefix").agg(
-        F.sort_array(F.collect_list(F.struct("product_id", "huge"))).alias("ends")
-    )
-    size = F.size("ends")
-    extendable, found = materialize_and_measure(siblings.where(size > 1), large=F.count_if(size > share))
-    if found["large"]:
-        starts = extendable.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(share))))
-        extendable = starts.withColumn("ends", F.slice("ends", "start", size)).repartition(*_BASKET, "prefix", "start")
-    later_ends = F.slice("ends", F.col("index") + 2, size)
-    return (
-        extendable.select("*", F.posexplode(F.slice("ends", 1, share)).alias("index", "end"))
-        .select(*_BASKET, "prefix", "end", F.explode(later_ends).alias("next"))
-        .select(
-            *_BASKET,
-            F.array_append("prefix", F.col("end.product_id")).alias("prefix"),
-            F.col("next.product_id").alias("product_id"),
-            F.col("end.huge").bitwiseAND(F.col("next.huge")).alias("huge"),
-        )
+    siblings = ["basket", "blocks", "prefix"]
+    blocks = members.groupBy(*siblings, F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
+    blocks = blocks.agg(F.collect_list(F.struct("product_id", "sat_out")).alias("ends")).drop("block")
+    blocks = materialize(blocks.where(F.size("ends") * F.col("blocks") > 1))
+    meetings = blocks.where(F.col("blocks") == 1).withColumn("nexts", F.col("ends"))
+    if in_blocks:
+        cut = blocks.where(F.col("blocks") > 1)
+        meetings = stack(meetings, cut.join(cut.withColumnRenamed("ends", "nexts"), siblings).hint("rebalance"))
+    pairs = meetings.withColumn("end", F.explode("ends")).select(*siblings, "end", F.explode("nexts").alias("next"))
+    return pairs.where(F.col("end.product_id") < F.col("next.product_id")).select(
+        "basket",
+        "blocks",
+        F.array_append("prefix", F.col("end.product_id")).alias("prefix"),
+        F.col("next.product_id").alias("product_id"),
+        F.array_union("end.sat_out", "next.sat_out").alias("sat_out"),
     )
+
+
+def _with_baskets_sat_out(counted: DataFrame, huge_items: DataFrame, min_baskets: int) -> DataFrame:
+    """Add to each count that can still suffice those of the baskets sat out that hold the whole set."""
+    hopeful = materialize(counted.where(F.col("basket_count") + F.size("sat_out") >= min_baskets))
+    questions = hopeful.select(*_SET, F.explode("sat_out").alias("basket"))
+    questions = questions.withColumn("member", F.explode(F.array_append("prefix", F.col("product_id"))))
+    held = questions.join(huge_items.withColumnRenamed("product_id", "member"), ["basket", "member"], "left_semi")
+    holders = held.groupBy(*_SET, "basket").count().where(F.col("count") > F.size("prefix"))
+    entries = stack(hopeful.drop("sat_out"), holders.select(*_SET, F.lit(1).alias("basket_count")))
+    return entries.groupBy(*_SET).agg(F.sum("basket_count").alias("basket_count"))

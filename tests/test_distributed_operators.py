@@ -142,3 +142,16 @@ def test_huge_baskets_count_without_being_paired_up(spark):
     catalogue = [f"P{number:05}" for number in range(30_000)]
     baskets = [catalogue, catalogue, catalogue[:2], *([product] for product in catalogue)]
     assert_same_rows(frequent_sets(basket_orders(spark, baskets), min_baskets=3), [("P00000|P00001", 2, 3)])
+
+
+def test_any_number_of_huge_baskets_count_without_being_paired_up(spark):
+    # Twenty baskets of 30,000 products. Each product is in two of them and, alone, in one small basket.
+    products = spark.range(300_000).select(F.format_string("P%06d", "id").alias("product_id"), "id")
+    holders = F.array(
+        *(F.concat(F.lit(name), (F.col("id") % size).cast("string")) for name, size in zip("abc", (10, 10, 10**6)))
+    )
+    day = F.lit(dt.date(2025, 1, 1))
+    orders = products.select(F.explode(holders), day, "product_id").toDF("customer_id", "order_day", "product_id")
+    orders = orders.union(basket_orders(spark, [["P000001", "P000002", "P000011", "P000021"]]))
+    sets = ["P000001|P000011", "P000001|P000021", "P000011|P000021", "P000001|P000011|P000021"]
+    assert_same_rows(frequent_sets(orders, min_baskets=3), [(name, name.count("P"), 3) for name in sets])
