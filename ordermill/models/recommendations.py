@@ -19,6 +19,8 @@ from ordermill.sources.scratch import materialize, materialize_and_measure
 
 # A product's links are weighed as if it had this many more that lead nowhere, which mutes rare products.
 _DOUBT = 10
+# Multiples of this add up exactly, so scores and their ties do not depend on the order of the rows.
+_STRENGTH_STEP = 2.0**-36
 
 
 def recommend(
@@ -31,7 +33,7 @@ def recommend(
     scores by popularity alone, so only the most popular of those can make the list.
 
     A customer's candidates are made and ranked inside one task, unless the customer has bought more
-    than ``max_products_per_task`` products; then they are shuffled over all tasks.
+    than ``max_products_per_task`` products; then they are shuffled over all tasks, with the same result.
     """
     first_day = F.min(parse_day(F.col("order_date"))).alias("first_day")
     purchases = materialize(orders.groupBy("customer_id", "product_id").agg(first_day))
@@ -59,9 +61,10 @@ def _links(owned: DataFrame, min_strength: float) -> DataFrame:
     """Per item, its ``links``: the items bought next to it, each with the share of the time that it is."""
     # Purchases of one day have no order; a hash shuffles them differently for every customer.
     chance = F.xxhash64("customer_id", "item")
-    in_sequence = Window.partitionBy("customer_id", F.pmod(chance, "parts")).orderBy("first_day", chance, "item")
+    numbered = with_row_numbers(owned, ["first_day", chance, "item"], "step", group_by=["customer_id"])
     product = F.struct("item", "buyers")
-    steps = owned.select(product.alias("first"), F.lead(product).over(in_sequence).alias("second")).dropna()
+    following = numbered.select("customer_id", (F.col("step") - 1).alias("step"), product.alias("second"))
+    steps = numbered.select("customer_id", "step", product.alias("first")).join(following, ["customer_id", "step"])
     first, second = F.col("first"), F.col("second")
     neighbours = steps.select(
         as_rows(
@@ -73,6 +76,7 @@ def _links(owned: DataFrame, min_strength: float) -> DataFrame:
         neighbours.groupBy("item", "buyers", "neighbour")
         .agg((F.count("*") / (2 * F.col("buyers") + _DOUBT)).alias("strength"))
         .where(F.col("strength") >= min_strength)
+        .withColumn("strength", F.rint(F.col("strength") / _STRENGTH_STEP) * _STRENGTH_STEP)
         .groupBy("item")
         .agg(F.collect_list(_proposal(F.col("neighbour"), F.col("strength"))).alias("links"))
     )

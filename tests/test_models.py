@@ -157,6 +157,11 @@ def test_what_others_bought_next_comes_first_and_best_sellers_fill_up(spark, max
         assert_same_rows(listed, [(1, "lid", 4 / 22 + 4 / 11), (2, "hit", 5 / 11)])
 
 
+def test_recommendations_do_not_depend_on_how_customers_are_split_over_tasks(spark, sample_dir):
+    orders = history(spark, sample_dir)
+    assert rows_of(recommend(orders, max_products_per_task=10)) == rows_of(recommend(orders))
+
+
 def test_orders_that_pass_every_rule_are_scored_and_few_are_flagged(spark, tables_dir, sample_dir):
     scores = predictions.order_anomaly_scores(spark, tables_dir).toPandas()
     broken = f"{sql.NULL_KEY} OR {sql.BAD_QUANTITY} OR {sql.BAD_PRICE} OR {sql.BAD_DATE} OR {sql.BAD_CATEGORY}"
