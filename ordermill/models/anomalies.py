@@ -55,7 +55,7 @@ def score_orders(history: DataFrame, orders: DataFrame, threshold: float = 4.0)
         "spend": _deviations("revenue", *_smoothed("customer_revenue", shop.revenue)),
         "category": _category_surprise(),
     }
-    profiled = customers.join_onto(products.join_onto(orders, "left"), "left")
+    profiled = customers.join_onto(products.join_onto(orders, "left"), "left", keys_from=orders)
     scored = profiled.select(*ORDER_COLUMNS, *named({f"{signal}_score": score for signal, score in scores.items()}))
     worst = F.greatest(*(F.struct(*named({"score": F.col(f"{signal}_score"), "signal": signal})) for signal in scores))
     return scored.withColumns(

@@ -52,19 +52,20 @@ class Lookup:
         rekeyed.keys = tuple(keys)
         return rekeyed
 
-    def join_onto(self, rows: DataFrame, how: JoinKind = "inner") -> DataFrame:
+    def join_onto(self, rows: DataFrame, how: JoinKind = "inner", keys_from: DataFrame | None = None) -> DataFrame:
         """Join by the keys, null matching null.
 
         A table within the broadcast limit is sent to every executor. A larger one is joined by a shuffle
         in which at most a thousand hot keys are salted, so that each spreads over all tasks. Which keys
-        count as hot decides a row's route, never the result.
+        count as hot decides a row's route, never the result. They are sampled from the rows, or from
+        ``keys_from`` if that is a cheaper table with the same keys, such as the rows before an earlier join.
         """
         self._require_same_key_types(rows)
         settings = rows.sparkSession.conf
         limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         if self._bytes <= limit:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        hot_hashes = self._hot_hashes(rows, at_least=limit / _BYTES_PER_ROW)
+        hot_hashes = self._hot_hashes(rows if keys_from is None else keys_from, at_least=limit / _BYTES_PER_ROW)
         if not hot_hashes:
             return null_safe_join(rows, self.table.hint("merge"), self.keys, how)
         tasks = int(settings.get("spark.sql.shuffle.partitions"))

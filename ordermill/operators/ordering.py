@@ -25,32 +25,52 @@ def with_running_totals(
 
     ``order_by`` must tell the rows of a group apart. Null amounts count as 0.
     """
+    sliced, has_cuts = _sliced(rows, [*group_by, *order_by])
+    return _with_totals(sliced, has_cuts, order_by, amounts, group_by).drop("_slice")
+
+
+def with_places(rows: DataFrame, order_by: Sequence[Column | str], **groups: Sequence[str]) -> DataFrame:
+    """From one sort, number the rows within each of several groupings, which must have few groups."""
+    sliced, has_cuts = _sliced(rows, order_by)
+    for name, group_by in groups.items():
+        sliced = _with_totals(sliced, has_cuts, order_by, {name: F.lit(1)}, group_by).drop(f"{name}_total")
+    return sliced.drop("_slice")
+
+
+def _sliced(rows: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, bool]:
+    """The rows with the number of their ``_slice``, and whether there is more than one."""
     sliced, found = materialize_and_measure(
-        rows.repartitionByRange(*group_by, *order_by).withColumns(
-            {
-                "_slice": F.spark_partition_id(),
-                "_group": F.struct(*group_by) if group_by else F.lit(0),
-                **{name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()},
-            }
-        ),
+        rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()),
         has_cuts=F.min("_slice") < F.max("_slice"),
     )
+    return sliced, bool(found["has_cuts"])
+
+
+def _with_totals(
+    sliced: DataFrame,
+    has_cuts: bool,
+    order_by: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    group_by: Sequence[str],
+) -> DataFrame:
+    filled = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
+    sliced = sliced.withColumns({"_group": F.struct(*group_by) if group_by else F.lit(0)} | filled)
     piece = Window.partitionBy("_slice", "_group")
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(name).over(so_far) for name in amounts}
     totals = {name: F.sum(name).over(piece) for name in amounts}
-    if found["has_cuts"]:
+    if has_cuts:
         sliced = sliced.join(F.broadcast(_carry_over(sliced, list(amounts))), ["_slice", "_group"], "left")
         running = {name: F.coalesce(F.col("_before")[name], F.lit(0)) + own for name, own in running.items()}
         totals = {name: F.coalesce(F.col("_overall")[name], own) for name, own in totals.items()}
     summed = sliced.withColumns(running | {f"{name}_total": total for name, total in totals.items()})
-    return summed.drop("_slice", "_group", "_before", "_overall")
+    return summed.drop("_group", "_before", "_overall")
 
 
 def _carry_over(sliced: DataFrame, names: Sequence[str]) -> DataFrame:
     """The sums ``_before`` each piece of a group that crosses a cut, and the group's ``_overall`` sums.
 
-    Only the first and the last group of a slice can cross one, so there are at most two rows per slice.
+    If the rows are sorted by group, only a slice's first and last group can cross one: two rows per slice.
     """
     pieces = sliced.groupBy("_slice", "_group").agg(*(F.sum(name).alias(name) for name in names))
     group = Window.partitionBy("_group")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import to_cents
 from ordermill.operators.joins import null_safe_join
-from ordermill.operators.ordering import with_row_numbers, with_running_totals
+from ordermill.operators.ordering import with_places, with_row_numbers, with_running_totals
 from ordermill.operators.summaries import CATEGORY_MONTH, CUSTOMER_MONTH, category_summary, revenue_by
 
 _LARGEST_ORDERS = """
@@ -36,9 +36,8 @@ def rank_customer_months(orders: DataFrame) -> DataFrame:
 
 def rank_category_months(orders: DataFrame) -> DataFrame:
     """Every category-month with its ``place`` overall and its ``place_in_month``."""
-    order = _by_revenue(*CATEGORY_MONTH)
-    ranked = with_row_numbers(category_summary(orders).drop("avg_unit_price"), order)
-    return with_row_numbers(ranked, ["place"], "place_in_month", group_by=["order_month"])
+    summary = category_summary(orders).drop("avg_unit_price")
+    return with_places(summary, _by_revenue(*CATEGORY_MONTH), place=[], place_in_month=["order_month"])
 
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:

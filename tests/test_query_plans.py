@@ -8,9 +8,10 @@ import pytest
 
 from ordermill.quality.evaluation import count_violations
 from ordermill.quality.suites import BASIC_SUITE, FULL_SUITE
-from ordermill.queries import cleaning, profiling, repeats, sales
+from ordermill.queries import cleaning, estimates, predictions, profiling, repeats, sales
 from ordermill.queries.inputs import raw_orders
 from ordermill.session import overriding
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture
@@ -60,3 +61,18 @@ def test_top_lists_are_cut_inside_each_task(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("query", [sales.customers_by_revenue, sales.customer_revenue_concentration])
 def test_whole_table_rankings_use_more_than_one_task(spark, as_if_large, sample_dir, plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    "query", [estimates.approx_distinct_profile, estimates.approx_revenue_quantiles, estimates.approx_frequent_keys]
+)
+def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert "Coalesce" not in plan and plan.count("Exchange") == 2
+
+
+def test_large_lookups_scan_their_rows_no_more_often_than_small_ones(spark, sample_dir, plan_of):
+    small = plan_of(predictions.order_anomaly_scores(spark, sample_dir))
+    with overriding(spark, AS_IF_LARGE):
+        large = plan_of(predictions.order_anomaly_scores(spark, sample_dir))
+    assert "Broadcast" not in large and len(scanned_columns(large)) == len(scanned_columns(small))
