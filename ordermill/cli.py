@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from ordermill.operators.cleaning import cast_orders
 from ordermill.plans import compaction, explore, ingest, publish, transform, validate
 from ordermill.plans.gated_run import GatedRun
 from ordermill.plans.inventory import raw_inventory
+from ordermill.plans.reload import reload_files
 from ordermill.plans.upsert import CurrentOrders
 from ordermill.quality.evaluation import Verdict
 from ordermill.quality.rules import Suite
@@ -92,9 +93,14 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", transform.transform_raw, "raw_path", "validated_path")
     command("summarize", transform.rebuild_summaries, "validated_path")
     command("publish", publish.publish_curated, "validated_path", "curated_path", "database")
+    command("reopen", publish.reopen_curated, "curated_path", "database")
+    ask = command("sql", _sql, "curated_path", "database", "statement")
     run = command("run", _run, "root", "database")
     run.add_argument("--retries", type=int, default=1, help="further tries for a stage that fails")
     run.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    for loading in (load, run):
+        loading.add_argument("--by-header", action="store_true", help="find columns by each file's own header")
+        loading.add_argument("--feed-folders", action="store_true", help="load subfolders too, keeping full paths")
     for judging in (gate, screen, run):
         judging.add_argument("--suite", default="full", help="'full', 'basic' or the path of a JSON suite")
     for judging in (gate, run):
@@ -102,10 +108,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("append", _append, "delivery_path", "raw_path")
     command("compact", compaction.compact_raw, "raw_path")
-    command("inventory", _inventory, "raw_path")
+    inventory = command("inventory", _inventory, "raw_path")
+    command("reload", _reload, "delivery_path", "raw_path", "validated_path", "delivery_id")
     command("refresh", _refresh, "delivery_path", "validated_path", "delivery_id")
     command("upsert", _upsert, "delivery_path", "table_path", "delivery_id")
-    command("reconcile", _reconcile, "raw_path", "validated_path")
+    command("purge", _purge, "table_path")
+    proof = command("reconcile", _reconcile, "raw_path", "validated_path")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=["ingest", "gate", *_RAW_ORDER_STREAMS])
@@ -116,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
 
     look = command("explore", _explore, "path")
     look.add_argument("--csv", action="store_true", help="read CSV and infer its types")
+    for reporting in (ask, inventory, proof, look):
+        reporting.add_argument("--output", metavar="FOLDER", help="write the report's tables as Parquet instead")
     query = command("query", _query, "name", "tables_dir")
     query.add_argument("--output", metavar="NEW_FOLDER", help="write the whole result as Parquet")
     return parser
@@ -135,6 +145,14 @@ def _delivery(spark: SparkSession, path: str) -> DataFrame:
     return cast_orders(RawZone(spark, path).read_as_found().select(*RAW_COLUMNS))
 
 
+def _report(sections: Mapping[str, DataFrame], output: str | None = None) -> None:
+    if output:
+        explore.save(sections, output)
+    else:
+        for line in explore.render(sections):
+            print(line)
+
+
 def _ingest_table(spark: SparkSession, table_path: str, raw_path: str) -> None:
     """Replace the raw zone with the orders of a Parquet table."""
     require_apart(spark, table_path, raw_path)
@@ -167,9 +185,17 @@ def _run(
     retries: int,
     retry_delay: float,
     store: Sequence[str] | None,
+    **reading: bool,
 ) -> None:
     """Ingest, validate, transform and publish the zones below a root folder."""
-    _conclude(spark, GatedRun(spark, root, database, _suite(spark, suite), retries, retry_delay).run().verdict, store)
+    run = GatedRun(spark, root, database, _suite(spark, suite), retries, retry_delay, **reading)
+    _conclude(spark, run.run().verdict, store)
+
+
+def _sql(spark: SparkSession, curated_path: str, database: str, statement: str, output: str | None) -> None:
+    """Reopen the published tables and answer one SQL statement."""
+    publish.reopen_curated(spark, curated_path, database)
+    _report({"Answer": spark.sql(statement)}, output)
 
 
 def _append(spark: SparkSession, delivery_path: str, raw_path: str) -> None:
@@ -177,10 +203,14 @@ def _append(spark: SparkSession, delivery_path: str, raw_path: str) -> None:
     ingest.append_new_files(_delivery(spark, delivery_path), raw_path)
 
 
-def _inventory(spark: SparkSession, raw_path: str) -> None:
+def _inventory(spark: SparkSession, raw_path: str, output: str | None) -> None:
     """Show what each date of the raw zone holds."""
-    dates = raw_inventory(spark, raw_path).orderBy(F.desc("data_files"), F.desc("order_date"))
-    print(explore.render({"Dates, most fragmented first": dates}))
+    _report({"Dates": raw_inventory(spark, raw_path).orderBy(F.desc("data_files"), F.desc("order_date"))}, output)
+
+
+def _reload(spark: SparkSession, delivery_path: str, raw_path: str, validated_path: str, delivery_id: str) -> None:
+    """Take in a delivery whose files may rewrite or repeat earlier ones."""
+    reload_files(_delivery(spark, delivery_path), raw_path, validated_path, delivery_id)
 
 
 def _refresh(spark: SparkSession, delivery_path: str, validated_path: str, delivery_id: str) -> None:
@@ -193,12 +223,17 @@ def _upsert(spark: SparkSession, delivery_path: str, table_path: str, delivery_i
     CurrentOrders(spark, table_path).merge(_delivery(spark, delivery_path), delivery_id)
 
 
-def _reconcile(spark: SparkSession, raw_path: str, validated_path: str) -> None:
+def _purge(spark: SparkSession, table_path: str) -> None:
+    """Drop the replaced versions from the table of current orders."""
+    CurrentOrders(spark, table_path).purge()
+
+
+def _reconcile(spark: SparkSession, raw_path: str, validated_path: str, output: str | None) -> None:
     """Check month by month that the validated zone accounts for the raw zone."""
     months, found = materialize_and_measure(
         transform.reconcile(spark, raw_path, validated_path), unbalanced=F.count_if(~F.col("balanced"))
     )
-    print(explore.render({"Months, unbalanced first": months.orderBy("balanced", "order_month")}))
+    _report({"Months": months.orderBy("balanced", "order_month")}, output)
     if found["unbalanced"]:
         raise CheckFailed(f"{found['unbalanced']} months do not balance")
 
@@ -222,10 +257,10 @@ def _stream(
         _RAW_ORDER_STREAMS[name](spark, target_path).follow(RawZone(spark, source_path).read_stream(max_files), run)
 
 
-def _explore(spark: SparkSession, path: str, csv: bool) -> None:
+def _explore(spark: SparkSession, path: str, csv: bool, output: str | None) -> None:
     """Print a first-look report on a table of orders."""
     orders = read_inferred_csv(spark, path) if csv else RawZone(spark, path).read_as_found()
-    print(explore.render(explore.explore(orders)))
+    _report(explore.explore(orders), output)
 
 
 def _query(spark: SparkSession, name: str, tables_dir: str, output: str | None) -> None:
@@ -235,4 +270,4 @@ def _query(spark: SparkSession, name: str, tables_dir: str, output: str | None)
     if output:
         result.write.parquet(output)
     else:
-        print(explore.render({name: result}))
+        _report({name: result})

@@ -23,8 +23,18 @@ def split_records(file_text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_quoted_fields(record), _unquote)).otherwise(F.split(record, ","))
+
+
+def field_at(record: Column, place: int) -> Column:
+    """One unquoted field, counted from 0, or null. Unlike ``split_fields``, this stays in generated code."""
+    return _unquote(F.get(_quoted_fields(record), place))
+
+
+def quote_field(value: Column) -> Column:
+    """The value as it is written in a record: in quotes if it is empty or holds a special character."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(value)
 
 
 def header_fields(file_text: Column) -> Column:
@@ -33,6 +43,10 @@ def header_fields(file_text: Column) -> Column:
     return F.when(header != "", split_fields(header)).otherwise(F.array().cast("array<string>"))
 
 
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
 def _unquote(field: Column) -> Column:
     content = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), content).otherwise(field)

@@ -1,4 +1,4 @@
-"""Looking inside CSV files. The input has one row per file, with its ``file_text``; other columns are carried."""
+"""Looking inside CSV files. ``files`` has one row per file, with its ``file_text``; other columns are carried."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from ordermill.functions.csv_text import header_fields, split_fields, split_reco
 from ordermill.functions.dates import parse_day
 from ordermill.functions.numbers import INTEGER_PATTERN, SCIENTIFIC_PATTERN
 from ordermill.functions.text import empty_to_null, matches_whole
-from ordermill.schema import ORDER_COLUMNS
+from ordermill.operators.joins import Lookup
+from ordermill.schema import ABSENT_COLUMNS, ORDER_COLUMNS
 from ordermill.session import on_all_cores
 
 LOADED = "loaded"
@@ -80,29 +81,44 @@ def _fitting_types(text: Column) -> Column:
     )
 
 
-def records_by_header(files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Every data record, with ``columns`` found by its own file's header, ignoring case and padding.
+def records_by_header(records: DataFrame, headers: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Add to every ``record`` the ``columns``, found by its own file's ``header``, ignoring case and padding.
 
-    A record with more or fewer fields than the header cannot be trusted to line up with it. Its
-    ``outcome`` is 'quarantined', its columns are null and its ``record_text`` is kept instead.
+    Also added are its ``field_count``, the header's ``width``, and the ``ABSENT_COLUMNS`` that the header lacks.
     """
-    names = F.transform("header", lambda name: F.lower(F.trim(name)))
-    positions = F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
-    layouts = _with_header(files).withColumns({"positions": positions, "width": F.size("header")})
-    records = _numbered_records(layouts).where(F.col("record_no") > 0)
-    lines_up = F.size("fields") == F.col("width")
-    return records.withColumn("fields", split_fields(F.col("record"))).select(
-        *_carried(files),
-        F.when(lines_up, LOADED).otherwise(QUARANTINED).alias("outcome"),
+    names = F.transform(header_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
+    absent = F.array_join(F.array_except(F.lit(list(columns)), "names"), ",")
+    layouts = headers.withColumn("names", names).select(
+        "_source_file",
+        "records",
+        F.size("names").alias("width"),
+        F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns)).alias("positions"),
+        empty_to_null(absent).alias(ABSENT_COLUMNS),
+    )
+    laid_out = Lookup(layouts, ["_source_file"], "records").join_onto(records)
+    return laid_out.withColumn("fields", split_fields(F.col("record"))).select(
+        *records.columns,
+        *(empty_to_null(F.get("fields", F.col("positions")[index])).alias(name) for index, name in enumerate(columns)),
         F.size("fields").alias("field_count"),
-        *(
-            F.when(lines_up, empty_to_null(F.get("fields", F.col("positions")[index]))).alias(name)
-            for index, name in enumerate(columns)
-        ),
-        F.when(~lines_up, F.col("record")).alias("record_text"),
+        "width",
+        ABSENT_COLUMNS,
     )
 
 
+def set_ragged_aside(records: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Give each of ``records_by_header`` its ``outcome``.
+
+    A record with more or fewer fields than the header cannot be trusted to line up with it. It is
+    'quarantined', its columns are null and its ``record_text`` is kept instead.
+    """
+    lines_up = F.col("field_count") == F.col("width")
+    outcome = {
+        "outcome": F.when(lines_up, LOADED).otherwise(QUARANTINED),
+        "record_text": F.when(~lines_up, F.col("record")),
+    }
+    return records.withColumns({name: F.when(lines_up, F.col(name)) for name in columns} | outcome)
+
+
 def _carried(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "file_text"]
 

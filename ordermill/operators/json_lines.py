@@ -7,9 +7,11 @@ of something that looks valid. A member read as a variant tells its JSON type.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from ordermill.functions.numbers import SCIENTIFIC_PATTERN
 from ordermill.functions.rows import with_columns_once
@@ -24,25 +26,23 @@ _WHITE_SPACE = " \t\r"
 _RENDERED_VALUE_PATTERN = rf'(?s)[\[{{"].*|true|false|{SCIENTIFIC_PATTERN}'
 
 
-def orders_in_lines(lines: DataFrame) -> DataFrame:
-    """Every ``line`` that is one complete JSON object, with the order columns taken from its members."""
-    objects = _parsed(lines, _MEMBERS).where("is_object")
-    return objects.select(*lines.columns, *(_member(name).alias(name) for name in ORDER_COLUMNS))
-
-
-def lines_without_object(lines: DataFrame) -> DataFrame:
-    """Every other ``line`` that is not blank."""
-    return _parsed(lines, StructType()).where(~F.col("is_object")).select(*lines.columns)
-
-
-def _parsed(lines: DataFrame, members: StructType) -> DataFrame:
-    text = F.btrim("line", F.lit(_WHITE_SPACE))
-    # Inside a list and before a final null, anything after the object shows as an error or an extra element.
-    elements = F.from_json(F.concat(F.lit("["), "line", F.lit(",null]")), ArrayType(members), _STRICT)
-    first = F.get("elements", 0)
-    is_alone = (F.size("elements") == 2) & F.get("elements", 1).isNull() & text.endswith("}")
-    parsed = with_columns_once(lines.where(text != ""), {"elements": elements})
-    return parsed.withColumns({"members": first, "is_object": first.isNotNull() & is_alone})
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse every ``line`` that is not blank, once.
+
+    One complete JSON object gives the order columns from its members. Any other line is kept as ``broken_line``.
+    """
+    # Inside a list, anything after the object shows as an error or an extra element. The list must end with
+    # a mark that no line can know, or a line could close it early.
+    mark = uuid.uuid4().hex
+    listed = F.concat(F.lit("["), "line", F.lit(f',{{"order_id":"{mark}"}}]'))
+    filled = lines.where(F.btrim("line", F.lit(_WHITE_SPACE)) != "")
+    parsed = with_columns_once(filled, {"elements": F.from_json(listed, ArrayType(_MEMBERS), _STRICT)})
+    objects = parsed.withColumn("members", F.when(F.get("elements", 1)["order_id"] == mark, F.get("elements", 0)))
+    return objects.select(
+        *lines.drop("line").columns,
+        *(_member(name).alias(name) for name in ORDER_COLUMNS),
+        F.when(F.col("members").isNull(), F.col("line")).alias("broken_line"),
+    )
 
 
 def _member(name: str) -> Column:

@@ -7,15 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ordermill.functions.dates import parse_day, utc_day
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import parent_folder
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.ordering import percentile_value
-from ordermill.schema import ORDER_COLUMNS
+from ordermill.schema import BIGINT, ORDER_COLUMNS, struct_of
 from ordermill.sources.scratch import materialize
 
+FINGERPRINT_SCHEMA = struct_of(row_count=BIGINT, sum_0=DecimalType(29), sum_1=DecimalType(29))
+
 
 def feed_folder() -> Column:
     """The folder of a row's source file, which identifies the feed that sent it."""
@@ -28,6 +31,19 @@ def compare_files(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     Appending goes by file names, so it would skip a rewritten file and load a renamed one twice.
     Contents are compared by their row counts and by two sums of row hashes, whatever the rows' order.
     """
+    return compare_fingerprints(fingerprints(delivery), fingerprints(stored))
+
+
+def fingerprints(raw: DataFrame, *keys: str) -> DataFrame:
+    """Per source file and ``keys``, the ``FINGERPRINT_SCHEMA`` of its rows. The parts of a file add up to the whole."""
+    # The hash skips nulls, so it is also told where they are.
+    fields = [*ORDER_COLUMNS, *(F.col(name).isNull() for name in ORDER_COLUMNS)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(19)")).alias(f"sum_{seed}") for seed in range(2))
+    return raw.groupBy("_source_file", *keys).agg(F.count("*").alias("row_count"), *sums)
+
+
+def compare_fingerprints(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """``compare_files`` from the two sides' ``fingerprints`` alone."""
     offered, loaded = _file_contents(delivery), materialize(_file_contents(stored))
     namesakes = offered.join(loaded.withColumnRenamed("content", "namesake"), "_source_file", "left")
     known_contents = loaded.select("content").distinct().withColumn("is_known", F.lit(True))
@@ -41,11 +57,9 @@ def compare_files(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.select("_source_file", "content.row_count", status.alias("file_status"))
 
 
-def _file_contents(raw: DataFrame) -> DataFrame:
-    # The hash skips nulls, so it is also told where they are.
-    fields = [*ORDER_COLUMNS, *(F.col(name).isNull() for name in ORDER_COLUMNS)]
-    sums = (F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(19)")).alias(f"sum_{seed}") for seed in range(2))
-    return raw.groupBy("_source_file").agg(F.struct(F.count("*").alias("row_count"), *sums).alias("content"))
+def _file_contents(parts: DataFrame) -> DataFrame:
+    content = F.struct(*(F.sum(name).alias(name) for name in FINGERPRINT_SCHEMA.names))
+    return parts.groupBy("_source_file").agg(content.alias("content"))
 
 
 def arrival_lags(raw: DataFrame, timely_days: int = 1) -> DataFrame:

@@ -6,14 +6,17 @@ placeholder id that fills much of the table sends one row per task through the s
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import named
-from ordermill.functions.text import column_named, is_among, names_where
+from ordermill.functions.text import column_named, names_where
 from ordermill.operators.cleaning import enrich_orders, usable_rows
-from ordermill.operators.joins import Lookup, lookup_join
+from ordermill.operators.joins import lookup_join
 from ordermill.operators.ordering import with_row_numbers
 from ordermill.schema import ORDER_COLUMNS, RAW_COLUMNS
 from ordermill.sources.scratch import materialize
@@ -36,27 +39,32 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return latest.select("order_id", "latest.*", "delivery_count").select(*RAW_COLUMNS, "delivery_count")
 
 
-def newer_versions(delivery: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
-    """The delivery's current versions that are newer than any in ``stored``, a table filed by ``partition``.
+def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivery's current versions that are newer than any in ``stored``.
 
-    ``replaced`` is the stored version that a row supersedes and ``replaced_in`` its partition; both
-    are null for a new order. Only the stored ids are read in full; whole rows are read just from
-    the partitions that have one of the delivery's orders.
+    ``replaced`` is the stored row that a version supersedes, or null for a new order. If the stored files
+    are sorted by id, only the parts whose ids lie near the delivery's are read.
     """
     incoming = materialize(latest_versions(delivery).drop("delivery_count"))
-    ids = Lookup(incoming.select("order_id"), ["order_id"])
-    matches = ids.join_onto(stored, "left_semi")
-    partitions = [row[partition] for row in matches.select(partition).distinct().collect()]
-    current = (
-        matches.where(is_among(F.col(partition), partitions))
-        .groupBy("order_id")
-        .agg(
-            F.max_by(F.struct(*RAW_COLUMNS), version()).alias("replaced"),
-            F.max_by(partition, version()).alias("replaced_in"),
-        )
-    )
+    nearby = stored.where(covering_ranges(incoming, "order_id"))
+    matches = lookup_join(nearby, incoming.select("order_id"), ["order_id"], "left_semi")
+    current = matches.groupBy("order_id").agg(F.max_by(F.struct(*stored.columns), version()).alias("replaced"))
     is_newer = F.col("replaced").isNull() | (version() > version("replaced."))
-    return lookup_join(incoming, current, ["order_id"], "left").where(is_newer)
+    return incoming.join(current, "order_id", "left").where(is_newer)
+
+
+def covering_ranges(table: DataFrame, column: str, at_most: int = 64) -> Column:
+    """A condition that all of the table's texts in ``column`` meet, made of a few ranges that a scan can skip by.
+
+    Texts are grouped by dropping as few of their last characters as it takes to leave ``at_most`` groups.
+    """
+    text = column_named(column)
+    for dropped in (4, 5, 6, 8, 12, 2**31 - 1):
+        groups = table.groupBy(F.left(text, F.length(text) - dropped)).agg(F.min(text), F.max(text))
+        ranges = groups.take(at_most + 1)
+        if len(ranges) <= at_most:
+            break
+    return reduce(or_, (text.between(low, high) for _, low, high in ranges), F.lit(False))
 
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:

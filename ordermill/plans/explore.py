@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +13,11 @@ from ordermill.operators.cleaning import cast_orders
 from ordermill.operators.profile import column_profile, describe_numbers, orders_overview, value_counts
 from ordermill.schema import AMOUNT_COLUMNS
 from ordermill.session import side_by_side
+from ordermill.sources.tables import table_path
 
 SAMPLE_ROWS = 5
 _PADDED_WIDTH = 40
+_PAGE_ROWS = 1000
 
 
 def explore(orders: DataFrame) -> dict[str, DataFrame]:
@@ -26,19 +31,25 @@ def explore(orders: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def render(sections: dict[str, DataFrame], max_rows: int = 50) -> str:
-    """The sections as text for a terminal or a log. Values are never cut; a long table says that it goes on."""
+def render(sections: Mapping[str, DataFrame]) -> Iterator[str]:
+    """The sections as lines for a terminal or a log. No row and no value is left out; long tables are streamed."""
     spark = next(iter(sections.values())).sparkSession
-    tables = side_by_side(spark, [partial(_as_text, table, max_rows) for table in sections.values()])
-    return "\n\n".join(f"{title}\n{table}" for title, table in zip(sections, tables))
-
-
-def _as_text(table: DataFrame, max_rows: int) -> str:
-    rows = table.take(max_rows + 1)
-    lines = [table.columns, *([_as_cell(value) for value in row] for row in rows[:max_rows])]
-    widths = [min(max(map(len, cells)), _PADDED_WIDTH) for cells in zip(*lines)]
-    text = ["  " + "  ".join(map(str.ljust, line, widths)).rstrip() for line in lines]
-    return "\n".join(text + [f"  (only the first {max_rows} rows)"] * (len(rows) > max_rows))
+    pages = side_by_side(spark, [partial(table.take, _PAGE_ROWS) for table in sections.values()])
+    for (title, table), page in zip(sections.items(), pages):
+        first_lines = [table.columns, *(list(map(_as_cell, row)) for row in page)]
+        widths = [min(max(map(len, cells)), _PADDED_WIDTH) for cells in zip(*first_lines)]
+        rows = page if len(page) < _PAGE_ROWS else table.toLocalIterator()
+        yield title
+        for cells in chain([table.columns], (map(_as_cell, row) for row in rows)):
+            yield "  " + "  ".join(map(str.ljust, cells, widths)).rstrip()
+        yield ""
+
+
+def save(sections: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each section as a new Parquet table in ``folder``, named for its title, such as ``rows_per_category``."""
+    spark = next(iter(sections.values())).sparkSession
+    paths = (table_path(folder, re.sub(r"\W+", "_", title.lower())) for title in sections)
+    side_by_side(spark, [partial(table.write.parquet, path) for table, path in zip(sections.values(), paths)])
 
 
 def _as_cell(value: object) -> str:

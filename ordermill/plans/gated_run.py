@@ -49,6 +49,7 @@ class GatedRun:
 
     Stages share nothing but the zones, and each replaces all of its output. A stage that fails can
     therefore be tried again on its own. A failed gate is a result, not a failure, and is not retried.
+    ``by_header`` and ``feed_folders`` choose how the landing folder is read; see ``ingest_csv``.
     """
 
     def __init__(
@@ -59,6 +60,8 @@ class GatedRun:
         suite: Suite = FULL_SUITE,
         retries: int = 1,
         retry_delay_seconds: float = 0,
+        by_header: bool = False,
+        feed_folders: bool = False,
     ):
         self.spark = spark
         self.zones = ZonePaths.under(root)
@@ -66,6 +69,7 @@ class GatedRun:
         self.suite = suite
         self.retries = retries
         self.retry_delay_seconds = retry_delay_seconds
+        self._reading = {"by_header": by_header, "feed_folders": feed_folders}
 
     def run(self, orders: DataFrame | None = None) -> RunReport:
         """Take the landing folder, or else ``orders``, as far as the gate allows."""
@@ -80,7 +84,7 @@ class GatedRun:
     def ingest(self, orders: DataFrame | None = None) -> int:
         """Stage 1: replace the raw zone."""
         if orders is None:
-            return ingest_csv(self.spark, self.zones.landing, self.zones.raw)
+            return ingest_csv(self.spark, self.zones.landing, self.zones.raw, **self._reading)
         return ingest_rows(orders, self.zones.raw)
 
     def validate(self) -> Verdict:

@@ -9,13 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.cleaning import cast_orders
-from ordermill.operators.csv_files import LOADED, QUARANTINED, records_by_header
+from ordermill.operators.csv_files import LOADED, QUARANTINED, records_by_header, set_ragged_aside
 from ordermill.operators.joins import Lookup
-from ordermill.operators.json_lines import lines_without_object, orders_in_lines
+from ordermill.operators.json_lines import parse_lines
+from ordermill.plans.ledger import update_ledger
 from ordermill.schema import INT, ORDER_COLUMNS, STRING, TEXT_ORDER_SCHEMA, TIMESTAMP, struct_of
 from ordermill.sources.datasets import Dataset
-from ordermill.sources.landing import read_lines, read_order_csv, read_whole_files
-from ordermill.sources.storage import require_apart
+from ordermill.sources.landing import (
+    read_csv_headers,
+    read_csv_records,
+    read_lines,
+    read_order_csv,
+    with_room_for_any_record,
+)
+from ordermill.sources.scratch import materialize
+from ordermill.sources.storage import Storage, require_apart
 from ordermill.sources.zones import RawZone
 
 log = logging.getLogger(__name__)
@@ -43,10 +51,34 @@ def with_audit_columns(orders: DataFrame, source: str | None = None) -> DataFram
     return stamped if source is None else stamped.withColumn("_source_file", F.lit(source))
 
 
-def ingest_csv(spark: SparkSession, landing_path: str, raw_path: str, split_files: bool = False) -> int:
-    """Make the raw zone mirror the CSV files that are in the landing folder now. Returns its row count."""
+def ingest_csv(
+    spark: SparkSession,
+    landing_path: str,
+    raw_path: str,
+    split_files: bool = False,
+    by_header: bool = False,
+    feed_folders: bool = False,
+) -> int:
+    """Make the raw zone mirror the CSV files that are in the landing folder now. Returns its row count.
+
+    Fields are taken by position, or with ``by_header`` from under their names in each file's own header.
+    That takes a second pass, and lets the gate see which files lack a column. With ``feed_folders``,
+    subfolders are loaded too, and rows keep their file's full path, as names may recur.
+    """
     require_apart(spark, landing_path, raw_path)
-    return _replace_raw(with_audit_columns(cast_orders(read_order_csv(spark, landing_path, split_files))), raw_path)
+    if split_files and by_header:
+        raise ValueError("a file that is read by its header cannot be split")
+    if not feed_folders and Storage(spark, landing_path).has_only_subfolders(landing_path):
+        raise ValueError(f"{landing_path} holds only subfolders, which are loaded only as feed folders")
+
+    def load() -> int:
+        if by_header:
+            orders = _read_by_header(spark, landing_path, feed_folders)
+        else:
+            orders = read_order_csv(spark, landing_path, split_files, feed_folders)
+        return _replace_raw(with_audit_columns(cast_orders(orders)), raw_path)
+
+    return with_room_for_any_record(spark, load)
 
 
 def ingest_rows(orders: DataFrame, raw_path: str, source: str = INLINE_SOURCE) -> int:
@@ -57,9 +89,10 @@ def ingest_rows(orders: DataFrame, raw_path: str, source: str = INLINE_SOURCE) -
 def ingest_json(spark: SparkSession, landing_path: str, raw_path: str, quarantine_path: str) -> LoadCounts:
     """Replace the raw zone with the landing folder's JSON lines, and the quarantine with its broken lines."""
     require_apart(spark, landing_path, raw_path, quarantine_path)
-    lines = read_lines(spark, landing_path)
-    loaded = _replace_raw(with_audit_columns(orders_in_lines(lines)), raw_path)
-    quarantined = broken_lines(spark, quarantine_path).replace(lines_without_object(lines))
+    parsed, is_broken = materialize(parse_lines(read_lines(spark, landing_path))), F.col("broken_line").isNotNull()
+    loaded = _replace_raw(with_audit_columns(parsed.where(~is_broken)), raw_path)
+    broken = parsed.where(is_broken).withColumnRenamed("broken_line", "line")
+    quarantined = broken_lines(spark, quarantine_path).replace(broken)
     log.info("quarantined %d lines in %s", quarantined, quarantine_path)
     return LoadCounts(loaded, quarantined)
 
@@ -72,15 +105,18 @@ def broken_lines(spark: SparkSession, path: str) -> Dataset:
 def ingest_by_header(spark: SparkSession, landing_path: str, records_path: str) -> LoadCounts:
     """Load CSV files whose columns have drifted, as text, setting ragged records aside.
 
-    One pass writes both ``outcome=loaded`` and ``outcome=quarantined`` below ``records_path``.
+    One write makes both ``outcome=loaded`` and ``outcome=quarantined`` below ``records_path``.
     """
     require_apart(spark, landing_path, records_path)
-    records = matched_records(spark, records_path)
-    counts = records.replace_and_count(
-        with_audit_columns(records_by_header(read_whole_files(spark, landing_path))),
-        loaded=F.col("outcome") == LOADED,
-        quarantined=F.col("outcome") == QUARANTINED,
-    )
+
+    def load() -> dict[str, int]:
+        return matched_records(spark, records_path).replace_and_count(
+            with_audit_columns(set_ragged_aside(_read_by_header(spark, landing_path))),
+            loaded=F.col("outcome") == LOADED,
+            quarantined=F.col("outcome") == QUARANTINED,
+        )
+
+    counts = with_room_for_any_record(spark, load)
     log.info("loaded %(loaded)d records and quarantined %(quarantined)d", counts)
     return LoadCounts(**counts)
 
@@ -93,18 +129,24 @@ def matched_records(spark: SparkSession, path: str) -> Dataset:
 def append_new_files(delivery: DataFrame, raw_path: str) -> DataFrame:
     """Add the delivery's rows to their dates, except those of files that the zone already has.
 
-    No stored file is touched, and offering a delivery again adds nothing. Returns the added rows.
+    The zone's ledger tells which those are, so the cost follows the delivery, not the zone. No stored file
+    is touched, and offering a delivery again adds nothing. Returns the added rows.
     """
     zone = RawZone(delivery.sparkSession, raw_path)
-    # A stopped append may have moved in only some of a file's rows.
-    zone.finish_pending()
-    offered, loaded = (rows.select("_source_file").distinct() for rows in (delivery, zone.read_or_empty()))
+    offered, loaded = (rows.select("_source_file").distinct() for rows in (delivery, update_ledger(zone)))
     new_files = Lookup(offered.join(loaded, "_source_file", "left_anti"), ["_source_file"])
     added = new_files.join_onto(delivery, "left_semi")
-    log.info("added %d rows to %s", 0 if new_files.is_empty else zone.append(added), raw_path)
+    if not new_files.is_empty:
+        log.info("added %d rows to %s", zone.append(added), raw_path)
+        update_ledger(zone)
     return added
 
 
+def _read_by_header(spark: SparkSession, landing_path: str, feed_folders: bool = False) -> DataFrame:
+    headers = read_csv_headers(spark, landing_path, feed_folders)
+    return records_by_header(read_csv_records(spark, landing_path, feed_folders), headers)
+
+
 def _replace_raw(rows: DataFrame, raw_path: str) -> int:
     row_count = RawZone(rows.sparkSession, raw_path).replace(rows)
     log.info("ingested %d rows into %s", row_count, raw_path)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import sum_or_zero
+from ordermill.functions.text import parent_folder
+from ordermill.sources.storage import Storage
 from ordermill.sources.zones import RawZone
 
 
@@ -23,3 +25,16 @@ def raw_inventory(spark: SparkSession, raw_path: str) -> DataFrame:
         F.count_distinct("_ingested_at").alias("load_count"),
         F.count_distinct("data_file").alias("data_files"),
     )
+
+
+def source_inventory(spark: SparkSession, raw_path: str, landing_path: str) -> DataFrame:
+    """Per source file of a zone that was loaded with feed folders, its place below the landing folder and its rows."""
+    landing = Storage(spark, landing_path).qualified(landing_path).rstrip("/") + "/"
+    files = RawZone(spark, raw_path).read().groupBy("_source_file").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        sum_or_zero("quantity").alias("total_quantity"),
+    )
+    path = F.col("_source_file")
+    below = F.when(path.startswith(landing), F.substr(path, F.lit(len(landing) + 1))).otherwise(path)
+    return files.select(below.alias("source_path"), parent_folder(below).alias("feed_folder"), *files.columns[1:])

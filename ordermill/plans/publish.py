@@ -13,11 +13,14 @@ from ordermill.functions.rows import stack
 from ordermill.session import side_by_side
 from ordermill.sources.catalog import create_database, register_external_table, table_name
 from ordermill.sources.datasets import Dataset
-from ordermill.sources.storage import require_apart
+from ordermill.sources.storage import Storage, require_apart
 from ordermill.sources.zones import ValidatedZone
 
 log = logging.getLogger(__name__)
 
+# The published tables, each with the column that holds its revenue.
+_REVENUE_COLUMNS = {"orders": "revenue", "customer_summary": "total_revenue", "category_summary": "total_revenue"}
+
 
 def publish_curated(spark: SparkSession, validated_path: str, curated_path: str, database: str) -> dict[str, int]:
     """Copy each validated dataset, unpartitioned, to the curated zone and register it as an external table.
@@ -36,12 +39,30 @@ def publish_curated(spark: SparkSession, validated_path: str, curated_path: str,
         log.info("published %s.%s with %d rows", database, table, row_count)
         return row_count
 
-    return dict(zip(inputs, side_by_side(spark, [partial(publish, table) for table in inputs])))
+    row_counts = dict(zip(inputs, side_by_side(spark, [partial(publish, table) for table in inputs])))
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("this catalog ends with the session; later ones get the tables by reopening %s", curated_path)
+    return row_counts
+
+
+def reopen_curated(spark: SparkSession, curated_path: str, database: str) -> None:
+    """Make published tables known by name again, from their files alone.
+
+    Nothing is written, and doing it twice changes nothing. If a table is missing or half-written, none is registered.
+    """
+    paths = {table: f"{curated_path}/{table}" for table in _REVENUE_COLUMNS}
+    storage = Storage(spark, curated_path)
+    for table, path in paths.items():
+        if not storage.exists(f"{path}/_SUCCESS"):
+            raise FileNotFoundError(f"{table} has not been published to {curated_path}")
+    schemas = side_by_side(spark, [lambda path=path: spark.read.parquet(path).schema for path in paths.values()])
+    create_database(spark, database)
+    for (table, path), schema in zip(paths.items(), schemas):
+        register_external_table(Dataset(spark, path, schema), database, table)
 
 
 def measure_published(spark: SparkSession, database: str) -> DataFrame:
     """Rows, months and revenue of each table as SQL users see it. The three revenues should be equal."""
-    revenue_columns = {"orders": "revenue", "customer_summary": "total_revenue", "category_summary": "total_revenue"}
     return stack(
         *(
             spark.table(table_name(database, table)).agg(
@@ -50,6 +71,16 @@ def measure_published(spark: SparkSession, database: str) -> DataFrame:
                 F.count_distinct("order_month").alias("month_count"),
                 sum_or_zero(revenue).alias("total_revenue"),
             )
-            for table, revenue in revenue_columns.items()
+            for table, revenue in _REVENUE_COLUMNS.items()
         )
     )
+
+
+def measure_published_months(spark: SparkSession, database: str) -> DataFrame:
+    """Rows and revenue of each table and month, asked in SQL by the tables' names."""
+    per_table = (
+        f"""SELECT '{table}' AS table_name, order_month, count(*) AS row_count, sum({revenue}) AS total_revenue
+            FROM {table_name(database, table)} GROUP BY order_month"""
+        for table, revenue in _REVENUE_COLUMNS.items()
+    )
+    return spark.sql(" UNION ALL ".join(per_table))

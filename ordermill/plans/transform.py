@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import month_of_text
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import stack
 from ordermill.functions.text import is_among
@@ -36,7 +37,9 @@ def transform_raw(spark: SparkSession, raw_path: str, validated_path: str) -> Tr
     Raw rows are read and cleaned once; the summaries come from the few stored columns that they need.
     """
     require_apart(spark, raw_path, validated_path)
-    raw, zone = RawZone(spark, raw_path).read_as_found(), ValidatedZone(spark, validated_path)
+    raw = RawZone(spark, raw_path).read_as_found()
+    # A task that reads one large file sees one date. Small files are packed by size, whatever their months.
+    zone = ValidatedZone(spark, validated_path, gather_months=len(raw.inputFiles()) > 2 * raw.rdd.getNumPartitions())
     counts = TransformCounts(*side_by_side(spark, [raw.count, lambda: zone.orders.replace(prepare_orders(raw))]))
     rebuild_summaries(spark, validated_path)
     log.info("kept %d of %d rows in %s", counts.rows_out, counts.rows_in, validated_path)
@@ -64,6 +67,19 @@ def refresh_months(delivery: DataFrame, validated_path: str, delivery_id: str) -
     return months
 
 
+def rebuild_months(spark: SparkSession, raw_path: str, validated_path: str, months: Collection[str | None]) -> None:
+    """Make these months of the validated zone match the raw zone again, also those that have no rows left."""
+    raw = RawZone(spark, raw_path).read_folders(is_among(month_of_text(F.col("order_date")), months))
+    zone, touched = ValidatedZone(spark, validated_path), is_among(F.col("order_month"), months)
+
+    def replace_months(dataset: Dataset, rows: DataFrame) -> int:
+        with dataset.retiring_unwritten(touched):
+            return dataset.replace_partitions(rows)
+
+    replace_months(zone.orders, prepare_orders(raw))
+    _summarize(zone, zone.orders.read_or_empty().where(touched), replace_months)
+
+
 def _summarize(zone: ValidatedZone, orders: DataFrame, write: Callable[[Dataset, DataFrame], int]) -> None:
     side_by_side(
         orders.sparkSession,

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import utc_month
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import Lookup, lookup_join
 from ordermill.operators.versions import latest_versions, newer_versions
-from ordermill.schema import RAW_COLUMNS, RAW_SCHEMA, STRING, struct_of
+from ordermill.schema import INT, RAW_COLUMNS, RAW_SCHEMA, STRING, struct_of
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = struct_of(RAW_SCHEMA, change_kind=STRING, changed_by=STRING, first_load_month=STRING)
+_SCHEMA = struct_of(RAW_SCHEMA, change_kind=STRING, changed_by=STRING, revision=INT, first_load_month=STRING)
 
 
 @dataclass(frozen=True)
@@ -29,51 +29,72 @@ class MergeCounts:
 
 
 class CurrentOrders:
-    """The current version of every order, filed under the month in which the order entered the table.
+    """The current version of every order, at a cost that follows the delivery and not the table.
 
-    That month never changes, not even when the order date is corrected. So an order is never in two
-    folders, and as corrections concern recent orders, a merge leaves most of the table alone.
+    A merge appends only the rows that changed, each with the next ``revision`` of its order, and reading
+    hides the revision before it. ``purge`` drops the hidden rows when there is time. Files are sorted by id,
+    so finding a delivery's orders skips nearly all of them. An order stays in the folder of the month in which
+    it entered the table, even when its date is corrected.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Dataset(spark, path, _SCHEMA, ["first_load_month"])
+        self.revisions = Dataset(spark, path, _SCHEMA, ["first_load_month"], sort_by=["order_id"])
 
     def read(self) -> DataFrame:
         """One row per order, with the columns of the raw zone."""
-        return self._table.read_or_empty().select(*RAW_COLUMNS)
+        return self._current().select(*RAW_COLUMNS)
 
     def read_changes(self, delivery_id: str) -> DataFrame:
         """All orders, with a ``change_kind`` of 'inserted', 'updated' or 'kept' by the latest delivery."""
         kind = F.when(F.col("changed_by") == delivery_id, F.col("change_kind")).otherwise("kept")
-        return self._table.read_or_empty().select(*RAW_COLUMNS, kind.alias("change_kind"))
+        return self._current().select(*RAW_COLUMNS, kind.alias("change_kind"))
 
     def load(self, raw: DataFrame, delivery_id: str = "initial") -> int:
         """Replace the table with the current versions in ``raw``, and return their number."""
-        return self._table.replace(_filed(latest_versions(raw), delivery_id, stored_month=F.lit(None)))
+        return self.revisions.replace(_filed(latest_versions(raw), delivery_id, F.lit(None).cast(_SCHEMA)))
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> MergeCounts:
         """Add new orders and replace those with a newer version. A repeated merge finds nothing newer."""
-        self._table.finish_pending()
-        stored = self._table.read_or_empty()
+        changes, counts = self.find_changes(delivery, delivery_id)
+        if counts.inserted or counts.updated:
+            self.revisions.append(changes)
+        log.info("%s: inserted %d and updated %d orders", delivery_id, counts.inserted, counts.updated)
+        return counts
+
+    def find_changes(self, delivery: DataFrame, delivery_id: str) -> tuple[DataFrame, MergeCounts]:
+        """The rows that a merge would append, each with the stored row that it has ``replaced``, if any."""
+        self.revisions.finish_pending()
         changes, found = materialize_and_measure(
-            _filed(newer_versions(delivery, stored, "first_load_month"), delivery_id, F.col("replaced_in")),
+            _filed(newer_versions(delivery, self.revisions.read_or_empty()), delivery_id, F.col("replaced")),
             inserted=F.count_if(F.col("change_kind") == "inserted"),
             updated=F.count_if(F.col("change_kind") == "updated"),
-            months=F.array_join(F.collect_set("first_load_month"), " "),
         )
-        if months := found["months"].split():
-            neighbours = stored.where(F.col("first_load_month").isin(months))
-            updated_ids = changes.where(F.col("change_kind") == "updated").select("order_id")
-            unchanged = lookup_join(neighbours, updated_ids, ["order_id"], "left_anti")
-            self._table.rewrite_partitions(unchanged.unionByName(changes))
-        log.info("%s: inserted %d and updated %d orders", delivery_id, found["inserted"], found["updated"])
-        return MergeCounts(found["inserted"], found["updated"])
-
-
-def _filed(versions: DataFrame, delivery_id: str, stored_month: Column) -> DataFrame:
-    return versions.select(
-        *RAW_COLUMNS,
-        F.when(stored_month.isNull(), "inserted").otherwise("updated").alias("change_kind"),
-        F.lit(delivery_id).alias("changed_by"),
-        F.coalesce(stored_month, utc_month(F.col("_ingested_at")), F.lit("unknown")).alias("first_load_month"),
+        return changes, MergeCounts(**found)
+
+    def purge(self) -> int:
+        """Rewrite the months that hold hidden rows without them, and return the number of rows written."""
+        self.revisions.finish_pending()
+        months = Lookup(self._corrections().select("first_load_month").distinct(), ["first_load_month"])
+        if months.is_empty:
+            return 0
+        current = months.join_onto(self._current(), "left_semi")
+        return self.revisions.rewrite_partitions(current.withColumn("revision", F.lit(0)))
+
+    def _corrections(self) -> DataFrame:
+        return self.revisions.read_or_empty().where(F.col("revision") > 0)
+
+    def _current(self) -> DataFrame:
+        hidden = self._corrections().select("order_id", (F.col("revision") - 1).alias("revision"))
+        return lookup_join(self.revisions.read_or_empty(), hidden, ["order_id", "revision"], "left_anti")
+
+
+def _filed(versions: DataFrame, delivery_id: str, replaced: Column) -> DataFrame:
+    load_month = F.coalesce(replaced["first_load_month"], utc_month(F.col("_ingested_at")), F.lit("unknown"))
+    return versions.withColumns(
+        {
+            "change_kind": F.when(replaced.isNull(), "inserted").otherwise("updated"),
+            "changed_by": F.lit(delivery_id),
+            "revision": F.coalesce(replaced["revision"] + 1, F.lit(0)),
+            "first_load_month": load_month,
+        }
     )

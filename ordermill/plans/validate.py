@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ordermill.functions.rows import named
-from ordermill.quality.evaluation import Verdict, evaluate
+from ordermill.quality.evaluation import RuleResult, Verdict, evaluate, rules_of_type
 from ordermill.quality.reports import RULE_REPORT_SCHEMA, rule_report
-from ordermill.quality.rules import Suite
+from ordermill.quality.rules import ColumnExists, Suite
 from ordermill.quality.screening import with_reasons
 from ordermill.quality.suites import FULL_SUITE
 from ordermill.schema import RAW_SCHEMA, STRING, TIMESTAMP, struct_of
+from ordermill.session import side_by_side
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.storage import require_apart
 from ordermill.sources.zones import RawZone
@@ -39,8 +42,16 @@ class ScreeningCounts:
 
 
 def validate_raw(spark: SparkSession, raw_path: str, suite: Suite = FULL_SUITE) -> Verdict:
-    """Pass or fail the raw zone as a whole. An empty zone or a missing column fails rules; neither raises."""
-    verdict = evaluate(RawZone(spark, raw_path).read_as_found(), suite)
+    """Pass or fail the raw zone as a whole. An empty zone or a missing column fails rules; neither raises.
+
+    A column counts as missing if any one file lacks it. Those files are logged.
+    """
+    zone = RawZone(spark, raw_path)
+    required = {rule.column for rule in rules_of_type(suite, ColumnExists).values()}
+    verdict, lacking = side_by_side(
+        spark, [lambda: evaluate(zone.read_as_found(), suite), lambda: _files_lacking(zone, required)]
+    )
+    verdict = replace(verdict, results=tuple(_with_bad_files(result, lacking) for result in verdict.results))
     log.info("%s, %d rows: %d rules evaluated, %d passed, %d failed", raw_path, verdict.row_count, *verdict.tally)
     for failure in verdict.failures:
         extent = "" if failure.bad_rows is None else f" on {failure.bad_rows} rows"
@@ -48,6 +59,21 @@ def validate_raw(spark: SparkSession, raw_path: str, suite: Suite = FULL_SUITE)
     return verdict
 
 
+def _files_lacking(zone: RawZone, columns: Collection[str]) -> Counter[str]:
+    counts: Counter[str] = Counter()
+    for file, column in zone.missing_columns(columns).toLocalIterator() if columns else ():
+        log.warning("%s lacks the column %s", file, column)
+        counts[column] += 1
+    return counts
+
+
+def _with_bad_files(result: RuleResult, lacking: Counter[str]) -> RuleResult:
+    if not (isinstance(result.rule, ColumnExists) and result.passed):
+        return result
+    bad_files = lacking[result.rule.column]
+    return replace(result, outcome="failed" if bad_files else "passed", bad_files=bad_files)
+
+
 class ResultStore:
     """The results of validation runs, passed or not, with one folder per run id."""
 

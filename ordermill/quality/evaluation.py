@@ -25,11 +25,17 @@ class RuleResult:
     rule: Rule
     outcome: Literal["passed", "failed", "invalid"]
     bad_rows: int | None = None
+    bad_files: int | None = None
 
     @property
     def passed(self) -> bool:
         return self.outcome == "passed"
 
+    @property
+    def violations(self) -> int | None:
+        """How many rows break the rule, or how many files lack its column."""
+        return self.bad_files if self.bad_rows is None else self.bad_rows
+
 
 @dataclass(frozen=True)
 class Verdict:

@@ -21,6 +21,11 @@ def delta_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "delta_orders", RAW_SCHEMA)
 
 
+def resent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A delivery of whole files, many of which repeat or correct files that are loaded already."""
+    return read_table(spark, tables_dir, "resent_orders", RAW_SCHEMA)
+
+
 def source_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A typed export without audit columns."""
     return read_table(spark, tables_dir, "source_orders", ORDER_SCHEMA)

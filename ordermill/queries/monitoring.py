@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators import loads, prices
 from ordermill.quality.history import blocked_periods, failure_trend
 from ordermill.queries import sql_fragments as sql
-from ordermill.queries.inputs import delivery, delta_orders, history, raw_orders
+from ordermill.queries.inputs import delivery, history, raw_orders, resent_orders
 from ordermill.sources.tables import read_table
 
 
@@ -53,20 +53,11 @@ DAILY_LOAD_ANOMALIES_SQL = f"""
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which of the next delivery's files are loaded already, under the same name or another, changed or not."""
-    return loads.compare_files(delta_orders(spark, tables_dir), raw_orders(spark, tables_dir))
-
-
-_FILE_CONTENTS = f"SELECT _source_file, list_sort(list(({sql.ORDER_FIELDS}))) AS records FROM {{}} GROUP BY 1"
-REDELIVERED_FILES_SQL = f"""
-    WITH offered AS ({_FILE_CONTENTS.format("delta_orders")}), loaded AS ({_FILE_CONTENTS.format("raw_orders")})
-    SELECT _source_file, len(offered.records) AS row_count,
-           CASE WHEN offered.records IS NOT DISTINCT FROM namesake.records THEN 'resent'
-                WHEN namesake.records IS NOT NULL THEN 'rewritten'
-                WHEN EXISTS (FROM loaded WHERE loaded.records IS NOT DISTINCT FROM offered.records) THEN 'renamed'
-                ELSE 'new' END AS file_status
-    FROM offered LEFT JOIN loaded namesake USING (_source_file)
-"""
+    """Which files of the resent delivery are loaded already, under the same name or another, changed or not."""
+    return loads.compare_files(resent_orders(spark, tables_dir), raw_orders(spark, tables_dir))
+
+
+REDELIVERED_FILES_SQL = f"FROM {sql.file_statuses('resent_orders', 'raw_orders')}"
 
 
 def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

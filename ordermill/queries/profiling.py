@@ -22,7 +22,8 @@ def explore_orders_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log the whole first-look report on the raw orders, and return its one-row overview."""
     sections = explore(read_table(spark, tables_dir, "raw_orders"))
     sections["Overview"] = materialize(sections["Overview"])
-    log.info("raw_orders\n%s", render(sections))
+    for line in render(sections):
+        log.info("%s", line)
     return sections["Overview"]
 
 

@@ -126,5 +126,24 @@ def full_suite(table: str) -> str:
     )"""
 
 
+def as_stored(table: str) -> str:
+    """A table as the raw zone gives it back: with null for an empty date."""
+    return f"(SELECT * REPLACE (nullif(order_date, '') AS order_date) FROM {table})"
+
+
+def file_statuses(delivery: str, stored: str) -> str:
+    """The ``row_count`` and ``file_status`` of each delivered ``_source_file``, from its whole content."""
+    contents = f"SELECT _source_file, list_sort(list(({ORDER_FIELDS}))) AS records FROM {{}} GROUP BY 1"
+    return f"""(
+        WITH offered AS ({contents.format(delivery)}), loaded AS ({contents.format(stored)})
+        SELECT _source_file, len(offered.records) AS row_count,
+               CASE WHEN offered.records IS NOT DISTINCT FROM namesake.records THEN 'resent'
+                    WHEN namesake.records IS NOT NULL THEN 'rewritten'
+                    WHEN EXISTS (FROM loaded WHERE loaded.records IS NOT DISTINCT FROM offered.records) THEN 'renamed'
+                    ELSE 'new' END AS file_status
+        FROM offered LEFT JOIN loaded namesake USING (_source_file)
+    )"""
+
+
 HISTORY = prepared("raw_orders")
 DELIVERY = prepared("delta_orders")

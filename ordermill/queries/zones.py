@@ -11,11 +11,12 @@ from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import stack
 from ordermill.functions.text import empty_to_null, is_among
 from ordermill.plans.ingest import append_new_files, ingest_rows
-from ordermill.plans.publish import measure_published, publish_curated
+from ordermill.plans.publish import measure_published, measure_published_months, publish_curated, reopen_curated
+from ordermill.plans.reload import reload_files
 from ordermill.plans.transform import reconcile, refresh_months, transform_raw
 from ordermill.plans.upsert import CurrentOrders
 from ordermill.queries import sql_fragments as sql
-from ordermill.queries.inputs import delta_orders, raw_orders, source_orders
+from ordermill.queries.inputs import delta_orders, raw_orders, resent_orders, source_orders
 from ordermill.sources.catalog import scratch_database
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.tables import table_path
@@ -91,6 +92,26 @@ REFRESH_TOUCHED_MONTHS_SQL = f"""
 """
 
 
+def reload_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored category summary after a delivery that adds some files, rewrites some and repeats others."""
+    raw_path, validated_path = _raw_zone(spark, tables_dir).path, scratch_folder(spark, "validated")
+    transform_raw(spark, raw_path, validated_path)
+    reload_files(resent_orders(spark, tables_dir), raw_path, validated_path, "resent_orders")
+    return ValidatedZone(spark, validated_path).category_summary.read()
+
+
+RELOAD_CHANGED_FILES_SQL = f"""
+    WITH taken AS (
+        FROM {sql.file_statuses(sql.as_stored("resent_orders"), sql.as_stored("raw_orders"))}
+        WHERE file_status IN ('new', 'rewritten')
+    ), reloaded AS (
+        FROM raw_orders ANTI JOIN taken USING (_source_file)
+        UNION ALL FROM resent_orders SEMI JOIN taken USING (_source_file)
+    )
+    {sql.category_summary(sql.prepared("reloaded"))}
+"""
+
+
 def reconcile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month-by-month proof that a transform lost no row and no revenue."""
     return reconcile(spark, table_path(tables_dir, "raw_orders"), _validated_path(spark, tables_dir))
@@ -114,15 +135,33 @@ def publish_curated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         return measure_published(spark, database)
 
 
+_PUBLISHED_TABLES = {
+    "orders": f"SELECT order_month, revenue AS total_revenue FROM {sql.HISTORY}",
+    "customer_summary": sql.customer_summary(sql.HISTORY),
+    "category_summary": sql.category_summary(sql.HISTORY),
+}
 PUBLISH_CURATED_TABLES_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT order_month) AS month_count,
                coalesce(sum(total_revenue), 0) AS total_revenue
         FROM ({content})"""
-    for table, content in (
-        ("orders", f"SELECT order_month, revenue AS total_revenue FROM {sql.HISTORY}"),
-        ("customer_summary", sql.customer_summary(sql.HISTORY)),
-        ("category_summary", sql.category_summary(sql.HISTORY)),
-    )
+    for table, content in _PUBLISHED_TABLES.items()
+)
+
+
+def reopen_published_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three tables month by month, as a reader finds them after the publisher's catalog entries are gone."""
+    curated_path = scratch_folder(spark, "curated")
+    with scratch_database(spark) as database:
+        publish_curated(spark, _validated_path(spark, tables_dir), curated_path, database)
+    with scratch_database(spark, database):
+        reopen_curated(spark, curated_path, database)
+        return measure_published_months(spark, database)
+
+
+REOPEN_PUBLISHED_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, order_month, count(*) AS row_count, sum(total_revenue) AS total_revenue
+        FROM ({content}) GROUP BY order_month"""
+    for table, content in _PUBLISHED_TABLES.items()
 )
 
 

@@ -45,6 +45,8 @@ TEXT_ORDER_SCHEMA = struct_of(**dict.fromkeys(ORDER_COLUMNS, STRING))
 
 RAW_SCHEMA = struct_of(ORDER_SCHEMA, _ingested_at=TIMESTAMP, _source_file=STRING)
 RAW_COLUMNS = tuple(RAW_SCHEMA.names)
+# Rows that were read by header list here, with commas between, the order columns that their file lacked.
+ABSENT_COLUMNS = "_absent_columns"
 
 ENRICHED_SCHEMA = struct_of(ORDER_SCHEMA, revenue=DOUBLE, order_month=STRING, order_year=INT)
 

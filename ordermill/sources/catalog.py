@@ -56,14 +56,16 @@ def temporary_view(rows: DataFrame, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_database(spark: SparkSession) -> Iterator[str]:
+def scratch_database(spark: SparkSession, name: str | None = None) -> Iterator[str]:
     """A new database for a trial run. It leaves the catalog after the block; external tables' files stay."""
-    database = _unique_name("ordermill")
+    database = name or _unique_name("ordermill")
+    if spark.catalog.databaseExists(quote_name(database)):
+        raise ValueError(f"the database {database} exists already")
     create_database(spark, database, scratch_folder(spark, "database"))
     try:
         yield database
     finally:
-        spark.sql(f"DROP DATABASE {database} CASCADE")
+        spark.sql(f"DROP DATABASE {quote_name(database)} CASCADE")
 
 
 def _unique_name(label: str) -> str:

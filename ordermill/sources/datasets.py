@@ -10,15 +10,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.session import many_files_tuning, overriding, preferring
+from ordermill.functions.text import parent_folder
+from ordermill.session import many_files_tuning, overriding, preferring, side_by_side
 from ordermill.sources.landing import file_stream_options
+from ordermill.sources.scratch import materialize
 from ordermill.sources.storage import Storage
 from ordermill.sources.tables import literal_table
 
@@ -39,7 +41,8 @@ class Dataset:
 
     To avoid small files, a write first brings together the rows that agree on ``cluster_by``, by
     default the partition columns; a large group is still split over many tasks. Pass ``()`` to spare
-    that shuffle where each task sees only a few partitions anyway.
+    that shuffle where each task sees only a few partitions anyway. With ``sort_by``, files instead hold
+    sorted ranges of those columns, so that a search for some values can skip most of them.
     """
 
     def __init__(
@@ -49,12 +52,14 @@ class Dataset:
         schema: StructType,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.cluster_by = self.partition_by if cluster_by is None else tuple(cluster_by)
+        self.sort_by = tuple(sort_by)
 
     def exists(self) -> bool:
         return self._storage.exists(self.path)
@@ -77,13 +82,13 @@ class Dataset:
             return self._from_stored(reader.parquet(self.path))
 
     def data_files(self) -> DataFrame:
-        """One row per data file, from the listing alone: its ``path``, its ``length`` and its partition."""
+        """One row per data file, from the listing alone: its ``path``, ``length``, ``written_at`` and partition."""
         with self._listing():
             files = self.spark.read.format("binaryFile").load(self.path)
         # Without any file there are no folders to learn the partition columns from.
         partition = {name: F.col(name) if name in files.columns else F.lit(None) for name in self.partition_by}
         typed = (value.cast(self.schema[name].dataType).alias(name) for name, value in partition.items())
-        return files.select("path", "length", *typed)
+        return files.select("path", "length", F.col("modificationTime").alias("written_at"), *typed)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole dataset, and return their number."""
@@ -117,6 +122,20 @@ class Dataset:
         stage.remove()
         return row_count
 
+    @contextmanager
+    def retiring_unwritten(self, partitions: Column) -> Iterator[None]:
+        """Empty those of the ``partitions`` that the block does not replace, because they have no rows left.
+
+        Their folders are kept below ``_retired``, where readers do not look.
+        """
+        before = materialize(self.data_files().where(partitions).select("path")) if self.exists() else None
+        yield
+        if before is not None:
+            unwritten = self.data_files().where(partitions).join(before, "path", "left_semi")
+            for (folder,) in unwritten.select(parent_folder(F.col("path"))).distinct().collect():
+                shelf = self._storage.new_folder(f"{self.path}/_retired", "partition")
+                self._storage.move(folder, f"{shelf.path}/files")
+
     def append(self, rows: DataFrame, change_id: str | None = None) -> int:
         """Add ``rows`` as new files and return their number. A ``change_id`` is applied only once."""
         change_id = change_id or uuid.uuid4().hex
@@ -149,21 +168,22 @@ class Dataset:
     def _finish(self, change: str) -> None:
         stage = f"{self._pending}/{change}"
         if change.startswith(_APPEND):
-            self._move_files(stage, self.path)
+            # On an object store each move is a copy that the store makes, so many are asked for at once.
+            side_by_side(self.spark, [partial(self._storage.move, *move) for move in self._moves(stage, self.path)])
         else:
             self._write(self.spark.read.parquet(stage), self.path, "dynamic")
         self._storage.make_folder(self._applied)
         self._storage.move(stage, f"{self._applied}/{change}")
 
-    def _move_files(self, source: str, target: str, depth: int = 0) -> None:
-        """Move the data below ``source`` to the same places below ``target``. File names are unique."""
+    def _moves(self, source: str, target: str, depth: int = 0) -> Iterator[tuple[str, str]]:
+        """The moves that take the data below ``source`` to the same places below ``target``. File names are unique."""
         present = set(self._storage.names_in(target)) if depth < len(self.partition_by) else set()
         for name in self._storage.names_in(source):
             is_partition = "=" in name
             if is_partition and name in present:
-                self._move_files(f"{source}/{name}", f"{target}/{name}", depth + 1)
+                yield from self._moves(f"{source}/{name}", f"{target}/{name}", depth + 1)
             elif is_partition or not name.startswith(("_", ".")):
-                self._storage.move(f"{source}/{name}", f"{target}/{name}")
+                yield f"{source}/{name}", f"{target}/{name}"
 
     def _write(self, stored: DataFrame, path: str, overwrite_mode: str) -> int:
         return self._write_and_count(stored, path, overwrite_mode, {"rows": F.lit(True)})["rows"]
@@ -173,6 +193,9 @@ class Dataset:
     ) -> dict[str, int]:
         if FILE_NUMBER in stored.columns:
             stored = stored.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        elif self.sort_by:
+            order = (*self.partition_by, *self.sort_by)
+            stored = stored.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.cluster_by:
             stored = stored.hint("rebalance", *self.cluster_by)
         # Counted after the shuffle: a task of the final stage reports once, however often it ran.

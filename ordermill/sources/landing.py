@@ -1,33 +1,53 @@
-"""Reading the files that feeds drop into the landing folder. Every row names its ``_source_file``."""
+"""Reading the files that feeds drop into the landing folder. Every row names its ``_source_file``.
+
+That is the file's name. With ``feed_folders``, subfolders are read too and it is the file's full path.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
+from ordermill.functions.csv_text import field_at, quote_field
 from ordermill.functions.text import empty_to_null
-from ordermill.schema import ORDER_COLUMNS, TEXT_ORDER_SCHEMA
+from ordermill.schema import ORDER_COLUMNS, STRING, struct_of
+from ordermill.session import overriding
+
+T = TypeVar("T")
+
+# Spark's reader sets aside a slot per possible field for every file, so the room for fields starts modest.
+FIELD_ROOM_SETTING = "spark.ordermill.csvFieldRoom"
+_DEFAULT_FIELD_ROOM = 65_536
 
 # RFC 4180. Left to detect line ends, the reader rewrites a quoted CRLF and misreads files that mix
 # both kinds. So records end at LF, an empty CRLF line is skipped as if it were a comment, and
-# `_without_line_end` takes the CR off a record's last field.
+# `_exact_fields` takes the CR off a record's last field.
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n", "comment": "\r"}
+# The reader hands over a record's own text whenever it has more or fewer fields than the schema.
+_RECORD = "_record"
+_RECORD_OPTIONS = {"columnNameOfCorruptRecord": _RECORD, "columnPruning": "false"}
 
 
-def read_order_csv(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
+def read_order_csv(spark: SparkSession, path: str, split_files: bool = False, feed_folders: bool = False) -> DataFrame:
     """The seven order fields of every record, by position and as text.
 
     Each file is streamed by one task. ``split_files`` lets many tasks share a large file, and is only
     for feeds that never put a line break inside a field.
     """
-    reader = spark.read.schema(TEXT_ORDER_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", not split_files)
-    return _order_fields(reader.csv(path))
+    reader = spark.read.schema(_field_schema(ORDER_COLUMNS)).options(**_csv_options(spark))
+    records = reader.csv(path, multiLine=not split_files, recursiveFileLookup=feed_folders)
+    return records.select(*_exact_fields(ORDER_COLUMNS), _source_file(feed_folders))
 
 
 def stream_order_csv(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """``read_order_csv`` as a stream of the files that are new. Files must not change once they landed."""
-    reader = spark.readStream.schema(TEXT_ORDER_SCHEMA).options(**_CSV_OPTIONS)
-    return _order_fields(reader.options(**file_stream_options(max_files_per_batch)).csv(path))
+    reader = spark.readStream.schema(_field_schema(ORDER_COLUMNS)).options(**_csv_options(spark))
+    records = reader.options(**file_stream_options(max_files_per_batch)).csv(path)
+    return records.select(*_exact_fields(ORDER_COLUMNS), _source_file())
 
 
 def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
@@ -36,14 +56,30 @@ def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d"} | batch_limit
 
 
+def read_csv_records(spark: SparkSession, path: str, feed_folders: bool = False) -> DataFrame:
+    """The text of every ``record`` after a file's header. Files are streamed, so they may be of any size."""
+    return _record_texts(spark, path, feed_folders, skip_header=True)
+
+
+def read_csv_headers(spark: SparkSession, path: str, feed_folders: bool = False) -> DataFrame:
+    """The text of each file's ``header`` and its number of ``records``, the header included."""
+    numbered = _record_texts(spark, path, feed_folders).withColumn("place", F.monotonically_increasing_id())
+    return numbered.groupBy("_source_file").agg(
+        F.min_by("record", "place").alias("header"), F.count("*").alias("records")
+    )
+
+
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV of unknown layout, for a first look. Inference reads the files twice and drops leading zeros."""
-    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
+    schema = spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"').schema
+    places = [f"field_{place}" for place in range(len(schema))]
+    texts = spark.read.schema(_field_schema(places)).options(**_csv_options(spark)).csv(path)
 
+    def typed(text: Column, kind: DataType) -> Column:
+        return text if kind == STRING else F.from_csv(text, f"value {kind.simpleString()}").value
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, with its ``file_text``. A file must fit in a task's memory."""
-    return spark.read.text(path, wholetext=True).select(_source_file(), F.col("value").alias("file_text"))
+    fields = (typed(text, field.dataType) for text, field in zip(_exact_fields(places), schema))
+    return texts.select(*fields).toDF(*schema.names)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,19 +87,60 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(_source_file(), F.col("value").alias("line"))
 
 
-def _order_fields(records: DataFrame) -> DataFrame:
-    fields = [F.col(name) for name in ORDER_COLUMNS]
-    trimmed = (_without_line_end(field, fields[index + 1 :]) for index, field in enumerate(fields))
-    return records.select(*(field.alias(name) for name, field in zip(ORDER_COLUMNS, trimmed)), _source_file())
+def with_room_for_any_record(spark: SparkSession, load: Callable[[], T]) -> T:
+    """Run a load of CSV files, and again with more room each time that a record has too many fields."""
+    room = _field_room(spark)
+    try:
+        return load()
+    except Exception as error:
+        if f"Index {room} out of bounds for length {room}" not in str(error):
+            raise
+    with overriding(spark, {FIELD_ROOM_SETTING: 16 * room}):
+        return with_room_for_any_record(spark, load)
+
+
+def _field_room(spark: SparkSession) -> int:
+    return int(spark.conf.get(FIELD_ROOM_SETTING, str(_DEFAULT_FIELD_ROOM)))
+
+
+def _csv_options(spark: SparkSession) -> dict[str, str]:
+    return _CSV_OPTIONS | _RECORD_OPTIONS | {"maxColumns": str(_field_room(spark))}
+
+
+def _field_schema(names: Sequence[str]) -> StructType:
+    """With one spare field, every record that ends in one of ``names`` comes with its text."""
+    return struct_of(**dict.fromkeys([*names, "_spare", _RECORD], STRING))
+
+
+def _exact_fields(names: Sequence[str]) -> list[Column]:
+    """The fields without the CR of a line end. Only the record's text tells that from a quoted CR."""
+    record = F.col(_RECORD)
+
+    def exact(place: int, field: Column) -> Column:
+        return (
+            F.when(~field.endswith("\r") | record.isNull(), field)
+            .when(record.contains('\r"'), empty_to_null(field_at(record, place)))
+            .otherwise(empty_to_null(_without_last_character(field)))
+        )
+
+    return [exact(place, F.col(name)).alias(name) for place, name in enumerate(names)]
+
+
+def _record_texts(spark: SparkSession, path: str, feed_folders: bool, skip_header: bool = False) -> DataFrame:
+    reader = spark.read.schema(_field_schema([])).options(**_csv_options(spark))
+    # A record of a single field comes without its text, so a CR at its end is always taken for the line end.
+    only = F.coalesce("_spare", F.lit(""))
+    rebuilt = quote_field(F.when(only.endswith("\r"), _without_last_character(only)).otherwise(only))
+    records = reader.csv(path, header=skip_header, recursiveFileLookup=feed_folders)
+    return records.select(_source_file(feed_folders), F.coalesce(_RECORD, rebuilt).alias("record"))
 
 
-def _without_line_end(field: Column, later_fields: list[Column]) -> Column:
-    ends_record = field.endswith("\r") & F.coalesce(*later_fields, F.lit(None)).isNull()
-    return F.when(ends_record, empty_to_null(F.left(field, F.length(field) - 1))).otherwise(field)
+def _without_last_character(text: Column) -> Column:
+    return F.left(text, F.length(text) - 1)
 
 
-def _source_file() -> Column:
-    """The file's name without folders. Spark reports it percent-encoded."""
-    name = F.col("_metadata.file_name")
+def _source_file(full_path: bool = False) -> Column:
+    """Spark reports names and paths percent-encoded."""
+    name = F.col("_metadata.file_path" if full_path else "_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name).alias("_source_file")

@@ -31,6 +31,11 @@ class SnapshotTable:
         latest = self._latest()
         return literal_table(self.spark, [], self.schema) if latest is None else self._slots[latest[1]].read()
 
+    def version(self) -> int | None:
+        """The number of the latest complete version, if there is one."""
+        latest = self._latest()
+        return None if latest is None else latest[0]
+
     def has_version(self, version: int) -> bool:
         """Whether this version, or a later one, has been published."""
         latest = self._latest()

@@ -29,6 +29,16 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
 
+    def has_only_subfolders(self, folder: str) -> bool:
+        """Whether ``folder`` holds folders but no file, not counting what Spark treats as hidden."""
+        found = False
+        for entry in self._files.listStatus(self._path(folder)) if self.exists(folder) else ():
+            if not entry.getPath().getName().startswith(("_", ".")):
+                if entry.isFile():
+                    return False
+                found = True
+        return found
+
     def touch(self, path: str) -> None:
         """Create an empty marker file, and the folders above it."""
         self._files.create(self._path(path), True).close()

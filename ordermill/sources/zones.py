@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ordermill.functions.dates import parse_day
-from ordermill.functions.text import column_named, empty_to_null, matches_whole
+from ordermill.functions.rows import as_rows
+from ordermill.functions.text import column_named, empty_to_null, matches_whole, names_where
 from ordermill.schema import (
+    ABSENT_COLUMNS,
     CATEGORY_SUMMARY_SCHEMA,
     CUSTOMER_SUMMARY_SCHEMA,
     ENRICHED_SCHEMA,
+    ORDER_COLUMNS,
     RAW_COLUMNS,
     RAW_SCHEMA,
     STRING,
@@ -51,7 +59,13 @@ class RawZone(Dataset):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, struct_of(RAW_SCHEMA, **{_UNFILED_DATE: STRING}), ["order_date"])
+        schema = struct_of(RAW_SCHEMA, **{_UNFILED_DATE: STRING, ABSENT_COLUMNS: STRING})
+        super().__init__(spark, path, schema, ["order_date"])
+
+    @staticmethod
+    def folder_of(date: Column) -> Column:
+        """The value of the folder in which rows of this ``order_date`` lie."""
+        return F.when(matches_whole(date, _FOLDER_SAFE_PATTERN), empty_to_null(date))
 
     def read_folders(self, condition: Column) -> DataFrame:
         """The rows of the folders whose ``order_date`` meets ``condition``; no other file is opened."""
@@ -61,46 +75,110 @@ class RawZone(Dataset):
         """The orders dated ``first`` through ``last``. Malformed dates never match."""
         return self.read_folders(parse_day(F.col("order_date")).between(first, last))
 
+    def read_written_since(self, instant: Column) -> DataFrame:
+        """The rows of the files written at or after ``instant``, each with its ``data_file``; no other is opened."""
+        recent = self._scan().where(F.col("_metadata.file_modification_time") >= instant)
+        return self._from_stored(recent.withColumn("data_file", data_file_key(F.col("_metadata.file_name"))))
+
     def read_as_found(self) -> DataFrame:
         """The zone with the columns and types that its files really have, for jobs that check them."""
-        try:
-            with self._listing():
-                stored = self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return self.read()
+        stored = self._scan_as_found()
         if "order_date" in stored.columns:
             stored = stored.withColumn("order_date", F.col("order_date").cast("string"))
         return self._from_stored(stored)
 
+    def missing_columns(self, columns: Collection[str]) -> DataFrame:
+        """Each ``file`` that lacks one of the ``columns`` that the zone as a whole has, with that ``column_name``.
+
+        That is a source file whose header did not name it, or a Parquet file that was written without it. The
+        latter shows by yielding a default that no row has, so other files are ruled out by their statistics.
+        """
+        found = self._scan_as_found().schema
+        in_folder_names = {name.partition("=")[0] for name in self._storage.names_in(self.path)}
+        probed = [field for field in found if field.name in set(columns) - in_folder_names]
+        marks = {field.name: mark for field in probed if (mark := _unheard_of_value(field.dataType)) is not None}
+        defaults = {name: {"EXISTS_DEFAULT": repr(mark)} for name, mark in marks.items()}
+        schema = StructType(
+            [StructField(field.name, field.dataType, True, defaults.get(field.name)) for field in found]
+        )
+        with self._listing():
+            stored = self.spark.read.schema(schema).parquet(self.path)
+
+        unwritten = {name: column_named(name) == mark for name, mark in marks.items()}
+        gaps = [(reduce(or_, unwritten.values(), F.lit(False)), F.col("_metadata.file_path"), names_where(unwritten))]
+        if ABSENT_COLUMNS in found.names:
+            gaps.append((F.col(ABSENT_COLUMNS).isNotNull(), F.col("_source_file"), F.split(ABSENT_COLUMNS, ",")))
+        lists = stored.where(reduce(or_, (has_gap for has_gap, _, _ in gaps)))
+        lists = lists.select(as_rows({"file": file, "names": names} for _, file, names in gaps)).distinct()
+        missing = lists.select("file", F.explode("names").alias("column_name"))
+        return missing.where(F.col("column_name").isin(list(columns)))
+
+    def replace_sources(self, without_them: Callable[[DataFrame], DataFrame], rows: DataFrame, folders: Column) -> None:
+        """Within the ``folders``, keep the rows that pass through ``without_them``, and add ``rows``."""
+        stored = self.as_stored()
+        stored.finish_pending()
+        with stored.retiring_unwritten(folders):
+            kept = without_them(stored.read_or_empty().where(folders))
+            stored.rewrite_partitions(kept.unionByName(self._to_stored(rows)))
+
     def as_stored(self) -> Dataset:
         """The same files without the handling of unusual dates, for jobs that only rearrange rows."""
         return Dataset(self.spark, self.path, self.schema, self.partition_by)
 
+    def _scan_as_found(self) -> DataFrame:
+        """The schema is one file's. If that lacks a column, the others are asked too."""
+        try:
+            with self._listing():
+                stored = self.spark.read.parquet(self.path)
+                if not set(ORDER_COLUMNS) <= set(stored.columns):
+                    stored = self.spark.read.parquet(self.path, mergeSchema=True)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self._scan()
+        return stored
+
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         date = F.col("order_date").cast("string")
-        is_safe = matches_whole(date, _FOLDER_SAFE_PATTERN)
-        filed = {"order_date": F.when(is_safe, empty_to_null(date)), _UNFILED_DATE: F.when(~is_safe, date)}
+        filed = {
+            "order_date": self.folder_of(date),
+            _UNFILED_DATE: F.when(~matches_whole(date, _FOLDER_SAFE_PATTERN), date),
+            ABSENT_COLUMNS: F.col(ABSENT_COLUMNS) if ABSENT_COLUMNS in rows.columns else F.lit(None),
+        }
         return super()._to_stored(rows.withColumns(filed))
 
     def _from_stored(self, stored: DataFrame) -> DataFrame:
         if _UNFILED_DATE in stored.columns:
-            stored = stored.withColumn("order_date", F.coalesce("order_date", _UNFILED_DATE)).drop(_UNFILED_DATE)
+            stored = stored.withColumn("order_date", F.coalesce("order_date", _UNFILED_DATE))
+        stored = stored.drop(_UNFILED_DATE, ABSENT_COLUMNS)
         declared = [name for name in RAW_COLUMNS if name in stored.columns]
         return stored.select(*declared, *(column_named(name) for name in stored.columns if name not in declared))
 
 
-def enriched_orders(spark: SparkSession, path: str, schema: StructType = ENRICHED_SCHEMA) -> Dataset:
-    """Clean orders by year and month. A task reads few months, so they are written without a shuffle."""
-    return Dataset(spark, path, schema, ["order_year", "order_month"], cluster_by=())
+def data_file_key(name: Column) -> Column:
+    """What tells a file of the raw zone from all others wherever the zone lies: its folder's value and its name."""
+    return F.concat_ws("/", "order_date", name)
+
+
+def _unheard_of_value(kind: DataType) -> str | int | None:
+    """A random value far from those of real orders; None for a type that no order column has."""
+    if isinstance(kind, StringType):
+        return f"\ufffd{uuid.uuid4().hex}"
+    return random.randrange(-(2**31), -(2**30)) if isinstance(kind, (IntegerType, LongType, DoubleType)) else None
+
+
+def enriched_orders(
+    spark: SparkSession, path: str, schema: StructType = ENRICHED_SCHEMA, gather_months: bool = True
+) -> Dataset:
+    """Clean orders by year and month. Without ``gather_months``, each task writes a file per month that it sees."""
+    return Dataset(spark, path, schema, ["order_year", "order_month"], cluster_by=None if gather_months else ())
 
 
 class ValidatedZone:
     """Clean, enriched orders and their two monthly summaries."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.orders = enriched_orders(spark, f"{path}/orders")
+    def __init__(self, spark: SparkSession, path: str, gather_months: bool = True):
+        self.orders = enriched_orders(spark, f"{path}/orders", gather_months=gather_months)
         self.customer_summary = Dataset(spark, f"{path}/customer_summary", CUSTOMER_SUMMARY_SCHEMA, ["order_month"])
         self.category_summary = Dataset(spark, f"{path}/category_summary", CATEGORY_SUMMARY_SCHEMA, ["order_month"])
 

@@ -2,86 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ordermill.functions.dates import utc_day
-from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import stack
 from ordermill.operators.cleaning import revenue, usable_rows
-from ordermill.operators.versions import latest_versions, newer_versions
-from ordermill.schema import BIGINT, DOUBLE, RAW_COLUMNS, RAW_SCHEMA, STRING, struct_of
+from ordermill.plans.upsert import CurrentOrders
+from ordermill.schema import BIGINT, INT, STRING, struct_of
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.snapshots import SnapshotTable
 from ordermill.streaming.runner import StreamRun
 
-# Revenue is added as decimals, so that taking an order out again leaves no rounding error behind.
-# An amount so absurd that it might overflow them is tallied apart, until it is corrected.
-_MONEY = DecimalType(38, 12)
-_ABSURD_REVENUE = 1e15
+# Every amount is split into a power of two, in steps of 24 bits, and decimal digits. Digits are summed per
+# power, so taking an order out again leaves no rounding error behind, however large or small it was.
+_MAGNITUDE_BITS = 24
+_LEAST_MAGNITUDE, _INFINITE_MAGNITUDE = -44, 43
+_DIGITS = DecimalType(38, 17)
 
-_TOTALS_SCHEMA = struct_of(
-    customer_id=STRING,
-    order_count=BIGINT,
-    total_quantity=BIGINT,
-    revenue=_MONEY,
-    absurd_orders=BIGINT,
-    absurd_revenue=DOUBLE,
-)
-_UPSERT_SCHEMA = struct_of(RAW_SCHEMA, replaced=RAW_SCHEMA, batch_id=BIGINT, logged_on=STRING)
+_KEYS = ("customer_id", "magnitude")
+_AMOUNTS = ("order_count", "total_quantity", "digits")
+_ENTRY_SCHEMA = struct_of(customer_id=STRING, magnitude=INT, order_count=BIGINT, total_quantity=BIGINT, digits=_DIGITS)
 
 
 class CustomerTotals:
     """Totals in which every order counts once, by its current version, and only if that version is clean.
 
-    Orders are upserted by appending: a batch logs each version that became current together with
-    the one it replaced, and rewrites no stored order. The totals then gain the one and lose the other.
+    A batch upserts its orders and stores what it changes for the customers that it touches; it reads and
+    writes nothing of the others. Once those changes have as many rows as the last snapshot of all totals,
+    they are folded into a new one. Reading therefore stays cheap, and on average a batch costs its own size.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._upserts = Dataset(spark, f"{path}/upserts", _UPSERT_SCHEMA, ["logged_on"], cluster_by=())
-        self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS_SCHEMA)
+        self._path = path
+        self._orders = CurrentOrders(spark, f"{path}/orders")
+        self._snapshots = SnapshotTable(spark, f"{path}/totals", _ENTRY_SCHEMA)
 
     def follow(self, raw: DataFrame, run: StreamRun) -> None:
         """Upsert each batch of a stream of raw orders, and adjust the totals by it."""
 
-        def next_version(batch: DataFrame, batch_id: int) -> DataFrame:
-            self._upsert(batch, batch_id, run.change_id(batch_id))
-            # Read back, because on a replay the log already has the batch and finds nothing newer in it.
-            return self._adjusted(self._upserts.read().where(F.col("batch_id") == batch_id))
+        def write(batch: DataFrame, batch_id: int) -> None:
+            change_id, changes = run.change_id(batch_id), self._changes()
+            upserts, _ = self._orders.find_changes(batch, change_id)
+            # The orders come last: until they are stored, a replay finds the same upserts again.
+            changes.append(_summed(_entries(upserts, 1), _entries(upserts.select("replaced.*"), -1)), change_id)
+            self._orders.revisions.append(upserts, change_id)
+            snapshot, since = self._snapshots.read(), changes.read()
+            if since.count() >= max(snapshot.count(), 1):
+                self._snapshots.publish(_summed(snapshot, since), batch_id)
 
-        run.publish_to(self._totals, raw, next_version)
+        run.for_each_batch(raw, write, lambda batch_id: self._orders.revisions.has_applied(run.change_id(batch_id)))
 
     def read(self) -> DataFrame:
         """Orders, units and revenue of every customer who has an order that counts."""
-        total = F.col("revenue").cast("double") + F.col("absurd_revenue")
-        return self._totals.read().select("customer_id", "order_count", "total_quantity", total.alias("total_revenue"))
+        entries = stack(self._snapshots.read(), self._changes().read_or_empty())
+        return _summed(entries.repartition("customer_id")).groupBy("customer_id").agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("total_quantity").alias("total_quantity"),
+            F.sum(F.col("digits").cast("double") * _unit(F.col("magnitude"))).alias("total_revenue"),
+        )
 
     def current_orders(self) -> DataFrame:
         """The current version of every order seen so far, clean or not."""
-        return latest_versions(self._upserts.read_or_empty()).select(*RAW_COLUMNS)
+        return self._orders.read()
 
-    def _upsert(self, batch: DataFrame, batch_id: int, change_id: str) -> None:
-        newer = newer_versions(batch, self._upserts.read_or_empty(), "logged_on")
-        labels = {"batch_id": F.lit(batch_id), "logged_on": utc_day(F.current_timestamp())}
-        self._upserts.append(newer.withColumns(labels), change_id)
-
-    def _adjusted(self, upserts: DataFrame) -> DataFrame:
-        entries = stack(self._totals.read(), _entries(upserts, 1), _entries(upserts.select("replaced.*"), -1))
-        totals = entries.groupBy("customer_id").agg(*(sum_or_zero(name).alias(name) for name in entries.columns[1:]))
-        absurd_revenue = F.when(F.col("absurd_orders") > 0, F.col("absurd_revenue")).otherwise(0.0)
-        return totals.where(F.col("order_count") > 0).withColumn("absurd_revenue", absurd_revenue)
+    def _changes(self) -> Dataset:
+        """What has changed since the latest snapshot."""
+        version = self._snapshots.version()
+        since = "start" if version is None else f"batch-{version}"
+        return Dataset(self._snapshots.spark, f"{self._path}/changes/since-{since}", _ENTRY_SCHEMA)
 
 
 def _entries(versions: DataFrame, sign: int) -> DataFrame:
     """What each clean version adds to its customer's totals or, with a ``sign`` of -1, takes from them."""
-    is_absurd = revenue() >= _ABSURD_REVENUE
+    steps = F.greatest(F.log2(revenue()) / _MAGNITUDE_BITS, F.lit(_LEAST_MAGNITUDE))
+    magnitude = F.floor(F.least(steps, F.lit(_INFINITE_MAGNITUDE))).cast("int")
     return usable_rows(versions).select(
         "customer_id",
+        magnitude.alias("magnitude"),
         F.lit(sign).alias("order_count"),
         (sign * F.col("quantity")).alias("total_quantity"),
-        F.when(~is_absurd, sign * revenue()).cast(_MONEY).alias("revenue"),
-        F.when(is_absurd, sign).alias("absurd_orders"),
-        F.when(is_absurd, sign * revenue()).alias("absurd_revenue"),
+        (sign * F.nanvl(revenue() / _unit(magnitude), F.lit(1.0))).cast(_DIGITS).alias("digits"),
     )
+
+
+def _summed(*entries: DataFrame) -> DataFrame:
+    sums = stack(*entries).groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    return sums.where(" OR ".join(f"{name} != 0" for name in _AMOUNTS))
+
+
+def _unit(magnitude: Column) -> Column:
+    return F.pow(2.0, magnitude * _MAGNITUDE_BITS)

@@ -33,6 +33,7 @@ _OUTCOME = struct_of(rule_kind=STRING, column_name=STRING, bad_rows=BIGINT, pass
 _SCHEMAS = {
     "raw_orders": RAW_SCHEMA,
     "delta_orders": RAW_SCHEMA,
+    "resent_orders": RAW_SCHEMA,
     "source_orders": ORDER_SCHEMA,
     "text_orders": TEXT_ORDER_SCHEMA,
     "landing_csv_files": _FILE_SCHEMA,
@@ -85,10 +86,19 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "landing_csv_files": _files([*_csv_texts(chance), "", "\n\r\n", "\ufeff", "order_id", '""\n""\n'], chance),
         "landing_json_files": _files([_json_text(chance) for _ in range(4)] + [""], chance),
         "validation_runs": _runs(chance),
+        "resent_orders": _resent_files(chance, raw),
     }
     return _write(folder, tables)
 
 
+def _resent_files(chance: random.Random, raw: list[dict]) -> list[dict]:
+    """One file as it was and again under another name, one with other rows, and a new one."""
+    unchanged, rewritten, *_ = sorted({row["_source_file"] for row in raw})
+    same = [row for row in raw if row["_source_file"] == unchanged]
+    renamed = [row | {"_source_file": "copy.csv"} for row in same]
+    return same[::-1] + renamed + awkward_orders(chance, 40, files=(rewritten, "new/c.csv"))
+
+
 def awkward_orders(chance: random.Random, count: int, files=("b.csv", "/c.csv", "x/y/d.csv", "x/y/e.csv")) -> list:
     """Orders with few different values, so that they collide, and a third of which are one row's copies."""
     rows = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -11,10 +12,12 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermill.operators.cleaning import prepare_orders
 from ordermill.operators.joins import BROADCAST_LIMIT_SETTING
 from ordermill.schema import ORDER_COLUMNS, RAW_SCHEMA
 from ordermill.sources.tables import literal_table
@@ -56,6 +59,12 @@ def orders_table(spark: SparkSession, orders: Iterable[dict], schema: StructType
     return literal_table(spark, [[row[name] for name in schema.names] for row in orders], schema)
 
 
+def sales(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    """Prepared orders of one unit, from rows of order id, customer, date, price and optionally category."""
+    names = ("order_id", "customer_id", "order_date", "unit_price", "category")
+    return prepare_orders(orders_table(spark, [order(quantity=1, **dict(zip(names, row))) for row in rows]))
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, rows, StructType.fromDDL(schema))
 
@@ -127,6 +136,30 @@ def data_files(folder: Path | str) -> dict[str, int]:
     }
 
 
+def rows_in_new_files(folder: Path, before: dict[str, int]) -> int:
+    """How many rows were written below ``folder`` since ``data_files`` gave ``before``."""
+    return sum(pq.read_metadata(folder / name).num_rows for name in data_files(folder).keys() - before.keys())
+
+
+@contextmanager
+def unreadable_rows(folder: Path) -> Iterator[None]:
+    """Inside the block, the files now below ``folder`` keep only their footers, so reading their rows fails."""
+    contents = {folder / name: (folder / name).read_bytes() for name in data_files(folder)}
+    times = {path: (path.stat().st_atime_ns, path.stat().st_mtime_ns) for path in contents}
+
+    def write(path: Path, content: bytes) -> None:
+        path.write_bytes(content)
+        os.utime(path, ns=times[path])
+
+    for path, content in contents.items():
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        write(path, content[:4] + b"\xff" * (footer - 4) + content[footer:])
+    yield
+    for path, content in contents.items():
+        write(path, content)
+
+
 def write_files(folder: Path, texts: dict[str, str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, text in texts.items():

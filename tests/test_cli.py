@@ -9,6 +9,7 @@ import pytest
 from ordermill.cli import main
 from ordermill.plans.upsert import CurrentOrders
 from ordermill.plans.validate import ResultStore
+from ordermill.queries.sales import category_monthly_summary
 from ordermill.sources.catalog import scratch_database
 from ordermill.sources.zones import RawZone
 from ordermill.streaming.first_sightings import LiveCategorySummary
@@ -78,9 +79,27 @@ def test_explore_prints_every_section(command, capsys):
         assert expected in report
 
 
+def test_reports_can_be_stored_as_tables(spark, command, tmp_path):
+    assert command("ingest @landing @raw") == command("explore @raw --output @report") == 0
+    assert command("inventory @raw --output @report") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report/rows_per_category.parquet")) == [("pets", 1), ("toys", 1)]
+    assert spark.read.parquet(f"{tmp_path}/report/dates.parquet").count() == 2
+
+
+def test_a_run_by_header_says_how_to_get_its_tables_back(spark, command, tmp_path, capsys, caplog):
+    with scratch_database(spark) as database:
+        assert command(f"run @ {database} --suite basic --by-header --feed-folders") == 0
+    assert "later ones get the tables by reopening" in caplog.text
+    with scratch_database(spark, database):
+        assert main(["sql", f"{tmp_path}/curated", database, f"SELECT sum(revenue) FROM {database}.orders"], spark) == 0
+        assert command(f"reopen @nowhere {database}") == 2
+    assert "8.0" in capsys.readouterr().out
+
+
 def test_a_query_is_shown_or_stored(spark, command, sample_dir, tmp_path, capsys):
     assert command(f"query sales.category_monthly_summary {sample_dir}") == 0
-    assert "only the first 50 rows" in capsys.readouterr().out
+    title, header, *rows = capsys.readouterr().out.strip().split("\n")
+    assert len(rows) == category_monthly_summary(spark, sample_dir).count() > 50
     assert command(f"query profiling.preview_orders {sample_dir} --output @preview") == 0
     preview = spark.read.parquet(f"{tmp_path}/preview")
     assert preview.count() == 5 and preview.exceptAll(spark.read.parquet(f"{sample_dir}/raw_orders.parquet")).isEmpty()

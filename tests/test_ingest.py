@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
+from ordermill.operators.json_lines import parse_lines
 from ordermill.operators.loads import compare_files
 from ordermill.plans import ingest
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, RAW_SCHEMA
@@ -13,7 +16,18 @@ from ordermill.sources.landing import read_inferred_csv, read_order_csv
 from ordermill.sources.storage import Storage
 from ordermill.sources.zones import RawZone
 from tests import plain_python
-from tests.support import assert_same_rows, csv_file, data_files, order, orders_table, rows_of, stop_at, write_files
+from tests.support import (
+    assert_same_rows,
+    at,
+    csv_file,
+    data_files,
+    order,
+    orders_table,
+    rows_of,
+    stop_at,
+    table,
+    write_files,
+)
 
 
 def landing_texts(tables_dir: str, extension: str) -> dict[str, str]:
@@ -51,6 +65,51 @@ def test_line_ends_may_be_mixed_and_quoted_ones_stay(spark, tmp_path):
     assert raw.first()["_source_file"] == "day 1+2%.csv"
 
 
+@pytest.mark.parametrize("by_header", [False, True])
+def test_any_mix_of_quotes_and_line_ends_arrives_as_python_reads_it(spark, tmp_path, by_header):
+    chance = random.Random(1)
+
+    def field() -> str:
+        value = "".join(chance.choices(["1", "é", " ", ",", '"', "\r", "\n", "\r\n", "\\"], k=chance.randrange(4)))
+        return '"' + value.replace('"', '""') + '"' if chance.random() < 0.3 or set(value) & set(',"\r\n') else value
+
+    ends = ["\n", "\r\n", "\r\n\r\n", "\n\n"]
+    records = (",".join(field() for _ in range(chance.randint(2, 9))) + chance.choice(ends) for _ in range(50_000))
+    text = csv_file() + "".join(records) + 'A\r\nA,C,P,d,1,2,"toys\r"'
+    ingest.ingest_csv(spark, write_files(tmp_path / "landing", {"a.csv": text}), f"{tmp_path}/raw", by_header=by_header)
+    assert_same_rows(RawZone(spark, f"{tmp_path}/raw").read().select(*ORDER_COLUMNS), plain_python.csv_orders(text))
+
+
+@pytest.mark.parametrize("mode", ["positional", "split_files", "by_header"])
+def test_a_record_may_have_any_number_of_surplus_fields(spark, tmp_path, mode):
+    records = (f"{width},C,P,d,1,2,toys" + ",x" * width for width in (21_000, 300_000))
+    landing = write_files(tmp_path / "landing", {"a.csv": csv_file(*records)})
+    ingest.ingest_csv(spark, landing, f"{tmp_path}/raw", mode == "split_files", mode == "by_header")
+    loaded = rows_of(RawZone(spark, f"{tmp_path}/raw").read(), "order_id", "category")
+    assert loaded == [("21000", "toys"), ("300000", "toys")]
+
+
+def test_a_json_line_cannot_close_the_list_that_it_is_parsed_in(spark):
+    broken = [
+        '{"order_id":"A"},null] {}',
+        '{"order_id":"A"},{"order_id":"B"}]',
+        '{"order_id":"A"},{}',
+        "null",
+        '{"a":[1',
+    ]
+    parsed = parse_lines(table(spark, "line string", [[line] for line in ['{"order_id":"A"} ', "{}", " ", *broken]]))
+    assert_same_rows(
+        parsed.select("order_id", "broken_line"), [("A", None), (None, None), *((None, line) for line in broken)]
+    )
+
+
+def test_inference_keeps_quoted_line_ends_in_a_crlf_file(spark, tmp_path):
+    text = 'note,seen at,n\r\n"x\r\ny",2025-01-05T06:00:00Z,1\r\n"z\r",,2\r\n'
+    inferred = read_inferred_csv(spark, write_files(tmp_path, {"a.csv": text}))
+    assert inferred.dtypes == [("note", "string"), ("seen at", "timestamp"), ("n", "int")]
+    assert rows_of(inferred) == [("x\r\ny", at("2025-01-05T06:00"), 1), ("z\r", None, 2)]
+
+
 def test_a_file_without_quoted_line_breaks_can_be_split_over_tasks(spark, tmp_path):
     records = [f'ORD{number},C,P,2025-01-05,1,2,"a,""b"""' if number % 2 else f"ORD{number},C" for number in range(500)]
     landing = write_files(tmp_path, {"large.csv": csv_file("", *records).replace("\n", "\r\n")})

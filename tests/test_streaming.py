@@ -29,10 +29,13 @@ from tests.support import (
     assert_same_rows,
     at,
     csv_file,
+    data_files,
     order,
     orders_table,
+    rows_in_new_files,
     rows_of,
     stop_at,
+    unreadable_rows,
     write_files,
 )
 
@@ -97,6 +100,28 @@ def test_a_correction_replaces_what_its_order_added(spark, tmp_path, typo):
     assert rows_of(feed.job.current_orders(), "order_id", "quantity") == [("kept", 2), ("moved", 2), ("typo", 0)]
 
 
+def test_totals_are_right_for_amounts_of_any_size(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CustomerTotals)
+    prices = {"typo": 1e300, "overflow": 1e308, "large": 1e15}
+    small = [
+        order(name, customer_id=name, unit_price=price) for name, price in {"tiny": 1e-13, "least": 5e-324}.items()
+    ]
+    totals = feed.deliver(*small, *(order(name, unit_price=price) for name, price in prices.items()))
+    assert rows_of(totals)[0] == ("CUST1", 3, 6, float("inf"))
+    totals = feed.deliver(*(order(name, _ingested_at=at("2025-04-01")) for name in ("typo", "overflow")))
+    assert rows_of(totals) == [("CUST1", 3, 6, 2e15 + 20), ("least", 1, 2, 1e-323), ("tiny", 1, 2, 2e-13)]
+
+
+def test_a_small_batch_neither_reads_all_orders_nor_rewrites_all_customers(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CustomerTotals)
+    feed.deliver(*(order(f"ORD{number:08}", customer_id=f"C{number}") for number in range(300)))
+    before = data_files(tmp_path / "table")
+    with unreadable_rows(tmp_path / "table" / "orders"):
+        totals = feed.deliver(order("ORD00090000", customer_id="C7"))
+    assert rows_in_new_files(tmp_path / "table", before) == 2
+    assert totals.count() == 300 and rows_of(totals.where("order_count > 1")) == [("C7", 2, 4, 20.0)]
+
+
 def test_a_stream_may_start_before_the_zone_has_any_date(spark, tmp_path):
     feed = Feed(spark, tmp_path, DistinctOrders)
     feed.zone.replace(orders_table(spark, []))
