@@ -46,7 +46,8 @@ def scan_licenses(
     Other columns are ignored.
     """
     catalog = standard_catalog(documents.sparkSession) if catalog is None else catalog
-    known = catalog.where(F.col("digest") != _digest(F.lit(""))).groupBy("digest").agg(F.min("license").alias("license"))
+    worded = catalog.where(F.col("digest") != _digest(F.lit("")))
+    known = worded.groupBy("digest").agg(F.min("license").alias("license"))
     canonical = documents.select(
         column_named(id_column).alias("doc_id"), _canonical_lines(column_named(text_column)).alias("lines")
     )

@@ -23,7 +23,9 @@ from ordermill.llm.tasks import map_groups
 from ordermill.operators.ordering import with_row_numbers
 from ordermill.sources.scratch import materialize_and_measure
 
-_RESULT_SCHEMA = "doc_id long, copy long, start long, length long, source string, cluster long, bin_id long, offset long"
+_RESULT_SCHEMA = (
+    "doc_id long, copy long, start long, length long, source string, cluster long, bin_id long, offset long"
+)
 
 
 class Piece(NamedTuple):
@@ -124,7 +126,7 @@ def _pack_shard(shard: int, rows: list[tuple], capacity: int, max_sources: int)
 
 
 def _hardest_first(pieces: list[Piece], capacity: int) -> list[Piece]:
-    """A piece is hard to place by the share of a bin that it fills, plus the share of bins that its duplicates close."""
+    """Hardness is the share of a bin that a piece fills, plus the share of bins that its duplicates close."""
     members, fewest_bins = _cluster_sizes(pieces), sum(piece.length for piece in pieces) / capacity
 
     def rank(piece: Piece) -> tuple:

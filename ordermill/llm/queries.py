@@ -114,8 +114,8 @@ WITH RECURSIVE worded AS (
 ), placed AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), runs AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS run
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
 ), shingles AS (
     SELECT DISTINCT doc_id, run FROM runs WHERE place <= greatest(n - 4, 1)
 ), sizes AS (
@@ -157,8 +157,8 @@ WITH parsed AS (
 ), placed AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed
 ), runs AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS run
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING)
 ), repeated AS (
     SELECT doc_id, place FROM runs WHERE place <= n - 7 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (

@@ -125,7 +125,8 @@ def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``rules`` of each host's own name and of the domains above it."""
     rule = F.col("rule")
     domain = F.substring_index(rule, "/", 1)
-    entry = F.struct(F.length(rule).alias("length"), "verdict", rule, F.substr(rule, F.length(domain) + 1).alias("path"))
+    path = F.substr(rule, F.length(domain) + 1)
+    entry = F.struct(F.length(rule).alias("length"), "verdict", rule, path.alias("path"))
     usable = rules.select(rule, "verdict").dropna()
     by_domain = Lookup(
         usable.groupBy(domain.alias("domain")).agg(F.collect_set(entry).alias("rules")),

@@ -169,7 +169,8 @@ class TreeSearch:
                 child, radius = page.children[entry], page.radii[entry]
                 steps = np.ceil(np.maximum(distances - radius, 0) * _QUEUE_STEPS / self._scale)
                 for step in np.unique(steps):
-                    heappush(queue, (step, next(tickets), child, radius, askers[steps == step], distances[steps == step]))
+                    alike = steps == step
+                    heappush(queue, (step, next(tickets), child, radius, askers[alike], distances[alike]))
         return self
 
     def _offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:

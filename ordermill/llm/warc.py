@@ -134,7 +134,11 @@ class _Writer:
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
         if original_id in (None, page_id):
             return encode_record(headers, head + payload, self.compression)
-        revisit = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": self._record_id(original_id)}
+        revisit = {
+            "WARC-Type": "revisit",
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": self._record_id(original_id),
+        }
         return encode_record(headers | revisit, head, self.compression)
 
     def _record_id(self, page_id: int | None) -> str:
