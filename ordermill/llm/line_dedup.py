@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.rows import with_columns_once
 from ordermill.functions.text import column_named
 from ordermill.llm.columns import CARRIED, WHITE_SPACE, WORD, carry, let, or_empty, release
 from ordermill.operators.joins import Lookup, lookup_join
@@ -42,7 +43,7 @@ def drop_boilerplate_lines(
 
     lines, boilerplate = F.col("lines"), F.col("boilerplate")
     content = F.filter(lines, lambda line: ~let(_line_hash(line), lambda key: _sorted_contains(boilerplate, key)))
-    cleaned = marked.withColumn("content", F.when(boilerplate.isNull(), lines).otherwise(content))
+    cleaned = with_columns_once(marked, {"content": F.when(boilerplate.isNull(), lines).otherwise(content)})
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "content"))
     return release(
         cleaned, {text_column: F.array_join("content", "\n"), "n_lines": n_lines, "n_dropped_lines": n_lines - n_kept}

@@ -106,7 +106,8 @@ class _Measure:
 
     def shingle_rows(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for *keys, text in rows:
-            yield *keys, shingle_set(text, self.shingle_words).view(np.int64)
+            shingles = shingle_set(text, self.shingle_words)
+            yield *keys, len(shingles), shingles.view(np.int64)
 
     def link_block(self, _block: int, rows: list[tuple]) -> Iterator[tuple[int, int]]:
         """Verified links that join as many of the block's components as can be joined."""
@@ -235,18 +236,25 @@ def _in_divided_circles(members: DataFrame) -> DataFrame | None:
 def _able_to_cross(members: DataFrame, contents: DataFrame, measure: _Measure) -> DataFrame:
     """The members of whose shingles enough occur in another component to make a link possible.
 
-    This bound is exact. It clears the circles that form around a passage which many unrelated documents share.
+    A link needs so many common shingles for the two sets' sizes, and no partner is smaller than the least in
+    the circle. This bound loses no link. It clears the circles that form around a passage which unrelated
+    documents share, and around a template that each of them fills in differently.
     """
     documents = members.select("doc_id", "component_id").distinct().join(contents, "doc_id")
     keys = ["doc_id", "text_hash", "component_id"]
-    schema = "doc_id long, text_hash long, component_id long, shingles array<long>"
+    schema = "doc_id long, text_hash long, component_id long, size long, shingles array<long>"
     sets = materialize(map_partitions(documents.select(*keys, "text"), measure.shingle_rows, schema))
-    entries = sets.select(*keys, F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    entries = sets.select(*keys, "size", F.explode("shingles").alias("shingle"))
     crosses = F.min("component_id") < F.max("component_id")
     shingles = entries.groupBy("shingle").agg(crosses.alias("crosses"), F.count("*").alias("entries"))
     crossing = Lookup(shingles.where("crosses"), ["shingle"], "entries").join_onto(entries, "left_semi")
-    able = crossing.groupBy(*keys, "size").count().where(100 * F.col("count") >= measure.min_percent * F.col("size"))
-    return members.join(able, "doc_id", "left_semi")
+
+    size, common, percent = F.col("size"), F.col("count"), measure.min_percent
+    able = crossing.groupBy("doc_id", "text_hash", size).count().where(100 * common >= percent * size)
+    hopeful = materialize(members.join(able, "doc_id"))
+    circles = hopeful.groupBy("circle").agg(F.min(size).alias("least"), F.count("*").alias("members"))
+    sized = Lookup(circles, ["circle"], "members").join_onto(hopeful)
+    return sized.where(100 * common >= percent * (size + F.col("least") - common)).select(*members.columns).distinct()
 
 
 def _meetings(members: DataFrame, block_size: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Rows hold whole texts, so only this many exist as Python objects at once.
+# Rows hold whole texts, so only so many, and only so much of their text, exist as Python objects at once.
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 * 1024 * 1024
 
 
 def map_partitions(table: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -21,8 +22,7 @@ def map_partitions(table: DataFrame, step: Callable[[Iterator[tuple]], Iterable[
     arrow_schema = to_arrow_schema(result_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(step(_tuples(batches)))
-        while rows := list(islice(results, _ROWS_AT_ONCE)):
+        for rows in _bundles(step(_tuples(batches))):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
 
     return table.mapInArrow(run, result_type)
@@ -46,3 +46,15 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_AT_ONCE).columns))
+
+
+def _bundles(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    bundle, size = [], 0
+    for row in rows:
+        bundle.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if len(bundle) == _ROWS_AT_ONCE or size >= _BYTES_AT_ONCE:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
