@@ -7,16 +7,19 @@ length are treated whole, and a null ``lang`` or ``n_chars`` decides nothing.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import word_count
+from ordermill.llm.columns import WORD, word_count
 from ordermill.llm.line_dedup import drop_boilerplate_lines
 from ordermill.llm.mixing import cycled_weights, mix_sources, repeat_copies
 from ordermill.llm.near_duplicates import drop_near_duplicates
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.quality import judge_documents
 from ordermill.llm.queries import SOURCE_WEIGHTS
+from ordermill.session import build_session
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.tables import read_table, table_path
 
@@ -29,10 +32,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source, null included, repeats in many documents. All rows stay, measured anew."""
+    """Remove the lines that a source, null included, repeats in many documents, and update ``n_chars``.
+
+    A document that was nothing but such lines goes. Null and empty texts stay, and repeated rows count each.
+    """
     cleaned = drop_boilerplate_lines(docs.select(*DOCUMENT_COLUMNS), site_column="source")
-    n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    changed = F.col("n_dropped_lines") > 0
+    measured = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return measured.where(~changed | F.col("text").rlike(WORD)).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(table_path(output_dir, name))
         docs = read_table(spark, output_dir, name, result.schema)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="the folder that gets each stage's table")
+    arguments = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, arguments.tables_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
