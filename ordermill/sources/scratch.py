@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     _shared_folder(rows.sparkSession)
     checkpoint = rows.checkpoint()
     _have_cleaned_up(checkpoint)
-    return checkpoint
+    return _without_runaway_estimate(checkpoint)
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -50,6 +50,17 @@ def _have_cleaned_up(checkpoint: DataFrame) -> None:
             cleaner.get().registerRDDCheckpointDataForCleanup(stored, stored.id())
 
 
+def _without_runaway_estimate(checkpoint: DataFrame) -> DataFrame:
+    """A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides.
+
+    In a loop the number of digits would grow exponentially, until planning takes longer than the work.
+    """
+    spark, plan = checkpoint.sparkSession, checkpoint._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < 2**63:
+        return checkpoint
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
     context = spark.sparkContext
