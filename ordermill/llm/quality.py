@@ -20,7 +20,7 @@ from ordermill.llm.columns import WORD, by_name, carry, let, or_empty, release,
 REPEAT_WINDOW = 8
 _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
-_WORD_WITHOUT_LETTER = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+_WORD_WITHOUT_LETTER = r"\s[^\s\p{L}]++(?!\S)"
 
 # A rule takes the ``text_signals`` of a document and says whether it must go.
 Rule = Callable[[Mapping[str, Column]], Column]
@@ -117,10 +117,10 @@ def text_signals(text: Column, words: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
-        "n_letterless_words": F.regexp_count(text, F.lit(_WORD_WITHOUT_LETTER)),
+        "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(_WORD_WITHOUT_LETTER)),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, _surplus_copies),
         "n_repeat_words": _words_in_repeated_windows(words),
@@ -143,21 +143,31 @@ def _words_in_repeated_windows(words: Column) -> Column:
     Hashes prove most texts free of repeats. Only in the others are the windows themselves sorted and compared.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
+    def window_at(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
-    )
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(hashes, _surplus_copies) == 0, 0)
+        .when(let(_window_hashes(words, REPEAT_WINDOW), _surplus_copies) == 0, 0)
         .otherwise(let(let(F.sort_array(windows), _starts_of_repeats), _covered_words))
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window, whose ``width`` is a power of two, from those of its halves. No word is hashed twice."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def combined(halves: Column) -> Column:
+        fronts, backs = (F.slice(halves, first, F.size(halves) - half) for first in (1, 1 + half))
+        return F.zip_with(fronts, backs, lambda front, back: front.bitwiseXOR(F.shiftleft(back, half)))
+
+    return let(_window_hashes(words, half), combined)
+
+
 def _starts_of_repeats(sorted_windows: Column) -> Column:
     def has_twin(entry: Column, place: Column) -> Column:
         before, after = (F.get(sorted_windows, place + step)["window"] for step in (-1, 1))
@@ -168,5 +178,5 @@ def _starts_of_repeats(sorted_windows: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """The size of the union of the windows: each counts up to the start of the next."""
-    own_words = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
-    return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
+    gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
