@@ -24,13 +24,13 @@ _STRENGTH_STEP = 2.0**-36
 
 
 def recommend(
-    orders: DataFrame, how_many: int = 5, min_strength: float = 0.04, max_products_per_task: int = 50_000
+    orders: DataFrame, how_many: int = 5, min_strength: float = 0.01, max_products_per_task: int = 50_000
 ) -> DataFrame:
     """For every customer, the best-scoring products that they never bought, with ``place`` and ``score``.
 
-    A link weaker than ``min_strength`` is noise and counts as none, so a product has at most
-    1 / ``min_strength`` links. The ranking is exact: a product without a link to the customer
-    scores by popularity alone, so only the most popular of those can make the list.
+    A link weaker than ``min_strength`` is noise and counts as none; the default gave the most hits on a
+    held-out month. The ranking is exact: a product without a link to the customer scores by popularity
+    alone, so only the most popular of those can make the list.
 
     A customer's candidates are made and ranked inside one task, unless the customer has bought more
     than ``max_products_per_task`` products; then they are shuffled over all tasks, with the same result.
