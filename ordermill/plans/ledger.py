@@ -10,7 +10,7 @@ from ordermill.operators.loads import FINGERPRINT_SCHEMA, fingerprints
 from ordermill.schema import STRING, struct_of
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.scratch import materialize_and_measure
-from ordermill.sources.zones import RawZone, data_file_key
+from ordermill.sources.zones import RawZone
 
 LEDGER_FOLDER = "_ledger"
 _SCHEMA = struct_of(FINGERPRINT_SCHEMA, data_file=STRING, _source_file=STRING, order_date=STRING)
@@ -27,8 +27,7 @@ def update_ledger(zone: RawZone) -> DataFrame:
     ledger.finish_pending()
     if not zone.exists():
         return ledger.read_or_empty()
-    key = data_file_key(F.substring_index("path", "/", -1))
-    listed = zone.data_files().select(key.alias("data_file"), "written_at")
+    listed = zone.data_files().select("data_file", "written_at")
     files, found = materialize_and_measure(
         flag_matches(listed, ledger.read_or_empty(), ["data_file"], "is_known"),
         oldest_unknown=F.min(F.when(~F.col("is_known"), F.unix_micros("written_at"))),

@@ -82,13 +82,13 @@ class Dataset:
             return self._from_stored(reader.parquet(self.path))
 
     def data_files(self) -> DataFrame:
-        """One row per data file, from the listing alone: its ``path``, ``length``, ``written_at`` and partition."""
+        """Each data file, from the listing alone: ``path``, ``data_file``, ``length``, ``written_at``, partition."""
         with self._listing():
             files = self.spark.read.format("binaryFile").load(self.path)
         # Without any file there are no folders to learn the partition columns from.
         partition = {name: F.col(name) if name in files.columns else F.lit(None) for name in self.partition_by}
         typed = (value.cast(self.schema[name].dataType).alias(name) for name, value in partition.items())
-        return files.select("path", "length", F.col("modificationTime").alias("written_at"), *typed)
+        return files.select("path", data_file(), "length", F.col("modificationTime").alias("written_at"), *typed)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole dataset, and return their number."""
@@ -237,6 +237,11 @@ class Dataset:
         return f"{self.path}/_applied"
 
 
+def data_file() -> Column:
+    """In a scan, the name of the row's file with that of its folder. It stays the same when the dataset is moved."""
+    return F.substring_index("_metadata.file_path", "/", -2).alias("data_file")
+
+
 def _append_name(change_id: str) -> str:
     """The id as a folder name. An '=' left in it would make Spark take the folder for a partition."""
     return f"{_APPEND}-{quote(change_id, safe='')}"

@@ -29,7 +29,7 @@ from ordermill.schema import (
     STRING,
     struct_of,
 )
-from ordermill.sources.datasets import Dataset
+from ordermill.sources.datasets import Dataset, data_file
 
 _FOLDER_SAFE_PATTERN = "[0-9A-Za-z ./:-]{0,40}"
 _UNFILED_DATE = "_unfiled_date"
@@ -78,7 +78,7 @@ class RawZone(Dataset):
     def read_written_since(self, instant: Column) -> DataFrame:
         """The rows of the files written at or after ``instant``, each with its ``data_file``; no other is opened."""
         recent = self._scan().where(F.col("_metadata.file_modification_time") >= instant)
-        return self._from_stored(recent.withColumn("data_file", data_file_key(F.col("_metadata.file_name"))))
+        return self._from_stored(recent.select("*", data_file()))
 
     def read_as_found(self) -> DataFrame:
         """The zone with the columns and types that its files really have, for jobs that check them."""
@@ -94,24 +94,20 @@ class RawZone(Dataset):
         latter shows by yielding a default that no row has, so other files are ruled out by their statistics.
         """
         found = self._scan_as_found().schema
-        in_folder_names = {name.partition("=")[0] for name in self._storage.names_in(self.path)}
-        probed = [field for field in found if field.name in set(columns) - in_folder_names]
-        marks = {field.name: mark for field in probed if (mark := _unheard_of_value(field.dataType)) is not None}
-        defaults = {name: {"EXISTS_DEFAULT": repr(mark)} for name, mark in marks.items()}
-        schema = StructType(
-            [StructField(field.name, field.dataType, True, defaults.get(field.name)) for field in found]
-        )
+        in_files = set(columns) - {name.partition("=")[0] for name in self._storage.names_in(self.path)}
+        marks = {field.name: _unheard_of_value(field.dataType) for field in found if field.name in in_files}
+        unwritten = {name: column_named(name) == mark for name, mark in marks.items() if mark}
+        fields = [_with_default(field, marks.get(field.name)) for field in found]
         with self._listing():
-            stored = self.spark.read.schema(schema).parquet(self.path)
+            stored = self.spark.read.schema(StructType(fields)).parquet(self.path)
 
-        unwritten = {name: column_named(name) == mark for name, mark in marks.items()}
-        gaps = [(reduce(or_, unwritten.values(), F.lit(False)), F.col("_metadata.file_path"), names_where(unwritten))]
+        has_gap = reduce(or_, unwritten.values(), F.lit(False))
+        gaps = [{"file": F.col("_metadata.file_path"), "names": names_where(unwritten)}]
         if ABSENT_COLUMNS in found.names:
-            gaps.append((F.col(ABSENT_COLUMNS).isNotNull(), F.col("_source_file"), F.split(ABSENT_COLUMNS, ",")))
-        lists = stored.where(reduce(or_, (has_gap for has_gap, _, _ in gaps)))
-        lists = lists.select(as_rows({"file": file, "names": names} for _, file, names in gaps)).distinct()
-        missing = lists.select("file", F.explode("names").alias("column_name"))
-        return missing.where(F.col("column_name").isin(list(columns)))
+            has_gap |= F.col(ABSENT_COLUMNS).isNotNull()
+            gaps.append({"file": F.col("_source_file"), "names": F.split(ABSENT_COLUMNS, ",")})
+        files = stored.where(has_gap).select(as_rows(gaps)).distinct()
+        return files.select("file", F.explode("names").alias("column_name")).where(F.col("column_name").isin(*columns))
 
     def replace_sources(self, without_them: Callable[[DataFrame], DataFrame], rows: DataFrame, folders: Column) -> None:
         """Within the ``folders``, keep the rows that pass through ``without_them``, and add ``rows``."""
@@ -155,11 +151,6 @@ class RawZone(Dataset):
         return stored.select(*declared, *(column_named(name) for name in stored.columns if name not in declared))
 
 
-def data_file_key(name: Column) -> Column:
-    """What tells a file of the raw zone from all others wherever the zone lies: its folder's value and its name."""
-    return F.concat_ws("/", "order_date", name)
-
-
 def _unheard_of_value(kind: DataType) -> str | int | None:
     """A random value far from those of real orders; None for a type that no order column has."""
     if isinstance(kind, StringType):
@@ -167,6 +158,11 @@ def _unheard_of_value(kind: DataType) -> str | int | None:
     return random.randrange(-(2**31), -(2**30)) if isinstance(kind, (IntegerType, LongType, DoubleType)) else None
 
 
+def _with_default(field: StructField, default: str | int | None) -> StructField:
+    """The field, with the value that Spark reads from a file that lacks it."""
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": repr(default)} if default else None)
+
+
 def enriched_orders(
     spark: SparkSession, path: str, schema: StructType = ENRICHED_SCHEMA, gather_months: bool = True
 ) -> Dataset:

@@ -50,7 +50,9 @@ def test_a_run_by_header_publishes_swapped_columns_and_stops_at_a_missing_one(sp
         assert published == [("A", "C", "P"), ("B", "C", "P")]
 
 
-@pytest.mark.parametrize(("drifted_day", "column"), [(1, "category"), (2, "category"), (2, "quantity")])
+@pytest.mark.parametrize(
+    ("drifted_day", "column"), [(1, "category"), (2, "category"), (2, "quantity"), (1, "unit_price")]
+)
 def test_the_gate_fails_whichever_stored_file_lacks_a_column(spark, tmp_path, drifted_day, column):
     for day in (1, 2):
         rows = orders_table(spark, [order(str(day), **{column: None})]).drop("order_date").coalesce(1)
