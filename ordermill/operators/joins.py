@@ -53,22 +53,24 @@ class Lookup:
         return rekeyed
 
     def join_onto(self, rows: DataFrame, how: JoinKind = "inner", keys_from: DataFrame | None = None) -> DataFrame:
-        """Join by the keys, null matching null.
+        """Join by the keys, null matching null: by broadcast within the limit, and by ``shuffle_onto`` beyond it."""
+        if self._bytes > _broadcast_limit(rows):
+            return self.shuffle_onto(rows, how, keys_from)
+        self._require_same_key_types(rows)
+        return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
+
+    def shuffle_onto(self, rows: DataFrame, how: JoinKind = "inner", keys_from: DataFrame | None = None) -> DataFrame:
+        """The same join by a shuffle, in which at most a thousand hot keys are salted to spread over all tasks.
 
-        A table within the broadcast limit is sent to every executor. A larger one is joined by a shuffle
-        in which at most a thousand hot keys are salted, so that each spreads over all tasks. Which keys
-        count as hot decides a row's route, never the result. They are sampled from the rows, or from
+        Which keys count as hot decides a row's route, never the result. They are sampled from the rows, or from
         ``keys_from`` if that is a cheaper table with the same keys, such as the rows before an earlier join.
         """
         self._require_same_key_types(rows)
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if self._bytes <= limit:
-            return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
-        hot_hashes = self._hot_hashes(rows if keys_from is None else keys_from, at_least=limit / _BYTES_PER_ROW)
+        keyed = rows if keys_from is None else keys_from
+        hot_hashes = self._hot_hashes(keyed, at_least=_broadcast_limit(rows) / _BYTES_PER_ROW)
         if not hot_hashes:
             return null_safe_join(rows, self.table.hint("merge"), self.keys, how)
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(self._key_hash.isin(hot_hashes), tasks).otherwise(1)
         # Unlike a random number, the partition of a row is the same when a lost task is run again.
         salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
@@ -115,6 +117,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def _field_bytes(field: StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
