@@ -26,6 +26,8 @@ _BYTES_PER_FIELD = 16
 # A key is worth salting once its rows, at about this size each, outweigh the broadcast limit.
 _BYTES_PER_ROW = 200
 _SALT = "_lookup_salt"
+# Salts are hashed to tasks. With fewer tasks than this, several would land in one and leave it overloaded.
+_FEWEST_SALTS = 64
 
 
 class Lookup:
@@ -71,11 +73,17 @@ class Lookup:
         if not hot_hashes:
             return null_safe_join(rows, self.table.hint("merge"), self.keys, how)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(self._key_hash.isin(hot_hashes), tasks).otherwise(1)
+        salts = F.when(self._key_hash.isin(hot_hashes), max(tasks, _FEWEST_SALTS)).otherwise(1)
         # Unlike a random number, the partition of a row is the same when a lost task is run again.
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-        replicas = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return null_safe_join(salted, replicas.hint("merge"), (*self.keys, _SALT), how).drop(_SALT)
+        salted = self._with_salted_key(rows.withColumn(_SALT, F.spark_partition_id() % salts))
+        if tasks < _FEWEST_SALTS:
+            salted = salted.repartition(_FEWEST_SALTS, _SALT)
+        replicas = self._with_salted_key(self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))))
+        return salted.join(replicas.drop(*self.keys).hint("merge"), _SALT, how).drop(_SALT)
+
+    def _with_salted_key(self, side: DataFrame) -> DataFrame:
+        """Keys and salt as one struct, in which null equals null."""
+        return side.withColumn(_SALT, F.struct(*map(column_named, self.keys), _SALT))
 
     @property
     def _key_hash(self) -> Column:

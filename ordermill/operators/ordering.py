@@ -26,7 +26,7 @@ def with_running_totals(
     ``order_by`` must tell the rows of a group apart. Null amounts count as 0.
     """
     sliced, has_cuts = _sliced(rows, [*group_by, *order_by])
-    return _with_totals(sliced, has_cuts, order_by, amounts, group_by).drop("_slice")
+    return _with_totals(sliced, has_cuts, order_by, amounts, group_by).drop("_slice", "_whole")
 
 
 def with_places(rows: DataFrame, order_by: Sequence[Column | str], **groups: Sequence[str]) -> DataFrame:
@@ -34,13 +34,13 @@ def with_places(rows: DataFrame, order_by: Sequence[Column | str], **groups: Seq
     sliced, has_cuts = _sliced(rows, order_by)
     for name, group_by in groups.items():
         sliced = _with_totals(sliced, has_cuts, order_by, {name: F.lit(1)}, group_by).drop(f"{name}_total")
-    return sliced.drop("_slice")
+    return sliced.drop("_slice", "_whole")
 
 
 def _sliced(rows: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, bool]:
-    """The rows with the number of their ``_slice``, and whether there is more than one."""
+    """The rows with their ``_slice`` and a ``_whole`` group that holds all, and whether there are several slices."""
     sliced, found = materialize_and_measure(
-        rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()),
+        rows.repartitionByRange(*order_by).withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(0)}),
         has_cuts=F.min("_slice") < F.max("_slice"),
     )
     return sliced, bool(found["has_cuts"])
@@ -54,7 +54,7 @@ def _with_totals(
     group_by: Sequence[str],
 ) -> DataFrame:
     filled = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    sliced = sliced.withColumns({"_group": F.struct(*group_by) if group_by else F.lit(0)} | filled)
+    sliced = sliced.withColumns({"_group": F.struct(*group_by) if group_by else F.col("_whole")} | filled)
     piece = Window.partitionBy("_slice", "_group")
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(name).over(so_far) for name in amounts}
