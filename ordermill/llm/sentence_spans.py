@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import column_named
 from ordermill.llm.tasks import map_partitions
-from ordermill.operators.joins import Lookup, lookup_join
+from ordermill.operators.joins import Lookup
 from ordermill.sources.scratch import materialize
 
 # A line end, an ideographic stop, or a stop before white space and any closing quotes; then the white space.
@@ -50,13 +50,15 @@ def remove_repeated_spans(
     hashed = materialize(map_partitions(texts.dropna(), spans.hash_rows, "doc_id long, spans array<long>"))
     occurrences = hashed.select("doc_id", F.explode("spans").alias("span"))
     counts = occurrences.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences"))
-    repeats = Lookup(counts.where(F.col("occurrences") > 1), ["span"], "occurrences").join_onto(occurrences)
+    # Repeats are a fixed share of any corpus, so neither they nor the findings are ever broadcast.
+    repeats = Lookup(counts.where(F.col("occurrences") > 1), ["span"], "occurrences").shuffle_onto(occurrences)
     is_first = F.col("doc_id") == F.col("first_id")
     findings = repeats.groupBy("doc_id").agg(
         F.collect_set(F.when(is_first, F.col("span"))).alias("first_here"),
         F.collect_set(F.when(~is_first, F.col("span"))).alias("seen_before"),
     )
-    return map_partitions(lookup_join(texts, findings, ["doc_id"], "left"), spans.rewrite_rows, _RESULT_SCHEMA)
+    marked = Lookup(findings, ["doc_id"]).shuffle_onto(texts, "left")
+    return map_partitions(marked, spans.rewrite_rows, _RESULT_SCHEMA)
 
 
 def split_sentences(text: str) -> list[str]:
