@@ -127,7 +127,8 @@ def _pack_shard(shard: int, rows: list[tuple], capacity: int, max_sources: int)
 
 def _hardest_first(pieces: list[Piece], capacity: int) -> list[Piece]:
     """Hardness is the share of a bin that a piece fills, plus the share of bins that its duplicates close."""
-    members, fewest_bins = _cluster_sizes(pieces), sum(piece.length for piece in pieces) / capacity
+    members = _cluster_sizes([piece for piece in pieces if piece.length < capacity])
+    fewest_bins = sum(piece.length for piece in pieces) / capacity
 
     def rank(piece: Piece) -> tuple:
         hardness = piece.length / capacity + (members.get(piece.cluster, 1) - 1) / fewest_bins
