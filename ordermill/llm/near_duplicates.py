@@ -26,8 +26,8 @@ from ordermill.llm.columns import CARRIED, carry, release
 from ordermill.llm.set_sketch import REGISTERS, band_width, estimate_similarity, shingle_set, sketch
 from ordermill.llm.tasks import map_groups, map_partitions
 from ordermill.operators.duplicates import connected_components
-from ordermill.operators.joins import Lookup, lookup_join
-from ordermill.sources.scratch import materialize, materialize_and_measure
+from ordermill.operators.joins import Lookup
+from ordermill.sources.scratch import materialize
 
 # The chance that a pair right at the threshold shares no band. More similar pairs are missed far less often.
 _MISS_CHANCE = 1e-6
@@ -168,7 +168,7 @@ def _circles(sketches: DataFrame, measure: _Measure) -> DataFrame:
     bucket = F.xxhash64(band, F.substring("registers", band * width + 1, width))
     entries = banded.select(bucket.alias("bucket"), "doc_id", "n_shingles")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.count("*").alias("entries"))
-    shared = Lookup(buckets.where(F.col("entries") > 1), ["bucket"], "entries").join_onto(entries)
+    shared = Lookup(buckets.where(F.col("entries") > 1), ["bucket"], "entries").shuffle_onto(entries)
     return shared.groupBy("circle", "doc_id").agg(F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE).alias("places"))
 
 
@@ -177,22 +177,29 @@ def _components(
 ) -> Lookup:
     """The ``root`` of every ``doc_id`` that is linked to another."""
     members = materialize(_circles(sketches, measure))
-    wanted = sketches.join(members, "doc_id", "left_semi").select("doc_id", "text_hash", "registers").distinct()
-    contents = materialize(lookup_join(texts, wanted, ["doc_id", "text_hash"]).distinct())
+    contents = _contents(sketches.join(members, "doc_id", "left_semi"), texts)
 
     sizes = members.groupBy("circle").agg(F.count("*").alias("members"), _blocks_needed(F.col("places"), block_size))
     sized = Lookup(sizes, ["circle"], "members").join_onto(members)
     components = _connect(equal_links, _verified_links(_dealings(sized), contents, measure))
 
     crowded = _labelled(sized.where(F.col("blocks") > 1).select(*members.columns), components)
-    undecided = _in_divided_circles(crowded)
-    if undecided is not None:
-        undecided = _in_divided_circles(_able_to_cross(undecided, contents, measure))
-    if undecided is None:
+    undecided, most_strays = _in_divided_circles(crowded)
+    if most_strays > block_size:
+        undecided, most_strays = _in_divided_circles(_able_to_cross(undecided, contents, measure))
+    if not most_strays:
         return components
     return _connect(components.table, _verified_links(_meetings(undecided, block_size), contents, measure))
 
 
+def _contents(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` and ``registers`` of the sketched documents, once even where rows are repeated."""
+    rows = sketches.groupBy("doc_id", "text_hash", "registers").count()
+    wanted = Lookup(rows, ["doc_id", "text_hash"], "count", repeated=F.count_if(F.col("count") > 1))
+    contents = wanted.join_onto(texts).drop("count")
+    return materialize(contents.distinct() if wanted.measures["repeated"] else contents)
+
+
 def _dealings(members: DataFrame) -> DataFrame:
     """A seat for each member in a block of its circle, and a second in another deal if there are several blocks."""
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
@@ -221,16 +228,16 @@ def _labelled(documents: DataFrame, components: Lookup) -> DataFrame:
     return components.join_onto(documents, "left").withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _in_divided_circles(members: DataFrame) -> DataFrame | None:
-    """The members of circles that span several components, with the ``main`` one, or None if there are none."""
-    members, found = materialize_and_measure(members.drop("main"), rows=F.count("*"))
-    if not found["rows"]:
-        return None
-    parts = members.groupBy("circle", "component_id").count()
-    main = F.max_by("component_id", F.struct("count", "component_id")).alias("main")
-    circles = parts.groupBy("circle").agg(main, F.sum("count").alias("members"), F.count("*").alias("parts"))
-    divided = Lookup(circles.where(F.col("parts") > 1), ["circle"], "members")
-    return None if divided.is_empty else divided.join_onto(members).drop("members", "parts")
+def _in_divided_circles(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of circles that span several components, with the ``main`` one, and the most strays from it."""
+    members = materialize(members.drop("main"))
+    circles = members.groupBy("circle", "component_id").count().groupBy("circle").agg(
+        F.max_by("component_id", F.struct("count", "component_id")).alias("main"),
+        F.sum("count").alias("members"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+    )
+    divided = Lookup(circles.where(F.col("strays") > 0), ["circle"], "members", most_strays=F.max("strays"))
+    return divided.join_onto(members).drop("members", "strays"), divided.measures["most_strays"] or 0
 
 
 def _able_to_cross(members: DataFrame, contents: DataFrame, measure: _Measure) -> DataFrame:
@@ -247,7 +254,7 @@ def _able_to_cross(members: DataFrame, contents: DataFrame, measure: _Measure) -
     entries = sets.select(*keys, "size", F.explode("shingles").alias("shingle"))
     crosses = F.min("component_id") < F.max("component_id")
     shingles = entries.groupBy("shingle").agg(crosses.alias("crosses"), F.count("*").alias("entries"))
-    crossing = Lookup(shingles.where("crosses"), ["shingle"], "entries").join_onto(entries, "left_semi")
+    crossing = Lookup(shingles.where("crosses"), ["shingle"], "entries").shuffle_onto(entries, "left_semi")
 
     size, common, percent = F.col("size"), F.col("count"), measure.min_percent
     able = crossing.groupBy("doc_id", "text_hash", size).count().where(100 * common >= percent * size)
