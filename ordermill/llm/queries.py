@@ -64,9 +64,8 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's visible text without the lines that its host repeats on many pages."""
     pages = read_table(spark, sf_dir, "pages")
-    return drop_boilerplate_lines(
-        pages.select("page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
-    )
+    texts = pages.select("page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
+    return drop_boilerplate_lines(materialize(texts))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

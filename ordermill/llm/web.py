@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ordermill.llm.columns import or_empty
 
 _FOLLOWED_LINK = r"""(?i)<a(?=\s)(?![^<>]*\bnofollow\b)[^<>]*?\shref\s*+=[\s"']*+(?:https?:)?//([^/?#\s"'<>]+)"""
-_UNSEEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-_INLINE_TAG = r"(?i)</?(?:a|b|i|u|em|strong|span|small|code|sub|sup)(?:\s[^<>]*)?>"
+# These two follow a "<".
+_UNSEEN = r"!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)"
+_INLINE_TAG = r"/?(?:a|b|i|u|em|strong|span|small|code|sub|sup)(?:\s[^<>]*)?>"
 _RUN_OF_TAGS = r"<[/!a-zA-Z][^<>]*+>(?:\s*+<[/!a-zA-Z][^<>]*+>)*+"
 # Common character references. The ampersand comes last, so that nothing is decoded twice.
 _ENTITIES = {
@@ -45,7 +46,7 @@ def linked_hosts(html: Column) -> Column:
 
 def visible_text(html: Column) -> Column:
     """A page's text with a line per block. Menus and footers stay in; scripts, styles and comments do not."""
-    blocks = F.regexp_replace(html, f"{_UNSEEN}|{_INLINE_TAG}", "")
+    blocks = F.regexp_replace(html, f"<(?is:{_UNSEEN}|{_INLINE_TAG})", "")
     lines = F.regexp_replace(blocks, _RUN_OF_TAGS, "\n")
     return reduce(lambda text, entity: F.replace(text, *map(F.lit, entity)), _ENTITIES.items(), lines)
 
