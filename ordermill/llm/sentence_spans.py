@@ -6,10 +6,11 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from ordermill.sources.scratch import materialize
 
 # A line end, an ideographic stop, or a stop before white space and any closing quotes; then the white space.
 _SENTENCE_END = re.compile(r"""[\n。！？.!?…](?:(?<=[\n。！？])|["'”’)\]]*\s)\s*""")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
 _RESULT_SCHEMA = "doc_id long, text string, n_repeated_sentences long, n_removed_sentences long, n_removed_chars long"
 
 
@@ -31,6 +33,7 @@ def remove_repeated_spans(
     span_sentences: int = 3,
     min_words: int = 20,
     enough_words: int = 30,
+    passage_words: int = 50,
 ) -> DataFrame:
     """For every row its ``doc_id``, its ``text`` without repeats, and counts of what was found and removed.
 
@@ -39,13 +42,17 @@ def remove_repeated_spans(
     Spans are compared by a 64-bit hash of their words. The first occurrence, by id and then by position, stays.
     Every sentence under a later one goes. ``n_repeated_sentences`` also counts those under a first occurrence.
 
+    A passage that starts and ends inside long sentences, or has no stops, may hold no such span. Every stretch of
+    ``passage_words`` words without one therefore gets a stand-in, four fifths as long and placed by the stretch's
+    own words. So no repeat of that length is missed. A repeated stand-in takes only its own words from a sentence.
+
     Null and empty texts stay as they are, and a full copy is left empty. Long texts are searched whole. Rows that
     share an id tie for first, so none loses a span to the other. Rows without an id take no part and stay as
     they are. No documents give no rows. Other columns are ignored.
     """
-    if span_sentences < 1 or not 1 <= min_words <= enough_words:
-        raise ValueError("spans need a sentence, a word, and min_words no greater than enough_words")
-    spans = _Spans(span_sentences, min_words, enough_words)
+    if span_sentences < 1 or not 1 <= min_words <= enough_words <= passage_words:
+        raise ValueError("spans need a sentence, and 1 <= min_words <= enough_words <= passage_words")
+    spans = _Spans(span_sentences, min_words, enough_words, passage_words)
     texts = documents.select(column_named(id_column).cast("long"), column_named(text_column)).toDF("doc_id", "text")
     hashed = materialize(map_partitions(texts.dropna(), spans.hash_rows, "doc_id long, spans array<long>"))
     occurrences = hashed.select("doc_id", F.explode("spans").alias("span"))
@@ -69,6 +76,37 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
 
 
+class _Text:
+    """A text's sentences, a hash of each of its ``words``, and the ``edges`` of the sentences among those."""
+
+    def __init__(self, text: str):
+        self._sentences = split_sentences(text)
+        worded = [sentence.split() for sentence in self._sentences]
+        self.edges = [0, *accumulate(map(len, worded))]
+        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, chain.from_iterable(worded)))
+        self.words = np.fromiter(hashes, np.uint64, self.edges[-1])
+
+    def sentences_with(self, marked: np.ndarray) -> int:
+        """How many sentences hold a marked word."""
+        return int(np.logical_or.reduceat(marked, self.edges[:-1]).sum())
+
+    def without(self, marked: np.ndarray) -> str:
+        """The text of the other words. Where a marked one ended a line, the line still ends."""
+        kept: list[str] = []
+        for piece, goes in self._pieces(marked.tolist()):
+            if not goes:
+                kept.append(piece)
+            elif kept and "\n" in piece and "\n" not in kept[-1].lstrip():
+                kept[-1] = kept[-1].rstrip() + "\n"
+        return "".join(kept)
+
+    def _pieces(self, marked: list[bool]) -> Iterator[tuple[str, bool]]:
+        """Each sentence with its mark, or each of its words if their marks differ."""
+        for sentence, (start, end) in zip(self._sentences, pairwise(self.edges)):
+            marks = marked[start:end]
+            yield from zip(_SPACED_WORD.findall(sentence) if any(marks) != all(marks) else [sentence], marks)
+
+
 @dataclass(frozen=True)
 class _Spans:
     """What a span is, and the steps inside tasks that depend on it."""
@@ -76,51 +114,58 @@ class _Spans:
     sentences: int
     min_words: int
     enough_words: int
+    passage_words: int
 
     def hash_rows(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            yield doc_id, self._hashed(split_sentences(text))[1]
+            yield doc_id, self._hashed(_Text(text))[1]
 
     def rewrite_rows(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, first_here, seen_before in rows:
-            if not text or first_here is None:
+            if not text or text.isspace() or first_here is None:
                 yield doc_id, text, 0, 0, 0
                 continue
-            sentences = split_sentences(text)
+            parsed = _Text(text)
             recurring, seen = {*first_here, *seen_before}, set(seen_before)
-            repeated, removed = set(), set()
-            ranges, hashes = self._hashed(sentences)
+            repeated, removed = np.zeros((2, len(parsed.words)), bool)
+            ranges, hashes = self._hashed(parsed)
             for (start, end), span in zip(ranges, hashes.tolist()):
                 if span in seen:
-                    removed.update(range(start, end))
+                    removed[start:end] = True
                 if span in recurring:
-                    repeated.update(range(start, end))
+                    repeated[start:end] = True
                     seen.add(span)
-            rest = _without(sentences, removed) if removed else text
-            yield doc_id, rest, len(repeated), len(removed), len(text) - len(rest)
-
-    def _hashed(self, sentences: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """The spans as ranges of sentences, in order, and their hashes."""
-        words = [sentence.split() for sentence in sentences]
-        digests = b"".join(xxhash.xxh3_64_digest(" ".join(sentence).encode()) for sentence in words)
-        before = [0, *accumulate(map(len, words))]
-        found = set()
-        for edge, count in enumerate(before):
-            end = max(edge + self.sentences, bisect_left(before, count + self.min_words))
-            found.add((edge, min(end, bisect_left(before, count + self.enough_words))))
-            start = min(edge - self.sentences, bisect_right(before, count - self.min_words) - 1)
-            found.add((max(start, bisect_right(before, count - self.enough_words) - 1), edge))
-        ranges = sorted((start, end) for start, end in found if start >= 0 and end <= len(sentences))
-        hashes = (xxhash.xxh3_64_intdigest(digests[8 * start : 8 * end]) for start, end in ranges)
+            rest = parsed.without(removed) if removed.any() else text
+            yield doc_id, rest, parsed.sentences_with(repeated), parsed.sentences_with(removed), len(text) - len(rest)
+
+    def _hashed(self, text: _Text) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """The spans as ranges of words, in order, and their hashes."""
+        runs = self._sentence_runs(text.edges)
+        ranges = sorted(runs | self._stand_ins(text.words, runs))
+        words = memoryview(text.words)
+        hashes = (xxhash.xxh3_64_intdigest(words[start:end]) for start, end in ranges)
         return ranges, np.fromiter(hashes, np.uint64, len(ranges)).view(np.int64)
 
-
-def _without(sentences: list[str], removed: set[int]) -> str:
-    """The other sentences. Where a removed one ended a line, the line still ends."""
-    kept: list[str] = []
-    for place, sentence in enumerate(sentences):
-        if place not in removed:
-            kept.append(sentence)
-        elif kept and "\n" in sentence and "\n" not in kept[-1].lstrip():
-            kept[-1] = kept[-1].rstrip() + "\n"
-    return "".join(kept)
+    def _sentence_runs(self, edges: list[int]) -> set[tuple[int, int]]:
+        found = set()
+        for edge, count in enumerate(edges):
+            end = max(edge + self.sentences, bisect_left(edges, count + self.min_words))
+            found.add((edge, min(end, bisect_left(edges, count + self.enough_words))))
+            start = min(edge - self.sentences, bisect_right(edges, count - self.min_words) - 1)
+            found.add((max(start, bisect_right(edges, count - self.enough_words) - 1), edge))
+        return {(edges[start], edges[end]) for start, end in found if start >= 0 and end < len(edges)}
+
+    def _stand_ins(self, words: np.ndarray, runs: set[tuple[int, int]]) -> set[tuple[int, int]]:
+        """A range in each stretch that has no run strictly inside, where any text with that stretch has it too.
+
+        It starts at the least word hash that leaves it room, as in winnowing (Schleimer, Wilkerson and Aiken, 2003).
+        """
+        bare = np.ones(max(len(words) - self.passage_words + 1, 0), bool)
+        for start, end in runs:
+            bare[max(end - self.passage_words + 1, 0) : start] = False
+        stretches = np.flatnonzero(bare)
+        if not len(stretches):
+            return set()
+        leeway = self.passage_words // 5
+        starts = stretches + sliding_window_view(words, leeway + 1)[stretches].argmin(axis=1)
+        return {(start, start + self.passage_words - leeway) for start in set(starts.tolist())}

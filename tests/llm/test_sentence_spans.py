@@ -13,6 +13,10 @@ from tests.support import assert_same_rows, rows_of
 PASSAGE = prose(60, "passage")
 
 
+def unstopped(words: int, seed: object) -> list[str]:
+    return prose(words, seed).replace(".", "").split()
+
+
 @pytest.mark.parametrize(
     "sentences",
     [[], ["\n One. ", "Two!\n\n", "v1.2 stays"], ['He said "go." ', "Did she?… ", "line\n", "end.\n"], ["好。", "是！"]],
@@ -59,6 +63,38 @@ def test_a_hot_passage_matches_brute_force(spark, as_if_large):
     assert_same_rows(cleaned.select("doc_id", "text"), expected)
 
 
+def test_every_passage_of_fifty_words_is_found_wherever_its_stops_fall(spark):
+    chance, firsts, laters, frames = random.Random(50), [], [], {}
+    for n in range(300):
+        stop_chance = chance.choice([0, 0.02, 0.05, 0.1, 0.3])
+        passage = " ".join(word + "." * (chance.random() < stop_chance) for word in unstopped(50, ("passage", n)))
+        before, after, opening, ending = (" ".join(unstopped(chance.randint(1, 60), (n, k))) for k in range(4))
+        firsts.append((n, f"{opening} {passage} {ending}"))
+        laters.append((1000 + n, f"{before} {passage} {after}"))
+        frames[1000 + n] = before, after
+    cleaned = dict(remove_repeated_spans(documents(spark, firsts + laters)).select("doc_id", "text").collect())
+    assert [(doc_id, cleaned[doc_id]) for doc_id, _ in firsts] == firsts
+    for doc_id, text in laters:
+        before, after = frames[doc_id]
+        assert cleaned[doc_id].startswith(before) and cleaned[doc_id].endswith(after)
+        assert len(text.split()) - len(cleaned[doc_id].split()) >= 20
+
+
+def test_a_long_passage_is_cut_out_of_a_text_without_stops(spark):
+    passage, own = unstopped(2000, "passage"), unstopped(200, "own")
+    texts = [passage, own[:100] + passage + own[100:], unstopped(50, 1) + passage[:39] + unstopped(50, 2)]
+    cleaned = remove_repeated_spans(documents(spark, enumerate(map(" ".join, texts))))
+    first, later, brief = cleaned.sort("doc_id").collect()
+    assert (first.text.split(), brief.text.split()) == (texts[0], texts[2])
+    assert [word for word in later.text.split() if word not in passage[:10] + passage[-10:]] == own
+    assert (later.n_repeated_sentences, later.n_removed_sentences) == (1, 1)
+
+
+def test_a_blank_text_that_shares_its_id_with_a_repeat_stays(spark):
+    cleaned = remove_repeated_spans(documents(spark, [(1, PASSAGE), (2, PASSAGE), (2, " \n")]))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(1, PASSAGE), (2, ""), (2, " \n")])
+
+
 def test_odd_rows(spark):
     long_text = prose(200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (None, PASSAGE), (4, PASSAGE), (4, PASSAGE), (5, PASSAGE)]
