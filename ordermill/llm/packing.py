@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.text import column_named
 from ordermill.llm.tasks import map_groups
+from ordermill.operators.joins import Lookup
 from ordermill.operators.ordering import with_row_numbers
-from ordermill.sources.scratch import materialize_and_measure
+from ordermill.sources.scratch import materialize
 
 _RESULT_SCHEMA = (
     "doc_id long, copy long, start long, length long, source string, cluster long, bin_id long, offset long"
 )
+# A source reaches a shard in lots of about so many pieces: enough to fill bins without many other sources.
+_LOT_PIECES = 64
 
 
 class Piece(NamedTuple):
@@ -61,8 +64,9 @@ def pack_documents(
 
     ``size`` counts a document's tokens or words, and ``cluster`` is an integer that duplicates share. Only
     documents longer than ``capacity`` are cut, into full pieces and a rest; ``start`` and ``length`` tell which
-    part a piece is. Pieces are dealt evenly into shards of about ``shard_pieces``, whatever their source or
-    cluster, and each shard is packed by one task. The result does not depend on how the rows are partitioned.
+    part a piece is. Each source is dealt in small lots into shards of about ``shard_pieces``, so a large one
+    spreads over all shards and a small one stays together. Each shard is packed by one task. The result does not
+    depend on how the rows are partitioned.
 
     A document whose size is null, 0 or negative gets one row of length 0 and no bin. A null cluster conflicts
     with nothing, and null is a source like any other. Rows that share an id, or lack one, are all packed and
@@ -79,14 +83,14 @@ def pack_documents(
         F.monotonically_increasing_id().alias("row"),
     )
     piece_count = F.greatest(F.ceil(F.col("size") / capacity), F.lit(1))
-    sized, found = materialize_and_measure(sized, pieces=sum_or_zero(piece_count))
+    sized = materialize(sized)
     copies = with_row_numbers(sized, ["source", "cluster", "size", "row"], "copy", ["doc_id"])
     starts = F.sequence(F.lit(0), (piece_count - 1) * capacity, F.lit(capacity))
     pieces = copies.withColumn("start", F.explode(starts))
     pieces = pieces.withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity)))
-    shard = F.pmod(F.xxhash64("doc_id", "copy", "start"), F.lit(max(1, math.ceil(found["pieces"] / shard_pieces))))
+    sources = sized.groupBy("source").agg(F.sum(piece_count).alias("pieces"))
     pack_shard = partial(_pack_shard, capacity=capacity, max_sources=max_sources)
-    return map_groups(pieces.select(shard.alias("shard"), *Piece._fields), pack_shard, _RESULT_SCHEMA)
+    return map_groups(_sharded(pieces, sources, shard_pieces), pack_shard, _RESULT_SCHEMA)
 
 
 def best_fit(pieces: list[Piece], capacity: int, max_sources: int) -> Iterator[tuple[int, int]]:
@@ -117,6 +121,14 @@ def best_fit(pieces: list[Piece], capacity: int, max_sources: int) -> Iterator[t
             insort(by_room, (chosen.room, number))
 
 
+def _sharded(pieces: DataFrame, sources: DataFrame, shard_pieces: int) -> DataFrame:
+    """Each piece after the number of its ``shard``, given how many ``pieces`` each of the ``sources`` has."""
+    counts = Lookup(sources, ["source"], "pieces", total=sum_or_zero("pieces"))
+    lot = F.pmod(F.xxhash64("doc_id", "copy", "start"), F.ceil(F.col("pieces") / min(_LOT_PIECES, shard_pieces)))
+    shard = F.pmod(F.xxhash64("source", lot), F.lit(max(1, math.ceil(counts.measures["total"] / shard_pieces))))
+    return counts.join_onto(pieces).select(shard.alias("shard"), *Piece._fields)
+
+
 def _pack_shard(shard: int, rows: list[tuple], capacity: int, max_sources: int) -> Iterator[tuple]:
     pieces = list(map(Piece._make, rows))
     yield from ((*piece, None, None) for piece in pieces if not piece.length)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -61,6 +61,14 @@ def test_sequences_are_sound_and_full_despite_a_hot_source_and_cluster(spark, as
     assert_same_rows(pack(table(spark, SIZED, rows[::-1]), capacity=100, max_sources=2, shard_pieces=1000), packed)
 
 
+def test_small_sources_stay_together_while_a_hot_one_is_spread(spark):
+    rows = [(n, f"site {n // 10}" if n < 4000 else "hot", n, 10) for n in range(8000)]
+    packed = pack(table(spark, SIZED, rows), capacity=100, max_sources=2, shard_pieces=1000).collect()
+    assert 10 * len(rows) / (100 * len({piece.bin_id for piece in packed})) > 0.99
+    shards = Counter(piece.bin_id >> 32 for piece in packed)
+    assert sum(shards.values()) == len(rows) and len(shards) == 8 and max(shards.values()) < 2000
+
+
 def test_long_empty_repeated_and_nameless_documents(spark):
     rows = [
         (1, "a", 1, 24),
