@@ -48,6 +48,11 @@ class Lookup:
     def is_empty(self) -> bool:
         return self._bytes == 0
 
+    @property
+    def needs_shuffle(self) -> bool:
+        """Whether the table is too large to broadcast, so that joining it moves the rows."""
+        return self._bytes > _broadcast_limit(self.table)
+
     def keyed_by(self, keys: Sequence[str]) -> Lookup:
         """The same table, looked up by other columns that also tell its rows apart."""
         rekeyed = copy(self)
@@ -94,10 +99,8 @@ class Lookup:
         if self._row_count:
             counts = self.table.select(self._key_hash, self._row_count)
         else:
-            sample = rows.select(*map(column_named, self.keys)).sample(_HOT_KEY_SAMPLE, seed=0)
-            counts = sample.groupBy(self._key_hash).agg(F.count("*") / _HOT_KEY_SAMPLE)
-        frequent = counts.toDF("key_hash", "rows").where(F.col("rows") >= at_least)
-        return [row.key_hash for row in frequent.orderBy(F.desc("rows")).take(_HOT_KEYS)]
+            counts = _sampled_counts(rows, self.keys)
+        return _most_frequent(counts, at_least)
 
     def _require_same_key_types(self, rows: DataFrame) -> None:
         """Equal keys of different types hash differently, and would get different salts."""
@@ -125,6 +128,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key seems, from a sample, too frequent for one task. Never null, and alike for equal keys."""
+    hot_hashes = _most_frequent(_sampled_counts(rows, keys), at_least=_broadcast_limit(rows) / _BYTES_PER_ROW)
+    return F.xxhash64(*map(column_named, keys)).isin(hot_hashes)
+
+
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sample = rows.select(*map(column_named, keys)).sample(_HOT_KEY_SAMPLE, seed=0)
+    return sample.groupBy(F.xxhash64(*map(column_named, keys))).agg(F.count("*") / _HOT_KEY_SAMPLE)
+
+
+def _most_frequent(counts: DataFrame, at_least: float) -> list[int]:
+    frequent = counts.toDF("key_hash", "rows").where(F.col("rows") >= at_least)
+    return [row.key_hash for row in frequent.orderBy(F.desc("rows")).take(_HOT_KEYS)]
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_number, year_of_month
-from ordermill.functions.rows import stack
-from ordermill.operators.joins import lookup_join
+from ordermill.functions.rows import as_rows, stack
+from ordermill.operators.joins import has_hot_key, lookup_join
 from ordermill.sources.scratch import materialize
 
 CATEGORY_MONTH = ("category", "order_month")
@@ -35,9 +35,23 @@ def customer_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def stored_customer_summary(orders: DataFrame) -> DataFrame:
+    """The ``customer_summary`` of orders that are cheap to read again, shuffling each order once instead of twice.
+
+    An ordinary customer's month is counted in one task. Only dominant customers are spread by order id first.
+    """
+    is_dominant = has_hot_key(orders, ["customer_id"])
+    ordinary = orders.where(~is_dominant).repartition(*CUSTOMER_MONTH)
+    return customer_summary(ordinary).unionByName(customer_summary(orders.where(is_dominant)))
+
+
 def category_summary(orders: DataFrame) -> DataFrame:
     """Revenue, orders and mean unit price, not weighted by quantity, per category and month."""
-    return orders.groupBy(*CATEGORY_MONTH).agg(
+    # In rows of their own, amounts are added up within each task instead of being shuffled beside every order id.
+    counted = {"order_id": F.col("order_id"), "revenue": None, "unit_price": None}
+    amounts = {"order_id": None, "revenue": F.col("revenue"), "unit_price": F.col("unit_price")}
+    entries = orders.select(*CATEGORY_MONTH, as_rows([counted, amounts]))
+    return entries.groupBy(*CATEGORY_MONTH).agg(
         F.sum("revenue").alias("total_revenue"),
         F.count_distinct("order_id").alias("order_count"),
         F.avg("unit_price").alias("avg_unit_price"),

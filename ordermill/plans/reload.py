@@ -79,5 +79,6 @@ def _carry_out(decisions: DataFrame, delivery: DataFrame, zone: RawZone, validat
         without_them=lambda stored: files.join_onto(stored, "left_anti"),
         rows=files.join_onto(delivery, "left_semi"),
         folders=is_among(date, month_by_folder),
+        shuffles=files.needs_shuffle,
     )
     rebuild_months(zone.spark, zone.path, validated_path, set(month_by_folder.values()))

@@ -14,14 +14,16 @@ from ordermill.functions.numbers import sum_or_zero
 from ordermill.functions.rows import stack
 from ordermill.functions.text import is_among
 from ordermill.operators.cleaning import add_calendar, cast_orders, is_clean, prepare_orders
-from ordermill.operators.summaries import category_summary, customer_summary
-from ordermill.session import side_by_side
+from ordermill.operators.summaries import category_summary, stored_customer_summary
+from ordermill.session import SMALL_TASKS, many_files_tuning, preferring, side_by_side
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.storage import require_apart
 from ordermill.sources.zones import RawZone, ValidatedZone
 
 log = logging.getLogger(__name__)
 
+_TINY_FILE_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class TransformCounts:
@@ -38,9 +40,9 @@ def transform_raw(spark: SparkSession, raw_path: str, validated_path: str) -> Tr
     """
     require_apart(spark, raw_path, validated_path)
     raw = RawZone(spark, raw_path).read_as_found()
-    # A task that reads one large file sees one date. Small files are packed by size, whatever their months.
-    zone = ValidatedZone(spark, validated_path, gather_months=len(raw.inputFiles()) > 2 * raw.rdd.getNumPartitions())
-    counts = TransformCounts(*side_by_side(spark, [raw.count, lambda: zone.orders.replace(prepare_orders(raw))]))
+    zone = ValidatedZone(spark, validated_path, gather_months=_has_tiny_files(spark, raw_path))
+    with preferring(spark, SMALL_TASKS):
+        counts = TransformCounts(*side_by_side(spark, [raw.count, lambda: zone.orders.replace(prepare_orders(raw))]))
     rebuild_summaries(spark, validated_path)
     log.info("kept %d of %d rows in %s", counts.rows_out, counts.rows_in, validated_path)
     return counts
@@ -70,24 +72,34 @@ def refresh_months(delivery: DataFrame, validated_path: str, delivery_id: str) -
 def rebuild_months(spark: SparkSession, raw_path: str, validated_path: str, months: Collection[str | None]) -> None:
     """Make these months of the validated zone match the raw zone again, also those that have no rows left."""
     raw = RawZone(spark, raw_path).read_folders(is_among(month_of_text(F.col("order_date")), months))
-    zone, touched = ValidatedZone(spark, validated_path), is_among(F.col("order_month"), months)
+    zone = ValidatedZone(spark, validated_path, gather_months=_has_tiny_files(spark, raw_path))
+    touched = is_among(F.col("order_month"), months)
 
     def replace_months(dataset: Dataset, rows: DataFrame) -> int:
         with dataset.retiring_unwritten(touched):
             return dataset.replace_partitions(rows)
 
-    replace_months(zone.orders, prepare_orders(raw))
+    with preferring(spark, SMALL_TASKS):
+        replace_months(zone.orders, prepare_orders(raw))
     _summarize(zone, zone.orders.read_or_empty().where(touched), replace_months)
 
 
+def _has_tiny_files(spark: SparkSession, raw_path: str) -> bool:
+    """Whether orders are worth shuffling by month. Unshuffled, a date's file goes whole into one file of its month."""
+    with preferring(spark, many_files_tuning(spark)):
+        mean_bytes = RawZone(spark, raw_path).data_files().agg(F.avg("length")).first()[0]
+    return mean_bytes is not None and mean_bytes < _TINY_FILE_BYTES
+
+
 def _summarize(zone: ValidatedZone, orders: DataFrame, write: Callable[[Dataset, DataFrame], int]) -> None:
-    side_by_side(
-        orders.sparkSession,
-        [
-            lambda: write(zone.customer_summary, customer_summary(orders)),
-            lambda: write(zone.category_summary, category_summary(orders)),
-        ],
-    )
+    with preferring(orders.sparkSession, SMALL_TASKS):
+        side_by_side(
+            orders.sparkSession,
+            [
+                lambda: write(zone.customer_summary, stored_customer_summary(orders)),
+                lambda: write(zone.category_summary, category_summary(orders)),
+            ],
+        )
 
 
 def reconcile(spark: SparkSession, raw_path: str, validated_path: str, tolerance: float = 1e-9) -> DataFrame:

@@ -26,6 +26,9 @@ _BASE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For steps whose tasks hold all that they read, to sort or count it: rows take ten to twenty times their stored size.
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 # Per session and setting that is overridden: the session's own value, then those of the open blocks.
 _layers: dict[tuple[int, str], list[str | None]] = {}
 _layers_lock = threading.Lock()

@@ -29,6 +29,7 @@ from ordermill.schema import (
     STRING,
     struct_of,
 )
+from ordermill.session import SMALL_TASKS, many_files_tuning, preferring
 from ordermill.sources.datasets import Dataset, data_file
 
 _FOLDER_SAFE_PATTERN = "[0-9A-Za-z ./:-]{0,40}"
@@ -109,13 +110,20 @@ class RawZone(Dataset):
         files = stored.where(has_gap).select(as_rows(gaps)).distinct()
         return files.select("file", F.explode("names").alias("column_name")).where(F.col("column_name").isin(*columns))
 
-    def replace_sources(self, without_them: Callable[[DataFrame], DataFrame], rows: DataFrame, folders: Column) -> None:
-        """Within the ``folders``, keep the rows that pass through ``without_them``, and add ``rows``."""
-        stored = self.as_stored()
+    def replace_sources(
+        self, without_them: Callable[[DataFrame], DataFrame], rows: DataFrame, folders: Column, shuffles: bool = True
+    ) -> None:
+        """Within the ``folders``, keep the rows that pass through ``without_them``, and add ``rows``.
+
+        Unless ``without_them`` ``shuffles``, the kept rows still lie by date and only the added ones are gathered.
+        A date may then gain a file, as in an append.
+        """
+        stored = Dataset(self.spark, self.path, self.schema, self.partition_by, cluster_by=None if shuffles else ())
         stored.finish_pending()
-        with stored.retiring_unwritten(folders):
+        added = self._to_stored(rows) if shuffles else self._to_stored(rows).hint("rebalance", *self.partition_by)
+        with stored.retiring_unwritten(folders), preferring(self.spark, SMALL_TASKS | many_files_tuning(self.spark)):
             kept = without_them(stored.read_or_empty().where(folders))
-            stored.rewrite_partitions(kept.unionByName(self._to_stored(rows)))
+            stored.rewrite_partitions(kept.unionByName(added))
 
     def as_stored(self) -> Dataset:
         """The same files without the handling of unusual dates, for jobs that only rearrange rows."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -160,6 +161,28 @@ def unreadable_rows(folder: Path) -> Iterator[None]:
         write(path, content)
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that, after the block, holds the metrics of its tasks. They come from an event log in a new ``folder``."""
+    folder.mkdir()
+    jvm, context, metrics = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    metrics.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
 def write_files(folder: Path, texts: dict[str, str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, text in texts.items():
