@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -81,6 +82,21 @@ def preferring(spark: SparkSession, settings: Mapping[str, object]) -> AbstractC
     return overriding(spark, uncontested)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with further settings, for those that must not change under another thread's query."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        try:
+            if inherited.get(key) != value:
+                copy.conf.set(key, str(value))
+        except AnalysisException as error:
+            # A joined session also lists settings of the cluster, which no session can change.
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
+    return copy
+
+
 @contextmanager
 def _layer(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     with _layers_lock:

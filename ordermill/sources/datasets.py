@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.text import parent_folder
-from ordermill.session import many_files_tuning, overriding, preferring, side_by_side
+from ordermill.session import core_count, many_files_tuning, overriding, preferring, session_with, side_by_side
 from ordermill.sources.landing import file_stream_options
 from ordermill.sources.scratch import materialize
 from ordermill.sources.storage import Storage
 from ordermill.sources.tables import literal_table
 
-# Rows may carry this column to choose their file: a partition's rows with one value stay together.
+# Rows may carry this column to choose their file, counted from 0: a partition's rows with one value stay together.
 FILE_NUMBER = "_file_number"
 
 _READY = "_READY"
@@ -35,6 +35,12 @@ _REWRITE = "rewrite"
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
+# What a task gets on average when rows choose their files. An open file buffers at most one encoded row group.
+_FILES_PER_TASK = 8
+_ROWS_PER_TASK = 1_000_000
+# Below this many open files, Spark writes rows as they come instead of first sorting all of a task's rows.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 4 * _FILES_PER_TASK}
+
 
 class Dataset:
     """Parquet under ``path``, in one folder per value of ``partition_by``.
@@ -117,7 +123,7 @@ class Dataset:
         stage = self._storage.new_folder(self._pending, _REWRITE)
         stored.write.mode("append").parquet(stage.path)
         self._storage.touch(f"{stage.path}/{_READY}")
-        row_count = self._write(self.spark.read.schema(stored.schema).parquet(stage.path), self.path, "dynamic")
+        row_count = self._write_staged(stage.path, stored.schema)
         self._storage.move(f"{stage.path}/{_READY}", f"{stage.path}/_DONE")
         stage.remove()
         return row_count
@@ -171,7 +177,7 @@ class Dataset:
             # On an object store each move is a copy that the store makes, so many are asked for at once.
             side_by_side(self.spark, [partial(self._storage.move, *move) for move in self._moves(stage, self.path)])
         else:
-            self._write(self.spark.read.parquet(stage), self.path, "dynamic")
+            self._write_staged(stage, self.spark.read.parquet(stage).schema)
         self._storage.make_folder(self._applied)
         self._storage.move(stage, f"{self._applied}/{change}")
 
@@ -185,6 +191,10 @@ class Dataset:
             elif is_partition or not name.startswith(("_", ".")):
                 yield f"{source}/{name}", f"{target}/{name}"
 
+    def _write_staged(self, stage: str, schema: StructType) -> int:
+        spark = session_with(self.spark, _WRITE_UNSORTED) if FILE_NUMBER in schema.names else self.spark
+        return self._write(spark.read.schema(schema).parquet(stage), self.path, "dynamic")
+
     def _write(self, stored: DataFrame, path: str, overwrite_mode: str) -> int:
         return self._write_and_count(stored, path, overwrite_mode, {"rows": F.lit(True)})["rows"]
 
@@ -192,7 +202,7 @@ class Dataset:
         self, stored: DataFrame, path: str, overwrite_mode: str, conditions: Mapping[str, Column]
     ) -> dict[str, int]:
         if FILE_NUMBER in stored.columns:
-            stored = stored.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+            stored = self._dealt_by_file(stored)
         elif self.sort_by:
             order = (*self.partition_by, *self.sort_by)
             stored = stored.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -207,6 +217,14 @@ class Dataset:
             writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
         return written.get
 
+    def _dealt_by_file(self, stored: DataFrame) -> DataFrame:
+        """The rows in as many tasks as they and their files call for. No task gets two files of one partition."""
+        files = stored.groupBy(*self.partition_by, FILE_NUMBER).agg(F.count("*").alias("_rows"))
+        needed = F.greatest(F.count("*") / _FILES_PER_TASK, F.sum("_rows") / _ROWS_PER_TASK, F.max(FILE_NUMBER) + 1)
+        tasks = max(files.agg(F.ceil(needed)).first()[0], core_count(self.spark))
+        task = F.pmod(F.hash(F.struct(*self.partition_by)).cast("long") + F.col(FILE_NUMBER), F.lit(tasks))
+        return stored.repartitionById(tasks, task.cast("int")).drop(FILE_NUMBER)
+
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*declared, *({FILE_NUMBER} & set(rows.columns)))
