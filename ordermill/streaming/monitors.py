@@ -9,6 +9,7 @@ from ordermill.operators.loads import feed_folder
 from ordermill.quality.evaluation import no_violations, violation_counters
 from ordermill.quality.suites import BASIC_SUITE
 from ordermill.schema import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct_of
+from ordermill.session import SMALL_TASKS, preferring
 from ordermill.sources.snapshots import SnapshotTable
 from ordermill.streaming.runner import StreamRun
 
@@ -60,7 +61,9 @@ class FeedActivity:
                 F.count("*").alias("row_count"),
             )
         )
-        run.publish_to(self._periods, periods, lambda batch, _: batch, "complete", _MERGE_BEFORE_SHUFFLE)
+        # A task counts and sorts its different load times before it merges them, and every row may have its own.
+        with preferring(raw.sparkSession, SMALL_TASKS):
+            run.publish_to(self._periods, periods, lambda batch, _: batch, "complete", _MERGE_BEFORE_SHUFFLE)
 
     def read(self) -> DataFrame:
         """Every period, each feed's last and still open one included."""

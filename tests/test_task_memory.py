@@ -8,7 +8,9 @@ from ordermill.plans.compaction import compact_raw
 from ordermill.session import overriding
 from ordermill.sources.storage import Storage
 from ordermill.sources.zones import RawZone
-from tests.support import assert_same_rows, data_files, order, orders_table, stop_at, task_metrics
+from ordermill.streaming.monitors import FeedActivity
+from ordermill.streaming.runner import StreamRun
+from tests.support import assert_same_rows, at, data_files, order, orders_table, stop_at, task_metrics
 
 
 def writers_after_a_shuffle(tasks: list[dict]) -> list[dict]:
@@ -43,3 +45,15 @@ def test_a_resumed_compaction_does_not_sort_and_follows_the_sessions_settings(sp
     assert [task["Peak Execution Memory"] for task in writers_after_a_shuffle(tasks)] == [0] * 4
     assert [name.endswith(".zstd.parquet") for name in data_files(zone.path)] == [True] * 4
     assert_same_rows(zone.read(), copies)
+
+
+def test_feed_activity_reads_a_large_batch_in_small_tasks(spark, tmp_path):
+    times = [at(f"2025-03-15T06:00:{second:02}") for second in range(40)]
+    rows = orders_table(spark, [order(_ingested_at=time) for time in times])
+    rows.coalesce(1).write.option("maxRecordsPerFile", 10).parquet(f"{tmp_path}/raw")
+    activity = FeedActivity(spark, f"{tmp_path}/periods")
+    each_file_as_if_large = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": 1}
+    with overriding(spark, each_file_as_if_large), task_metrics(spark, tmp_path / "log") as tasks:
+        activity.follow(RawZone(spark, f"{tmp_path}/raw").read_stream(), StreamRun(f"{tmp_path}/checkpoint"))
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) == 10
+    assert_same_rows(activity.read(), [("landing/web", times[0], times[-1], 40)])
