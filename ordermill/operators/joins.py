Merge order versions in one shuffle instead of three

Symptom: stream_current_customer_totals shuffled 619 MB for 0.04 GB of input.
Evidence: Each batch was shuffled whole to pick its latest versions (161 MB), to join the stored ones (102 MB) and to sort the files (161 MB); matching the stored rows took another 121 MB.
Fix: Delivered and stored rows meet in one shuffle by ranges of ids, with tasks in proportion to the rows, and the write keeps those ranges. Very frequent ids are reduced first. Nothing new is broadcast. Upserts share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2248 -> 2413 s, shuffle 6.85 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 706 -> 164 MB; at 6 GB of input CPU 9626 -> 10468 s, shuffle 41.31 -> 19.51 GB, spill 32.23 -> 15.77 GB, read 11.35 -> 15.20 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 1283 -> 1040 MB; with hot keys, at 1 GB of input CPU 2235 -> 2408 s, shuffle 6.76 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.49 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 706 -> 164 MB.

@@ -115,6 +115,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Joi
     return Lookup(table, keys).join_onto(rows, how)
 
 
+def fits_broadcast(table: DataFrame) -> Column:
+    """An aggregate for whether a lookup of the table's columns is joined without moving the rows."""
+    return sum_or_zero(sum(_field_bytes(field) for field in table.schema)) <= _broadcast_limit(table)
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add whether any row of ``others`` has the same keys. They must tell ``rows`` apart, so none is hot."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))

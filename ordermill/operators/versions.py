@@ -6,6 +6,7 @@ placeholder id that fills much of the table sends one row per task through the s
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -13,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import sum_or_zero
-from ordermill.functions.rows import named
+from ordermill.functions.rows import named, stack
 from ordermill.functions.text import column_named, names_where
 from ordermill.operators.cleaning import enrich_orders, usable_rows
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import fits_broadcast, has_hot_key, lookup_join
 from ordermill.operators.ordering import with_row_numbers
 from ordermill.schema import ORDER_COLUMNS, RAW_COLUMNS
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize_and_measure
 
 _CONTENT = tuple(name for name in ORDER_COLUMNS if name != "order_id")
+# A task sorts all the versions that it compares; this many take about 50 MB.
+_VERSIONS_PER_TASK = 200_000
 
 
 def version(prefix: str = "") -> Column:
@@ -29,14 +32,14 @@ def version(prefix: str = "") -> Column:
     return F.struct(*(prefix + name for name in ("_ingested_at", "_source_file", *_CONTENT)))
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """The current row of every order id, with the ``delivery_count`` of rows that had the id."""
+def latest_versions(raw: DataFrame, **aggregates: Column) -> DataFrame:
+    """The current row of every order id, with the ``delivery_count`` of rows that had it and their ``aggregates``."""
     latest = (
         raw.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max(version()).alias("latest"), F.count("*").alias("delivery_count"))
+        .agg(F.max(version()).alias("latest"), F.count("*").alias("delivery_count"), *named(aggregates))
     )
-    return latest.select("order_id", "latest.*", "delivery_count").select(*RAW_COLUMNS, "delivery_count")
+    return latest.select("*", "latest.*").select(*RAW_COLUMNS, "delivery_count", *aggregates)
 
 
 def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
@@ -44,13 +47,33 @@ def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``replaced`` is the stored row that a version supersedes, or null for a new order. If the stored files
     are sorted by id, only the parts whose ids lie near the delivery's are read.
+
+    Delivered and stored rows meet in a single shuffle, which leaves each task of the result its own range of ids.
     """
-    incoming = materialize(latest_versions(delivery).drop("delivery_count"))
-    nearby = stored.where(covering_ranges(incoming, "order_id"))
-    matches = lookup_join(nearby, incoming.select("order_id"), ["order_id"], "left_semi")
-    current = matches.groupBy("order_id").agg(F.max_by(F.struct(*stored.columns), version()).alias("replaced"))
+    delivered, found = materialize_and_measure(
+        delivery.where(F.col("order_id").isNotNull()).select(*RAW_COLUMNS),
+        row_count=F.count("*"),
+        has_few_ids=fits_broadcast(delivery.select("order_id")),
+    )
+    incoming = _with_hot_ids_reduced(delivered)
+    rivals = stored.where(covering_ranges(delivered, "order_id"))
+    if found["has_few_ids"]:
+        # A semi join does not mind repeated ids, so no shuffle is spent on removing them.
+        rivals = lookup_join(rivals, incoming.select("order_id"), ["order_id"], "left_semi")
+        expected_rows = 2 * found["row_count"]
+    else:
+        expected_rows = found["row_count"] + rivals.count()
+    tasks = max(math.ceil(expected_rows / _VERSIONS_PER_TASK), 1)
+    both = stack(incoming, rivals.withColumn("_is_stored", F.lit(True))).repartitionByRange(tasks, "order_id")
+    replaced = F.max_by(F.struct(*stored.columns), F.when(F.col("_is_stored"), version()))
     is_newer = F.col("replaced").isNull() | (version() > version("replaced."))
-    return incoming.join(current, "order_id", "left").where(is_newer)
+    return latest_versions(both, replaced=replaced).drop("delivery_count").where(is_newer)
+
+
+def _with_hot_ids_reduced(raw: DataFrame) -> DataFrame:
+    """The rows, of which an id that is too frequent for one task keeps only its current one."""
+    is_hot = has_hot_key(raw, ["order_id"])
+    return raw.where(~is_hot).unionByName(latest_versions(raw.where(is_hot)).drop("delivery_count"))
 
 
 def covering_ranges(table: DataFrame, column: str, at_most: int = 64) -> Column:

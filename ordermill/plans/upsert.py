@@ -39,6 +39,7 @@ class CurrentOrders:
 
     def __init__(self, spark: SparkSession, path: str):
         self.revisions = Dataset(spark, path, _SCHEMA, ["first_load_month"], sort_by=["order_id"])
+        self._unshuffled = Dataset(spark, path, _SCHEMA, ["first_load_month"], cluster_by=(), sort_by=["order_id"])
 
     def read(self) -> DataFrame:
         """One row per order, with the columns of the raw zone."""
@@ -57,7 +58,7 @@ class CurrentOrders:
         """Add new orders and replace those with a newer version. A repeated merge finds nothing newer."""
         changes, counts = self.find_changes(delivery, delivery_id)
         if counts.inserted or counts.updated:
-            self.revisions.append(changes)
+            self.store_changes(changes)
         log.info("%s: inserted %d and updated %d orders", delivery_id, counts.inserted, counts.updated)
         return counts
 
@@ -71,6 +72,10 @@ class CurrentOrders:
         )
         return changes, MergeCounts(**found)
 
+    def store_changes(self, changes: DataFrame, change_id: str | None = None) -> None:
+        """Append the rows of ``find_changes``, which lie in ranges of ids. A ``change_id`` is applied only once."""
+        self._unshuffled.append(changes, change_id)
+
     def purge(self) -> int:
         """Rewrite the months that hold hidden rows without them, and return the number of rows written."""
         self.revisions.finish_pending()

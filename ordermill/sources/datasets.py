@@ -48,7 +48,8 @@ class Dataset:
     To avoid small files, a write first brings together the rows that agree on ``cluster_by``, by
     default the partition columns; a large group is still split over many tasks. Pass ``()`` to spare
     that shuffle where each task sees only a few partitions anyway. With ``sort_by``, files instead hold
-    sorted ranges of those columns, so that a search for some values can skip most of them.
+    sorted ranges of those columns, so that a search for some values can skip most of them. Passing ``()``
+    then says that each task has its own range already, and need only sort it.
     """
 
     def __init__(
@@ -64,7 +65,7 @@ class Dataset:
         self.path = path
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self.cluster_by = self.partition_by if cluster_by is None else tuple(cluster_by)
+        self.cluster_by = (*partition_by, *sort_by) if cluster_by is None else tuple(cluster_by)
         self.sort_by = tuple(sort_by)
 
     def exists(self) -> bool:
@@ -204,8 +205,8 @@ class Dataset:
         if FILE_NUMBER in stored.columns:
             stored = self._dealt_by_file(stored)
         elif self.sort_by:
-            order = (*self.partition_by, *self.sort_by)
-            stored = stored.repartitionByRange(*order).sortWithinPartitions(*order)
+            in_ranges = stored.repartitionByRange(*self.cluster_by) if self.cluster_by else stored
+            stored = in_ranges.sortWithinPartitions(*self.partition_by, *self.sort_by)
         elif self.cluster_by:
             stored = stored.hint("rebalance", *self.cluster_by)
         # Counted after the shuffle: a task of the final stage reports once, however often it ran.

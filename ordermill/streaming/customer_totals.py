@@ -46,7 +46,7 @@ class CustomerTotals:
             upserts, _ = self._orders.find_changes(batch, change_id)
             # The orders come last: until they are stored, a replay finds the same upserts again.
             changes.append(_summed(_entries(upserts, 1), _entries(upserts.select("replaced.*"), -1)), change_id)
-            self._orders.revisions.append(upserts, change_id)
+            self._orders.store_changes(upserts, change_id)
             snapshot, since = self._snapshots.read(), changes.read()
             if since.count() >= max(snapshot.count(), 1):
                 self._snapshots.publish(_summed(snapshot, since), batch_id)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.rows import named
+from ordermill.operators import versions
 from ordermill.operators.cleaning import prepare_orders
 from ordermill.operators.joins import BROADCAST_LIMIT_SETTING
 from ordermill.operators.summaries import category_summary, customer_summary, stored_customer_summary
 from ordermill.plans import transform
 from ordermill.plans.reload import ReloadCounts, reload_files
+from ordermill.plans.upsert import CurrentOrders, MergeCounts
 from ordermill.session import overriding
 from ordermill.sources.zones import RawZone, ValidatedZone
-from tests.support import assert_same_rows, data_files, order, orders_table, task_metrics
+from tests.support import NAN, assert_same_rows, data_files, order, orders_table, task_metrics
 
 ORDERS = 30_000
 
@@ -83,3 +86,33 @@ def test_the_category_summary_shuffles_no_amount_per_order(spark, tmp_path):
         assert_same_rows(summary, [("FOOD", "2025-03", revenue, ORDERS, mean_price)])
     with_one_price, with_many_prices = sizes
     assert with_many_prices < 1.05 * with_one_price
+
+
+def test_a_large_merge_shuffles_each_version_once_and_still_files_ids_in_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_VERSIONS_PER_TASK", ORDERS // 3, raising=False)
+    folder = tmp_path / "orders"
+    table = CurrentOrders(spark, str(folder))
+    numbered = spark.range(ORDERS, numPartitions=2).select(*named(order(F.format_string("ORD%08d", "id"))))
+    table.load(numbered)
+    loaded, corrected = data_files(folder), numbered.withColumn("quantity", F.lit(3))
+    placeholders = numbered.withColumn("order_id", F.lit("unknown"))
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: 1_000_000}), task_metrics(spark, tmp_path / "log") as tasks:
+        counts = table.merge(corrected.unionByName(placeholders), "fix")
+    assert counts == MergeCounts(inserted=1, updated=ORDERS)
+    assert shuffled(tasks, "Records") < 2.1 * ORDERS
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < ORDERS / 2
+    files = sorted(pq.read_table(folder / name)["order_id"].to_pylist() for name in data_files(folder).keys() - loaded)
+    assert len(files) > 1 and sum(files, []) == sorted(sum(files, []))
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000], ids=["shuffled", "broadcast"])
+def test_merges_of_null_repeated_and_no_rows_keep_the_latest_versions(spark, tmp_path, limit):
+    blank = dict.fromkeys(order(), None)
+    stored = [order("same"), order("same"), order("alone"), order("price"), order("kept"), order(None), order("")]
+    newer = [order("price", unit_price=NAN), order("", quantity=3), blank | {"order_id": "blank"}] * 2
+    delivered = [*newer, order("same"), order("kept", customer_id=None), blank]
+    table = CurrentOrders(spark, str(tmp_path))
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        counts = [table.merge(orders_table(spark, rows), "next") for rows in (stored, [], delivered, delivered)]
+    assert counts == [MergeCounts(5, 0), MergeCounts(0, 0), MergeCounts(1, 2), MergeCounts(0, 0)]
+    assert_same_rows(table.read(), orders_table(spark, [*newer[:3], order("same"), order("alone"), order("kept")]))
