@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import flag_matches
 from ordermill.operators.loads import FINGERPRINT_SCHEMA, fingerprints
 from ordermill.schema import STRING, struct_of
+from ordermill.session import many_files_tuning, preferring
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.scratch import materialize_and_measure
 from ordermill.sources.zones import RawZone
@@ -28,10 +29,11 @@ def update_ledger(zone: RawZone) -> DataFrame:
     if not zone.exists():
         return ledger.read_or_empty()
     listed = zone.data_files().select("data_file", "written_at")
-    files, found = materialize_and_measure(
-        flag_matches(listed, ledger.read_or_empty(), ["data_file"], "is_known"),
-        oldest_unknown=F.min(F.when(~F.col("is_known"), F.unix_micros("written_at"))),
-    )
+    with preferring(zone.spark, many_files_tuning(zone.spark)):
+        files, found = materialize_and_measure(
+            flag_matches(listed, ledger.read_or_empty(), ["data_file"], "is_known"),
+            oldest_unknown=F.min(F.when(~F.col("is_known"), F.unix_micros("written_at"))),
+        )
     if found["oldest_unknown"] is not None:
         recent = zone.read_written_since(F.timestamp_micros(F.lit(found["oldest_unknown"])))
         unknown = files.where(~F.col("is_known"))

@@ -64,7 +64,8 @@ def reload_files(delivery: DataFrame, raw_path: str, validated_path: str, delive
 
 def _decide(delivery: DataFrame, zone: RawZone) -> DataFrame:
     """Each delivered file's status, once for every date on which it has rows or had them."""
-    offered, loaded = materialize(fingerprints(delivery, "order_date")), update_ledger(zone)
+    offered = materialize(fingerprints(delivery, "order_date"))
+    loaded = materialize(update_ledger(zone).drop("data_file"))
     dates = stack(offered, loaded).select("_source_file", "order_date")
     return compare_fingerprints(offered, loaded).join(dates, "_source_file").distinct()
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of_text
@@ -15,6 +15,7 @@ from ordermill.functions.rows import stack
 from ordermill.functions.text import is_among
 from ordermill.operators.cleaning import add_calendar, cast_orders, is_clean, prepare_orders
 from ordermill.operators.summaries import category_summary, stored_customer_summary
+from ordermill.schema import ORDER_COLUMNS
 from ordermill.session import SMALL_TASKS, many_files_tuning, preferring, side_by_side
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.storage import require_apart
@@ -36,13 +37,18 @@ class TransformCounts:
 def transform_raw(spark: SparkSession, raw_path: str, validated_path: str) -> TransformCounts:
     """Replace the validated zone with the raw zone's clean, enriched orders and their summaries.
 
-    Raw rows are read and cleaned once; the summaries come from the few stored columns that they need.
+    Raw rows are read, counted and cleaned once; the summaries come from the few stored columns that they need.
     """
     require_apart(spark, raw_path, validated_path)
-    raw = RawZone(spark, raw_path).read_as_found()
-    zone = ValidatedZone(spark, validated_path, gather_months=_has_tiny_files(spark, raw_path))
+    raw = RawZone(spark, raw_path).read_as_found().select(*ORDER_COLUMNS)
+    if _has_tiny_files(spark, raw_path):
+        # Gathered here, not by the write: only a count after the last shuffle stays exact when tasks run again.
+        month = F.substring(F.col("order_date").cast("string"), 1, len("yyyy-MM"))
+        raw = raw.withColumn("_month", month).hint("rebalance", "_month")
+    zone, seen = ValidatedZone(spark, validated_path, gather_months=False), Observation()
     with preferring(spark, SMALL_TASKS):
-        counts = TransformCounts(*side_by_side(spark, [raw.count, lambda: zone.orders.replace(prepare_orders(raw))]))
+        rows_out = zone.orders.replace(prepare_orders(raw.observe(seen, F.count("*").alias("rows"))))
+    counts = TransformCounts(seen.get["rows"], rows_out)
     rebuild_summaries(spark, validated_path)
     log.info("kept %d of %d rows in %s", counts.rows_out, counts.rows_in, validated_path)
     return counts

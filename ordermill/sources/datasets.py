@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from ordermill.functions.text import parent_folder
 from ordermill.session import core_count, many_files_tuning, overriding, preferring, session_with, side_by_side
 from ordermill.sources.landing import file_stream_options
-from ordermill.sources.scratch import materialize
 from ordermill.sources.storage import Storage
 from ordermill.sources.tables import literal_table
 
@@ -133,13 +132,13 @@ class Dataset:
     def retiring_unwritten(self, partitions: Column) -> Iterator[None]:
         """Empty those of the ``partitions`` that the block does not replace, because they have no rows left.
 
-        Their folders are kept below ``_retired``, where readers do not look.
+        Their folders are kept below ``_retired``, where readers do not look. A partition is replaced as a whole,
+        by files with new names, so any one of its earlier files tells whether it was.
         """
-        before = materialize(self.data_files().where(partitions).select("path")) if self.exists() else None
+        earlier_files = self._one_file_per_folder(partitions) if self.exists() else {}
         yield
-        if before is not None:
-            unwritten = self.data_files().where(partitions).join(before, "path", "left_semi")
-            for (folder,) in unwritten.select(parent_folder(F.col("path"))).distinct().collect():
+        for folder, file in earlier_files.items():
+            if self._storage.exists(file):
                 shelf = self._storage.new_folder(f"{self.path}/_retired", "partition")
                 self._storage.move(folder, f"{shelf.path}/files")
 
@@ -172,6 +171,11 @@ class Dataset:
             if not name.startswith(expected):
                 raise ValueError(f"{self.path} holds {name}, so it is not a dataset of this layout; it is left alone")
 
+    def _one_file_per_folder(self, partitions: Column) -> dict[str, str]:
+        folders = self.data_files().where(partitions).groupBy(parent_folder(F.col("path")))
+        with preferring(self.spark, many_files_tuning(self.spark)):
+            return dict(folders.agg(F.min("path")).collect())
+
     def _finish(self, change: str) -> None:
         stage = f"{self._pending}/{change}"
         if change.startswith(_APPEND):
