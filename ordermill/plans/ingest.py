@@ -14,6 +14,7 @@ from ordermill.operators.joins import Lookup
 from ordermill.operators.json_lines import parse_lines
 from ordermill.plans.ledger import update_ledger
 from ordermill.schema import INT, ORDER_COLUMNS, STRING, TEXT_ORDER_SCHEMA, TIMESTAMP, struct_of
+from ordermill.session import SMALL_TASKS, many_files_tuning, preferring
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.landing import (
     read_csv_headers,
@@ -143,8 +144,10 @@ def append_new_files(delivery: DataFrame, raw_path: str) -> DataFrame:
 
 
 def _read_by_header(spark: SparkSession, landing_path: str, feed_folders: bool = False) -> DataFrame:
-    headers = read_csv_headers(spark, landing_path, feed_folders)
-    return records_by_header(read_csv_records(spark, landing_path, feed_folders), headers)
+    # The headers are read here and now, so the tuning of the later write does not reach that pass.
+    with preferring(spark, SMALL_TASKS | many_files_tuning(spark)):
+        headers = read_csv_headers(spark, landing_path, feed_folders)
+        return records_by_header(read_csv_records(spark, landing_path, feed_folders), headers)
 
 
 def _replace_raw(rows: DataFrame, raw_path: str) -> int:

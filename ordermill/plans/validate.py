@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections import Counter
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from ordermill.quality.rules import ColumnExists, Suite
 from ordermill.quality.screening import with_reasons
 from ordermill.quality.suites import FULL_SUITE
 from ordermill.schema import RAW_SCHEMA, STRING, TIMESTAMP, struct_of
-from ordermill.session import side_by_side
+from ordermill.session import SMALL_TASKS, many_files_tuning, preferring, side_by_side
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.storage import require_apart
 from ordermill.sources.zones import RawZone
@@ -46,11 +45,10 @@ def validate_raw(spark: SparkSession, raw_path: str, suite: Suite = FULL_SUITE)
 
     A column counts as missing if any one file lacks it. Those files are logged.
     """
-    zone = RawZone(spark, raw_path)
     required = {rule.column for rule in rules_of_type(suite, ColumnExists).values()}
-    verdict, lacking = side_by_side(
-        spark, [lambda: evaluate(zone.read_as_found(), suite), lambda: _files_lacking(zone, required)]
-    )
+    rows, gaps = RawZone(spark, raw_path).examine(required)
+    with preferring(spark, SMALL_TASKS | many_files_tuning(spark)):
+        verdict, lacking = side_by_side(spark, [lambda: evaluate(rows, suite), lambda: _files_lacking(gaps)])
     verdict = replace(verdict, results=tuple(_with_bad_files(result, lacking) for result in verdict.results))
     log.info("%s, %d rows: %d rules evaluated, %d passed, %d failed", raw_path, verdict.row_count, *verdict.tally)
     for failure in verdict.failures:
@@ -59,9 +57,9 @@ def validate_raw(spark: SparkSession, raw_path: str, suite: Suite = FULL_SUITE)
     return verdict
 
 
-def _files_lacking(zone: RawZone, columns: Collection[str]) -> Counter[str]:
+def _files_lacking(gaps: DataFrame | None) -> Counter[str]:
     counts: Counter[str] = Counter()
-    for file, column in zone.missing_columns(columns).toLocalIterator() if columns else ():
+    for file, column in () if gaps is None else gaps.toLocalIterator():
         log.warning("%s lacks the column %s", file, column)
         counts[column] += 1
     return counts

@@ -81,20 +81,25 @@ class RawZone(Dataset):
         recent = self._scan().where(F.col("_metadata.file_modification_time") >= instant)
         return self._from_stored(recent.select("*", data_file()))
 
-    def read_as_found(self) -> DataFrame:
+    def examine(self, columns: Collection[str]) -> tuple[DataFrame, DataFrame | None]:
+        """``read_as_found`` and, if ``columns`` are given, ``missing_columns``, finding the zone's schema only once."""
+        scan = self._scan_as_found()
+        return self.read_as_found(scan), self.missing_columns(columns, scan) if columns else None
+
+    def read_as_found(self, scan: DataFrame | None = None) -> DataFrame:
         """The zone with the columns and types that its files really have, for jobs that check them."""
-        stored = self._scan_as_found()
+        stored = self._scan_as_found() if scan is None else scan
         if "order_date" in stored.columns:
             stored = stored.withColumn("order_date", F.col("order_date").cast("string"))
         return self._from_stored(stored)
 
-    def missing_columns(self, columns: Collection[str]) -> DataFrame:
+    def missing_columns(self, columns: Collection[str], scan: DataFrame | None = None) -> DataFrame:
         """Each ``file`` that lacks one of the ``columns`` that the zone as a whole has, with that ``column_name``.
 
         That is a source file whose header did not name it, or a Parquet file that was written without it. The
         latter shows by yielding a default that no row has, so other files are ruled out by their statistics.
         """
-        found = self._scan_as_found().schema
+        found = (self._scan_as_found() if scan is None else scan).schema
         in_files = set(columns) - {name.partition("=")[0] for name in self._storage.names_in(self.path)}
         marks = {field.name: _unheard_of_value(field.dataType) for field in found if field.name in in_files}
         unwritten = {name: column_named(name) == mark for name, mark in marks.items() if mark}

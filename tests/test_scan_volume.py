@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.plans import transform
+from ordermill.plans.ingest import ingest_csv
 from ordermill.plans.reload import ReloadCounts, reload_files
 from ordermill.plans.transform import TransformCounts, transform_raw
+from ordermill.plans.validate import validate_raw
 from ordermill.schema import STRING, struct_of
+from ordermill.session import session_with
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.zones import RawZone, ValidatedZone
-from tests.support import NAN, assert_same_rows, order, orders_table, rows_of, table, task_metrics
+from tests.support import NAN, assert_same_rows, order, orders_table, rows_of, table, task_metrics, write_files
 
 
 def rows_read(tasks: list[dict]) -> int:
@@ -58,3 +63,25 @@ def test_a_reload_keeps_null_groups_and_repeats_and_an_empty_one_changes_nothing
     assert reload_files(orders_table(spark, []), raw_path, validated_path, "empty") == ReloadCounts(0, 0, 0)
     assert RawZone(spark, raw_path).read().count() == 3
     assert_same_rows(ValidatedZone(spark, validated_path).category_summary.read(), [(None, None, 20.0, 1, 5.0)])
+
+
+def test_the_headers_of_small_files_are_read_in_as_few_tasks_as_their_records(spark, tmp_path):
+    untuned = session_with(spark, {"spark.sql.files.minPartitionNum": 1})
+    untuned.conf.unset("spark.sql.files.openCostInBytes")
+    # The files are made up for the test.
+    landing = write_files(tmp_path / "landing", {f"{number}.csv": "quantity,order_id\n1,A\n" for number in range(40)})
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        assert ingest_csv(untuned, landing, f"{tmp_path}/raw", by_header=True) == 40
+    assert [rows_read([task]) for task in tasks if rows_read([task])] == [80, 40]
+
+
+def test_the_gate_finds_the_schema_once_and_counts_nulls_repeats_and_missing_columns(spark, tmp_path):
+    # The files, with their faults, are made up for the test.
+    header = "order_id,customer_id,product_id,order_date,quantity,unit_price\n"
+    texts = {"a.csv": header + "A,C\nA,C\n,\n", "header only.csv": header, "empty.csv": ""}
+    ingest_csv(spark, write_files(tmp_path / "landing", texts), f"{tmp_path}/raw", by_header=True)
+    with mock.patch.object(RawZone, "_scan_as_found", autospec=True, side_effect=RawZone._scan_as_found) as discovery:
+        verdict = validate_raw(spark, f"{tmp_path}/raw")
+    expected = {"missing_category": 1, "null_order_id": 1, "null_customer_id": 1, "repeated_order_id": 2}
+    assert {failure.name: failure.violations for failure in verdict.failures} == expected
+    assert discovery.call_count == 1
